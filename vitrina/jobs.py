@@ -18,6 +18,7 @@ from vitrina import schemas as S
 from vitrina.plans import conversion, customers, dimensions, inventory, profiling, quality
 from vitrina.plans import returns as returns_plans
 from vitrina.plans import sales, trends
+from vitrina.session import checkpoint_root
 from vitrina.sources.tables import Sources
 
 # First and last Sunday of the weekly RFM history.
@@ -152,10 +153,15 @@ def kpi_conversion_canal_categoria(spark: SparkSession, source_dir: str) -> Data
 # Quality -----------------------------------------------------------------
 
 def analytics_for_checks(src: Sources) -> dict[str, DataFrame]:
-    """The analytics tables the quality checks read, derived from ``src``."""
-    fact = _fact(src)
+    """The analytics tables the quality checks read, derived from ``src``.
+
+    The sales fact feeds six of them, so it is written once to the shared
+    checkpoint folder and read back, instead of being cleaned six times.
+    """
+    checkpoint_root(src.spark)
+    fact = _fact(src).checkpoint(eager=True)
     products = src.dimension(S.PRODUCTS)
-    inv = _inventory(src)
+    inv = inventory.fact_inventario(src.clean(S.STOCK), fact, products, src.dimension(S.SUPPLIERS))
     return {
         "fact_ventas": fact,
         "dim_productos": dimensions.dim_productos(src.clean(S.PRODUCTS), src.dimension(S.SUPPLIERS)),

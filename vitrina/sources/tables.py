@@ -9,7 +9,7 @@ hint only when their stored row count proves them small.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,10 @@ MEMBER_PROTECTED_COLUMNS = ("genero", "rango_edad")
 FILE_ORDER_COLUMNS = ("_file_path", "_row_index")
 
 
+# Paths whose stored schema was already checked in this process.
+_VALIDATED: set[str] = set()
+
+
 class SchemaMismatchError(ValueError):
     """A stored source table does not have the declared columns and types."""
 
@@ -50,8 +54,9 @@ def read_declared(spark: SparkSession, path: str, name: str,
     declared one; otherwise :class:`SchemaMismatchError` is raised.
     """
     declared = schemas.SOURCE_SCHEMAS[name]
-    if validate:
+    if validate and path not in _VALIDATED:
         check_schema(name, spark.read.parquet(path).schema, declared)
+        _VALIDATED.add(path)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -102,8 +107,12 @@ class Sources:
 
     @cached_property
     def _master_rows(self) -> dict[str, int]:
-        # Row counts come from Parquet footers; no data pages are read.
-        return {name: self.raw(name).count() for name in schemas.MASTER_TABLES}
+        # One small job; the counts come from Parquet footers, no data pages.
+        counts = reduce(DataFrame.unionByName, [
+            self.raw(name).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+            for name in schemas.MASTER_TABLES
+        ])
+        return {row["t"]: row["n"] for row in counts.collect()}
 
     def dimension(self, name: str) -> DataFrame:
         """Clean master table, hinted for broadcast when its size is proven small.
