@@ -295,3 +295,83 @@ def media_movil_unidades_7d(spark: SparkSession, source_dir: str) -> DataFrame:
 def resumen_ventas_cubo(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return trends.resumen_ventas_cubo(_fact(src), src.dimension(S.STORES))
+
+
+# Landing, exports, database loads and the daily refresh -------------------
+
+# In-process database used when no JDBC URL is given: Derby, in memory, inside
+# the Spark JVM. It opens no port and is visible only to that process, so it
+# suits a local run; on a cluster pass the URL of a shared database.
+IN_PROCESS_DATABASE = "jdbc:derby:memory:{name};create=true"
+IN_PROCESS_DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def land_raw_sources(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Land the source tables of ``source_dir`` in the raw layer of ``lake_root``."""
+    from vitrina.session import scratch_path
+    from vitrina.sources.landing import Lake
+    from vitrina.sources.landing import land_raw_sources as land
+
+    return land(spark, source_dir, Lake(lake_root or scratch_path(spark, "lake")))
+
+
+def _sources_by_name(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    src = Sources(spark, source_dir)
+    return {name: src.raw(name) for name in S.SOURCE_TABLES}
+
+
+def export_sources(spark: SparkSession, source_dir: str, export_root: str | None = None) -> DataFrame:
+    """Export every source table as CSV and Parquet below ``export_root``."""
+    from vitrina.session import scratch_path
+    from vitrina.sources.exports import export_sources as export
+
+    return export(spark, _sources_by_name(spark, source_dir),
+                  export_root or scratch_path(spark, "exports"))
+
+
+def read_sources_csv(spark: SparkSession, source_dir: str, export_root: str | None = None) -> DataFrame:
+    """Read the CSV exports back with declared types and compare them with the sources.
+
+    Without ``export_root`` the exports are made first, in a new folder.
+    """
+    from vitrina.session import scratch_path
+    from vitrina.sources.exports import export_sources as export
+    from vitrina.sources.exports import read_sources_csv as read_back
+
+    tables = _sources_by_name(spark, source_dir)
+    if export_root is None:
+        export_root = scratch_path(spark, "exports")
+        export(spark, tables, export_root)
+    return read_back(spark, tables, export_root)
+
+
+def load_sources_to_database(spark: SparkSession, source_dir: str, url: str | None = None,
+                             properties: dict[str, str] | None = None,
+                             export_root: str | None = None) -> DataFrame:
+    """Copy each source table, read from its CSV export, into a database table.
+
+    Without ``url`` an in-process database is used (see ``IN_PROCESS_DATABASE``).
+    """
+    import uuid
+
+    from vitrina.session import scratch_path
+    from vitrina.sources.exports import export_sources as export
+    from vitrina.sources.exports import load_to_database, read_csv_table
+
+    if export_root is None:
+        export_root = scratch_path(spark, "exports")
+        export(spark, _sources_by_name(spark, source_dir), export_root)
+    if url is None:
+        url = IN_PROCESS_DATABASE.format(name=f"vitrina_{uuid.uuid4().hex[:8]}")
+        properties = {**IN_PROCESS_DRIVER, **(properties or {})}
+    tables = {name: read_csv_table(spark, export_root, name) for name in S.SOURCE_TABLES}
+    return load_to_database(spark, tables, url, properties)
+
+
+def daily_refresh(spark: SparkSession, source_dir: str, lake_root: str | None = None,
+                  as_of: dt.date | None = None) -> DataFrame:
+    """The whole daily job from the landing folder ``source_dir`` into ``lake_root``."""
+    from vitrina.pipeline import daily_refresh as refresh
+    from vitrina.session import scratch_path
+
+    return refresh(spark, source_dir, lake_root or scratch_path(spark, "lake"), as_of)

@@ -1,0 +1,134 @@
+"""The daily refresh: land, clean, build the analytics tables, check them.
+
+Every table is replaced whole (overwrite), never appended, so a rerun after a
+failure at any step, or a second run on the same inputs, leaves the same
+tables. Each layer is read back from storage by the next one: the lineage is
+cut at every table, the sales fact is computed once for the eleven tables
+that use it, and a lost executor only costs the step that was running.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vitrina import schemas as S
+from vitrina.operators.cleaning import clean_table, protect_columns
+from vitrina.plans import conversion, customers, dimensions, inventory, quality, sales
+from vitrina.plans import returns as returns_plans
+from vitrina.sources.landing import (
+    ANALYTICS,
+    CLEAN,
+    RAW,
+    Lake,
+    land_raw_sources,
+    stored_rows,
+    write_table,
+)
+from vitrina.sources.tables import DEFAULT_BROADCAST_MAX_ROWS, MEMBER_PROTECTED_COLUMNS
+
+QUALITY = "quality"
+ANALYTICS_TABLES = (
+    "dim_productos", "dim_tiendas", "dim_clientes", "fact_ventas", "fact_inventario",
+    "referencias_riesgo_quiebre_7d", "fact_devoluciones", "kpi_devoluciones_patrones",
+    "fact_rfm_clientes", "kpi_segmentos_rfm", "kpi_conversion_canal_categoria",
+    "kpi_ventas_diarias", "vista_dashboard_ejecutivo",
+)
+
+
+class QualityCheckFailed(RuntimeError):
+    """Raised by :func:`daily_refresh` with ``fail_on_checks`` when a check fails."""
+
+
+class _Run:
+    def __init__(self, spark: SparkSession, lake: Lake):
+        self.spark = spark
+        self.lake = lake
+        self.rows: list[tuple[str, str, int]] = []
+        self.clean_rows: dict[str, int] = {}
+
+    def write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
+        path = self.lake.path(layer, name)
+        write_table(df, path)
+        n = stored_rows(self.spark, path)
+        self.rows.append((layer, name, n))
+        if layer == CLEAN:
+            self.clean_rows[name] = n
+        return self.spark.read.parquet(path)
+
+    def clean(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.lake.path(CLEAN, name))
+
+    def dimension(self, name: str, max_rows: int) -> DataFrame:
+        df = self.clean(name)
+        return F.broadcast(df) if self.clean_rows[name] <= max_rows else df
+
+
+def daily_refresh(spark: SparkSession, landing: str, lake_root: str,
+                  as_of: dt.date | None = None, fail_on_checks: bool = False,
+                  broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    """Run the whole daily job and report rows written per table and the verdict.
+
+    Output rows: (``capa``, ``tabla``, ``filas``) for the 8 raw, 8 clean and
+    13 analytics tables, plus (``quality``, ``verdict``, number of FAILED
+    checks). The quality report and the volume alert are also stored in the
+    lake's ``quality`` folder. With ``fail_on_checks`` a failed check raises
+    :class:`QualityCheckFailed` after everything is written.
+    """
+    lake = Lake(lake_root)
+    run = _Run(spark, lake)
+
+    landed = land_raw_sources(spark, landing, lake).collect()
+    run.rows.extend((RAW, r["tabla"], r["filas"]) for r in landed)
+
+    for name in S.SOURCE_TABLES:
+        df = clean_table(spark.read.parquet(lake.path(RAW, name)))
+        if name == S.MEMBERS:
+            df = protect_columns(df, MEMBER_PROTECTED_COLUMNS)
+        run.write(CLEAN, name, df)
+
+    products = run.dimension(S.PRODUCTS, broadcast_max_rows)
+    suppliers = run.dimension(S.SUPPLIERS, broadcast_max_rows)
+    stores = run.dimension(S.STORES, broadcast_max_rows)
+
+    out: dict[str, DataFrame] = {}
+    out["dim_productos"] = run.write(ANALYTICS, "dim_productos",
+                                     dimensions.dim_productos(run.clean(S.PRODUCTS), suppliers))
+    out["dim_tiendas"] = run.write(ANALYTICS, "dim_tiendas", dimensions.dim_tiendas(run.clean(S.STORES)))
+    out["dim_clientes"] = run.write(ANALYTICS, "dim_clientes",
+                                    dimensions.dim_clientes(run.clean(S.MEMBERS), as_of))
+    fact = out["fact_ventas"] = run.write(ANALYTICS, "fact_ventas",
+                                          sales.fact_ventas(run.clean(S.SALES)))
+    inv = out["fact_inventario"] = run.write(
+        ANALYTICS, "fact_inventario",
+        inventory.fact_inventario(run.clean(S.STOCK), fact, products, suppliers))
+    out["referencias_riesgo_quiebre_7d"] = run.write(
+        ANALYTICS, "referencias_riesgo_quiebre_7d", inventory.referencias_riesgo_quiebre_7d(inv))
+    fd = out["fact_devoluciones"] = run.write(
+        ANALYTICS, "fact_devoluciones",
+        returns_plans.fact_devoluciones(run.clean(S.RETURNS), run.clean(S.SALES), products, suppliers))
+    out["kpi_devoluciones_patrones"] = run.write(
+        ANALYTICS, "kpi_devoluciones_patrones",
+        returns_plans.kpi_devoluciones_patrones(fd, fact, products))
+    rfm = out["fact_rfm_clientes"] = run.write(ANALYTICS, "fact_rfm_clientes",
+                                               customers.fact_rfm_clientes(fact))
+    out["kpi_segmentos_rfm"] = run.write(ANALYTICS, "kpi_segmentos_rfm",
+                                         customers.kpi_segmentos_rfm(rfm))
+    out["kpi_conversion_canal_categoria"] = run.write(
+        ANALYTICS, "kpi_conversion_canal_categoria",
+        conversion.kpi_conversion_canal_categoria(run.clean(S.VISITS), fact, products))
+    out["kpi_ventas_diarias"] = run.write(ANALYTICS, "kpi_ventas_diarias",
+                                          sales.kpi_ventas_diarias(fact, products, stores))
+    out["vista_dashboard_ejecutivo"] = run.write(
+        ANALYTICS, "vista_dashboard_ejecutivo", sales.vista_dashboard_ejecutivo(fact, products, stores))
+
+    report_path = lake.path(QUALITY, "quality_report")
+    write_table(quality.quality_report(out), report_path)
+    write_table(quality.volume_alert(fact), lake.path(QUALITY, "volume_alert"))
+    failed = quality.failed_checks(spark.read.parquet(report_path)).collect()[0]["fallidas"]
+    run.rows.append((QUALITY, "verdict", int(failed)))
+    if fail_on_checks and failed:
+        raise QualityCheckFailed(f"{failed} quality checks failed; see {report_path}")
+    return spark.createDataFrame(run.rows, "capa string, tabla string, filas bigint")

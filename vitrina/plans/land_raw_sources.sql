@@ -1,0 +1,16 @@
+-- land_raw_sources: the expected result, written in DuckDB SQL over the raw source tables.
+SELECT 'mstr_proveedores' AS tabla, COUNT(*) AS filas FROM mstr_proveedores
+UNION ALL
+SELECT 'mstr_articulos' AS tabla, COUNT(*) AS filas FROM mstr_articulos
+UNION ALL
+SELECT 'mstr_tiendas' AS tabla, COUNT(*) AS filas FROM mstr_tiendas
+UNION ALL
+SELECT 'crm_miembros' AS tabla, COUNT(*) AS filas FROM crm_miembros
+UNION ALL
+SELECT 'trans_ventas' AS tabla, COUNT(*) AS filas FROM trans_ventas
+UNION ALL
+SELECT 'mkt_visitas_canal' AS tabla, COUNT(*) AS filas FROM mkt_visitas_canal
+UNION ALL
+SELECT 'inv_stock_diario' AS tabla, COUNT(*) AS filas FROM inv_stock_diario
+UNION ALL
+SELECT 'post_devoluciones' AS tabla, COUNT(*) AS filas FROM post_devoluciones
