@@ -29,20 +29,23 @@ def _cell_rows(visits: DataFrame, fact: DataFrame, products: DataFrame) -> DataF
     return v.unionByName(s)
 
 
-def kpi_conversion_canal_categoria(visits: DataFrame, fact: DataFrame,
-                                   products: DataFrame) -> DataFrame:
-    """Visits, visitors, purchases, converted members, conversion and ticket per cell.
+def member_cell_totals(visits: DataFrame, fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Visit rows, sale rows and net sales per (canal, categoria, id_miembro).
 
-    A member converts in a (channel, category) cell when they both visited
-    and bought there, at any dates. Purchases and net sales cover all buyers.
-    Cells with sales but no visits are absent.
+    Rows without a member form one null-member group per cell; they count
+    in the cell totals but never as a visitor or buyer.
     """
-    per_member = (
+    return (
         _cell_rows(visits, fact, products)
         .groupBy("canal", "categoria", "id_miembro")
-        .agg(F.sum("_visit").alias("_visits"), F.sum("_sale").alias("_sales"),
-             F.sum("_net").alias("_net"))
+        .agg(F.sum("_visit").cast("bigint").alias("_visits"),
+             F.sum("_sale").cast("bigint").alias("_sales"),
+             F.sum("_net").cast("decimal(28,2)").alias("_net"))
     )
+
+
+def conversion_from_member_cells(per_member: DataFrame) -> DataFrame:
+    """The conversion KPI from member-cell totals (see :func:`member_cell_totals`)."""
     known = F.col("id_miembro").isNotNull()
     visited = known & (F.col("_visits") > 0)
     cells = (
@@ -64,6 +67,17 @@ def kpi_conversion_canal_categoria(visits: DataFrame, fact: DataFrame,
     )
 
 
+def kpi_conversion_canal_categoria(visits: DataFrame, fact: DataFrame,
+                                   products: DataFrame) -> DataFrame:
+    """Visits, visitors, purchases, converted members, conversion and ticket per cell.
+
+    A member converts in a (channel, category) cell when they both visited
+    and bought there, at any dates. Purchases and net sales cover all buyers.
+    Cells with sales but no visits are absent.
+    """
+    return conversion_from_member_cells(member_cell_totals(visits, fact, products))
+
+
 FUNNEL_COLUMNS = ("vista_producto", "busqueda", "entrada_tienda", "carrito")
 
 

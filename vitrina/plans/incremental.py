@@ -45,15 +45,26 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
             .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest]))
 
 
+def clustered(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution split a partition value that
+    holds a large share of the rows and merge small ones, so each output
+    partition gets a few sizeable files instead of one per task.
+    """
+    return df.hint("rebalance", *partition_cols)
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered(df, partition_cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
 def create_keyed_table(df: DataFrame, path: str, keys: Sequence[str],
                        buckets: int = DEFAULT_BUCKETS) -> None:
     """Store ``df`` (one row per key) partitioned by key bucket."""
-    df.withColumn(BUCKET, bucket_of(keys, buckets)).write.mode("overwrite") \
+    clustered(df.withColumn(BUCKET, bucket_of(keys, buckets)), [BUCKET]).write.mode("overwrite") \
         .partitionBy(BUCKET).parquet(path)
 
 
@@ -80,6 +91,25 @@ def merge_into_keyed_table(spark: SparkSession, path: str, batch: DataFrame, key
     _overwrite_partitions(merged, path, [BUCKET])
 
 
+def add_into_keyed_table(spark: SparkSession, path: str, delta: DataFrame, keys: Sequence[str],
+                         measures: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
+    """Add ``delta``'s measures to the stored rows of the same key (new keys inserted).
+
+    Keys are matched null-safely (a null member is a key of its own). Only
+    the buckets holding the delta's keys are read and rewritten.
+    """
+    checkpoint_root(spark)
+    keys, measures = list(keys), list(measures)
+    stored = spark.read.parquet(path)
+    incoming = delta.withColumn(BUCKET, bucket_of(keys, buckets))
+    touched = incoming.select(BUCKET).distinct()
+    affected = stored.join(touched, BUCKET, "left_semi").select(*keys, *measures, BUCKET)
+    summed = (affected.unionByName(incoming.select(*keys, *measures, BUCKET))
+              .groupBy(*keys, BUCKET)
+              .agg(*[F.sum(m).cast(dict(stored.dtypes)[m]).alias(m) for m in measures]))
+    _overwrite_partitions(summed.select(*stored.columns).checkpoint(eager=True), path, [BUCKET])
+
+
 def upsert_sales_fact(spark: SparkSession, path: str, batch_rows: DataFrame,
                       order: Sequence[str] = ("_file_path", "_row_index"),
                       buckets: int = DEFAULT_BUCKETS) -> None:
@@ -95,7 +125,7 @@ def upsert_sales_fact(spark: SparkSession, path: str, batch_rows: DataFrame,
 
 
 def create_dated_table(df: DataFrame, path: str, date_col: str) -> None:
-    df.write.mode("overwrite").partitionBy(date_col).parquet(path)
+    clustered(df, [date_col]).write.mode("overwrite").partitionBy(date_col).parquet(path)
 
 
 def read_dated_table(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
