@@ -375,3 +375,65 @@ def daily_refresh(spark: SparkSession, source_dir: str, lake_root: str | None =
     from vitrina.session import scratch_path
 
     return refresh(spark, source_dir, lake_root or scratch_path(spark, "lake"), as_of)
+
+
+# Approximate, sampled and model-based tables ------------------------------
+
+def approx_visitantes_distintos(spark: SparkSession, source_dir: str) -> DataFrame:
+    from vitrina.plans import approximate
+
+    src = Sources(spark, source_dir)
+    return approximate.approx_visitantes_distintos(src.clean(S.VISITS), src.dimension(S.PRODUCTS))
+
+
+def approx_cuantiles_venta(spark: SparkSession, source_dir: str) -> DataFrame:
+    from vitrina.plans import approximate
+
+    return approximate.approx_cuantiles_venta(_fact(Sources(spark, source_dir)))
+
+
+def approx_productos_mas_visitados(spark: SparkSession, source_dir: str) -> DataFrame:
+    from vitrina.plans import approximate
+
+    return approximate.approx_productos_mas_visitados(Sources(spark, source_dir).clean(S.VISITS))
+
+
+def muestra_ventas_por_canal(spark: SparkSession, source_dir: str, fraction: float = 0.01,
+                             seed: int = 42) -> DataFrame:
+    from vitrina.plans import approximate
+
+    return approximate.muestra_ventas_por_canal(_fact(Sources(spark, source_dir)), fraction, seed)
+
+
+def rfm_aproximado(spark: SparkSession, source_dir: str) -> DataFrame:
+    from vitrina.plans import models
+
+    return models.rfm_aproximado(_fact(Sources(spark, source_dir)))
+
+
+def kmeans_segmentos_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    from vitrina.plans import models
+
+    return models.kmeans_segmentos_rfm(_fact(Sources(spark, source_dir)))
+
+
+def pronostico_demanda(spark: SparkSession, source_dir: str) -> DataFrame:
+    from vitrina.plans import models
+
+    src = Sources(spark, source_dir)
+    return models.pronostico_demanda(_fact(src), src.clean(S.STOCK))
+
+
+def propension_devolucion(spark: SparkSession, source_dir: str) -> DataFrame:
+    from vitrina.plans import models
+
+    src = Sources(spark, source_dir)
+    return models.propension_devolucion(_fact(src), src.clean(S.RETURNS),
+                                        src.dimension(S.PRODUCTS), src.dimension(S.STORES))
+
+
+def recomendaciones_productos(spark: SparkSession, source_dir: str) -> DataFrame:
+    from vitrina.plans import models
+
+    src = Sources(spark, source_dir)
+    return models.recomendaciones_productos(_fact(src), src.clean(S.VISITS), src.dimension(S.PRODUCTS))
