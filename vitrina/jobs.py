@@ -437,3 +437,8 @@ def recomendaciones_productos(spark: SparkSession, source_dir: str) -> DataFrame
 
     src = Sources(spark, source_dir)
     return models.recomendaciones_productos(_fact(src), src.clean(S.VISITS), src.dimension(S.PRODUCTS))
+
+
+def alertas_por_proveedor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock-out alerts per supplier (see ``inventory.alertas_por_proveedor``)."""
+    return inventory.alertas_por_proveedor(_inventory(Sources(spark, source_dir)))

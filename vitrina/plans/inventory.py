@@ -111,3 +111,23 @@ def sobrestock(inventory: DataFrame) -> DataFrame:
         (F.col("stock_disponible") - F.col("stock_maximo_config")).alias("exceso"),
         "cobertura_dias",
     )
+
+
+def alertas_por_proveedor(inventory: DataFrame) -> DataFrame:
+    """Stock-out alerts of the latest count rolled up per supplier.
+
+    One row per supplier with at least one alerted row: alerted rows
+    (``referencias``), distinct stores, the units missing to cover the 7-day
+    demand (sum of the negative part of the projected stock), the lowest
+    coverage and the supplier's lead time. Rows of products without a known
+    supplier are left out.
+    """
+    alerted = inventory.where(F.col("alerta_quiebre_7dias") & F.col("id_proveedor").isNotNull())
+    shortfall = F.greatest(F.lit(0.0), -F.col("stock_proyectado_7dias"))
+    return alerted.groupBy("id_proveedor", "razon_social").agg(
+        F.count(F.lit(1)).alias("referencias"),
+        F.countDistinct("id_tienda").alias("tiendas"),
+        F.sum(shortfall).alias("faltante_7dias"),
+        F.min("cobertura_dias").alias("cobertura_minima"),
+        F.max("tiempo_repo_dias").alias("tiempo_repo_dias"),
+    )
