@@ -21,6 +21,9 @@ from vitrina.plans import sales, trends
 from vitrina.session import checkpoint_root
 from vitrina.sources.tables import Sources
 
+# Visit columns that the (channel, category) cell tables need.
+VISIT_CELL_COLUMNS = ["art_id", "canal_visita", "id_miembro"]
+
 # First and last Sunday of the weekly RFM history.
 RFM_HISTORY_FIRST_SUNDAY = dt.date(2024, 1, 7)
 RFM_HISTORY_LAST_SUNDAY = dt.date(2024, 12, 29)
@@ -147,7 +150,7 @@ def kpi_segmentos_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpi_conversion_canal_categoria(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     return conversion.kpi_conversion_canal_categoria(
-        src.clean(S.VISITS), _fact(src), src.dimension(S.PRODUCTS))
+        src.clean(S.VISITS, VISIT_CELL_COLUMNS), _fact(src), src.dimension(S.PRODUCTS))
 
 
 # Quality -----------------------------------------------------------------
@@ -169,7 +172,7 @@ def analytics_for_checks(src: Sources) -> dict[str, DataFrame]:
         "referencias_riesgo_quiebre_7d": inventory.referencias_riesgo_quiebre_7d(inv),
         "fact_rfm_clientes": customers.fact_rfm_clientes(fact),
         "kpi_conversion_canal_categoria": conversion.kpi_conversion_canal_categoria(
-            src.clean(S.VISITS), fact, products),
+            src.clean(S.VISITS, VISIT_CELL_COLUMNS), fact, products),
         "kpi_devoluciones_patrones": returns_plans.kpi_devoluciones_patrones(
             _returns_fact(src), fact, products),
         "vista_dashboard_ejecutivo": sales.vista_dashboard_ejecutivo(
@@ -271,12 +274,14 @@ def pares_productos_frecuentes(spark: SparkSession, source_dir: str) -> DataFram
 
 def embudo_canal(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return conversion.embudo_canal(src.clean(S.VISITS), _fact(src))
+    return conversion.embudo_canal(
+        src.clean(S.VISITS, ["canal_visita", "id_miembro", "tipo_interaccion"]), _fact(src))
 
 
 def atribucion_visita_compra(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return conversion.atribucion_visita_compra(_fact(src), src.clean(S.VISITS))
+    return conversion.atribucion_visita_compra(
+        _fact(src), src.clean(S.VISITS, ["id_miembro", "art_id", "canal_visita", "fec_visita"]))
 
 
 def top_productos_categoria(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -383,7 +388,8 @@ def approx_visitantes_distintos(spark: SparkSession, source_dir: str) -> DataFra
     from vitrina.plans import approximate
 
     src = Sources(spark, source_dir)
-    return approximate.approx_visitantes_distintos(src.clean(S.VISITS), src.dimension(S.PRODUCTS))
+    return approximate.approx_visitantes_distintos(src.clean(S.VISITS, VISIT_CELL_COLUMNS),
+                                                   src.dimension(S.PRODUCTS))
 
 
 def approx_cuantiles_venta(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -395,7 +401,8 @@ def approx_cuantiles_venta(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_productos_mas_visitados(spark: SparkSession, source_dir: str) -> DataFrame:
     from vitrina.plans import approximate
 
-    return approximate.approx_productos_mas_visitados(Sources(spark, source_dir).clean(S.VISITS))
+    return approximate.approx_productos_mas_visitados(
+        Sources(spark, source_dir).clean(S.VISITS, ["art_id"]))
 
 
 def muestra_ventas_por_canal(spark: SparkSession, source_dir: str, fraction: float = 0.01,
@@ -436,7 +443,8 @@ def recomendaciones_productos(spark: SparkSession, source_dir: str) -> DataFrame
     from vitrina.plans import models
 
     src = Sources(spark, source_dir)
-    return models.recomendaciones_productos(_fact(src), src.clean(S.VISITS), src.dimension(S.PRODUCTS))
+    return models.recomendaciones_productos(
+        _fact(src), src.clean(S.VISITS, ["id_miembro", "art_id"]), src.dimension(S.PRODUCTS))
 
 
 def alertas_por_proveedor(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -131,6 +131,16 @@ SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
 MASTER_TABLES: tuple[str, ...] = (SUPPLIERS, PRODUCTS, STORES)
 
 
+# Tables whose rows sharing this id are exact copies (a promise of the loads):
+# removing copies on the id plus any subset of columns equals removing them on
+# every column and then projecting.
+COPY_KEYS: dict[str, str] = {
+    VISITS: "id_visita",
+    STOCK: "id_snapshot",
+    RETURNS: "id_devolucion",
+}
+
+
 def id_column(table: str) -> str:
     """The id of a source table is its first column."""
     return SOURCE_SCHEMAS[table].fields[0].name

@@ -98,12 +98,23 @@ class Sources:
         """Raw rows with ``_file_path`` and ``_row_index`` (see :func:`with_file_order`)."""
         return with_file_order(self.raw(name))
 
-    def clean(self, name: str) -> DataFrame:
-        """Clean-layer form: exact copies dropped, null text filled."""
+    def clean(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        """Clean-layer form: exact copies dropped, null text filled.
+
+        With ``columns``, only those are returned. For tables whose rows
+        sharing an id are promised to be exact copies (``schemas.COPY_KEYS``)
+        the copies are then dropped on the id plus those columns, so the scan
+        reads only what the caller needs; other tables are deduplicated on
+        every column first, as their copies can differ anywhere.
+        """
+        key = schemas.COPY_KEYS.get(name)
+        if columns is not None and key is not None:
+            wanted = [key] + [c for c in columns if c != key]
+            return clean_table(self.raw(name).select(*wanted)).select(*columns)
         df = clean_table(self.raw(name))
         if name == schemas.MEMBERS:
             df = protect_columns(df, MEMBER_PROTECTED_COLUMNS)
-        return df
+        return df if columns is None else df.select(*columns)
 
     @cached_property
     def _master_rows(self) -> dict[str, int]:
