@@ -32,14 +32,16 @@ def bucket_of(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the row that comes last in ``order`` (order columns dropped).
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                   keep_order: bool = False) -> DataFrame:
+    """One row per key: the row that comes last in ``order``.
 
-    An aggregation (``max_by``), so a key repeated in many rows is reduced
-    map-side and never gathered into one task.
+    The order columns are dropped unless ``keep_order``. An aggregation
+    (``max_by``), so a key repeated in many rows is reduced map-side and
+    never gathered into one task.
     """
     keys, order = list(keys), list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
+    rest = [c for c in df.columns if c not in keys and (keep_order or c not in order)]
     return (df.groupBy(*keys)
             .agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("_latest"))
             .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest]))
@@ -91,6 +93,24 @@ def merge_into_keyed_table(spark: SparkSession, path: str, batch: DataFrame, key
     _overwrite_partitions(merged, path, [BUCKET])
 
 
+def merge_latest_into_keyed_table(spark: SparkSession, path: str, batch: DataFrame,
+                                  keys: Sequence[str], order: Sequence[str],
+                                  buckets: int = DEFAULT_BUCKETS) -> None:
+    """Keep, per key, whichever of the stored and the incoming rows is last in ``order``.
+
+    An older row arriving late never replaces a newer stored one. Only the
+    buckets holding the batch's keys are read and rewritten.
+    """
+    checkpoint_root(spark)
+    keys = list(keys)
+    stored = spark.read.parquet(path)
+    incoming = batch.withColumn(BUCKET, bucket_of(keys, buckets))
+    touched = incoming.select(BUCKET).distinct()
+    affected = stored.join(touched, BUCKET, "left_semi").unionByName(incoming.select(*stored.columns))
+    out = latest_per_key(affected, keys, list(order), keep_order=True).select(*stored.columns)
+    _overwrite_partitions(out.checkpoint(eager=True), path, [BUCKET])
+
+
 def add_into_keyed_table(spark: SparkSession, path: str, delta: DataFrame, keys: Sequence[str],
                          measures: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
     """Add ``delta``'s measures to the stored rows of the same key (new keys inserted).

@@ -43,13 +43,24 @@ def fact_inventario(stock: DataFrame, fact: DataFrame, products: DataFrame,
                     suppliers: DataFrame, days: int = 14, horizon: int = 7) -> DataFrame:
     """Latest stock rows with consumption rate, coverage, projection and alert.
 
-    Doubles follow one fixed order of operations (rate first, then coverage)
-    so that the alert boundary is reproducible.
+    Stock rows are those of the table's single latest snapshot date; the
+    consumption window is anchored on the latest sale date.
     """
-    rate = (consumo_promedio_diario(fact, days)
-            .select("art_id", "id_tienda", F.col("promedio").alias("_rate")))
+    return stock_risk(latest_stock_snapshot(stock), consumo_promedio_diario(fact, days),
+                      products, suppliers, horizon)
+
+
+def stock_risk(stock_rows: DataFrame, consumption: DataFrame, products: DataFrame,
+               suppliers: DataFrame, horizon: int = 7) -> DataFrame:
+    """Coverage, projection and stock-out alert of the given stock rows.
+
+    ``consumption`` has one row per (art_id, id_tienda) with the daily rate
+    in ``promedio``. Doubles follow one fixed order of operations (rate
+    first, then coverage) so that the alert boundary is reproducible.
+    """
+    rate = consumption.select("art_id", "id_tienda", F.col("promedio").alias("_rate"))
     joined = (
-        latest_stock_snapshot(stock)
+        stock_rows
         .join(rate, ["art_id", "id_tienda"], "left")
         .join(products.select("art_id", "id_proveedor", "id_categ_n1"), "art_id", "left")
         .join(suppliers.select("id_proveedor", F.col("tiempo_repo_dias").alias("_lead"),

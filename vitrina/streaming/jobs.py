@@ -198,3 +198,78 @@ def daily_store_totals_with_watermark(stream: DataFrame, delay: str = "3 days")
                  F.sum("qty_vendida").cast("bigint").alias("unidades"))
             .select("id_tienda", F.to_date(F.col("window.start")).alias("fec_trans"),
                     "ventas_netas", "transacciones", "unidades"))
+
+
+# Stock-out alerts ------------------------------------------------------------
+
+ALERT_COLUMNS = [
+    "art_id", "id_tienda", "id_snapshot", "fec_snapshot", "stock_disponible",
+    "promedio_consumo_14dias", "cobertura_dias", "stock_proyectado_7dias",
+    "tiempo_repo_dias", "dias_umbral_riesgo", "id_proveedor", "razon_social",
+]
+
+
+def current_alerts(spark: SparkSession, latest_stock: str, sales_table: str, products: DataFrame,
+                   suppliers: DataFrame, days: int = 14) -> DataFrame:
+    """Alerted (product, store) pairs from the stored latest counts and sales.
+
+    Each pair is judged on its own latest count; consumption is anchored on
+    the latest sale date stored so far.
+    """
+    from vitrina.plans import inventory
+
+    stock = incremental.read_keyed_table(spark, latest_stock, [f.name for f in S.SOURCE_SCHEMAS[S.STOCK].fields])
+    sold = read_clean_sales(spark, sales_table)
+    risk = inventory.stock_risk(stock, inventory.consumo_promedio_diario(sold, days), products, suppliers)
+    return risk.where(F.col("alerta_quiebre_7dias")).select(*ALERT_COLUMNS)
+
+
+def keep_stock_alerts(spark: SparkSession, stock_stream: DataFrame, sales_stream: DataFrame,
+                      products: DataFrame, suppliers: DataFrame, latest_stock: str,
+                      sales_table: str, alerts_table: str, events_table: str,
+                      checkpoint: str) -> StreamingQuery:
+    """Raise and clear stock-out alerts as stock counts and sales arrive.
+
+    Each micro-batch of the two tagged streams updates the latest count per
+    (product, store) (an older count never replaces a newer one) and the
+    distinct sales; then the alerts of every pair are recomputed from the
+    stored state. Pairs are bounded by products x stores, so this stays
+    small as sales grow. The current alerts replace ``alerts_table``; each
+    batch appends to ``events_table`` the pairs whose alert was raised
+    (``estado`` = 'alerta') or cleared ('normal'), with the batch id.
+    """
+    stock_cols = [f.name for f in S.SOURCE_SCHEMAS[S.STOCK].fields]
+    sale_cols = [f.name for f in S.SOURCE_SCHEMAS[S.SALES].fields]
+    st = stock_stream.select(F.lit("stock").alias("_kind"), *stock_cols)
+    sl = sales_stream.select(F.lit("sale").alias("_kind"), *sale_cols)
+    tagged = st.unionByName(sl, allowMissingColumns=True)
+
+    def per_batch(batch: DataFrame, epoch: int) -> None:
+        counts = batch.where(F.col("_kind") == "stock").select(*stock_cols)
+        if not counts.isEmpty():
+            latest = incremental.latest_per_key(counts, STOCK_KEYS, ["fec_snapshot", "id_snapshot"],
+                                                keep_order=True).select(*stock_cols)
+            if exists(spark, latest_stock):
+                incremental.merge_latest_into_keyed_table(spark, latest_stock, latest, STOCK_KEYS,
+                                                          ["fec_snapshot", "id_snapshot"])
+            else:
+                incremental.create_keyed_table(latest, latest_stock, STOCK_KEYS)
+        sold = batch.where(F.col("_kind") == "sale").select(*sale_cols)
+        if not sold.isEmpty():
+            append_new_rows(spark, sold, sales_table, "fec_trans")
+        if not (exists(spark, latest_stock) and exists(spark, sales_table)):
+            return
+        now = current_alerts(spark, latest_stock, sales_table, products, suppliers).checkpoint(eager=True)
+        if exists(spark, alerts_table):
+            before = spark.read.parquet(alerts_table).select(*STOCK_KEYS).checkpoint(eager=True)
+            raised = now.select(*STOCK_KEYS).join(before, STOCK_KEYS, "left_anti") \
+                .withColumn("estado", F.lit("alerta"))
+            cleared = before.join(now.select(*STOCK_KEYS), STOCK_KEYS, "left_anti") \
+                .withColumn("estado", F.lit("normal"))
+            changes = raised.unionByName(cleared)
+        else:
+            changes = now.select(*STOCK_KEYS).withColumn("estado", F.lit("alerta"))
+        changes.withColumn("lote", F.lit(epoch).cast("bigint")).write.mode("append").parquet(events_table)
+        now.write.mode("overwrite").parquet(alerts_table)
+
+    return run_to_end(tagged, checkpoint, per_batch)
