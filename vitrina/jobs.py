@@ -33,6 +33,15 @@ def _fact(src: Sources) -> DataFrame:
     return sales.fact_ventas(src.clean(S.SALES))
 
 
+def _sale_day(src: Sources):
+    """Latest sale date, read from the raw table (one column, no deduplication)."""
+    return src.latest(S.SALES, "fec_trans")
+
+
+def _snapshot_day(src: Sources):
+    return src.latest(S.STOCK, "fec_snapshot")
+
+
 def _raw_tables(src: Sources) -> dict[str, DataFrame]:
     return {name: src.raw(name) for name in S.SOURCE_TABLES}
 
@@ -110,9 +119,10 @@ def vista_dashboard_ejecutivo(spark: SparkSession, source_dir: str) -> DataFrame
         _fact(src), src.dimension(S.PRODUCTS), src.dimension(S.STORES))
 
 
-def _inventory(src: Sources) -> DataFrame:
+def _inventory(src: Sources, fact: DataFrame | None = None) -> DataFrame:
     return inventory.fact_inventario(
-        src.clean(S.STOCK), _fact(src), src.dimension(S.PRODUCTS), src.dimension(S.SUPPLIERS))
+        src.clean(S.STOCK), _fact(src) if fact is None else fact, src.dimension(S.PRODUCTS),
+        src.dimension(S.SUPPLIERS), sale_anchor=_sale_day(src), snapshot_anchor=_snapshot_day(src))
 
 
 def fact_inventario(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -140,7 +150,8 @@ def kpi_devoluciones_patrones(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def fact_rfm_clientes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.fact_rfm_clientes(_fact(Sources(spark, source_dir)))
+    src = Sources(spark, source_dir)
+    return customers.fact_rfm_clientes(_fact(src), anchor=_sale_day(src))
 
 
 def kpi_segmentos_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,20 +170,21 @@ def analytics_for_checks(src: Sources) -> dict[str, DataFrame]:
     """The analytics tables the quality checks read, derived from ``src``.
 
     The sales fact feeds six of them, so it is written once to the shared
-    checkpoint folder and read back, instead of being cleaned six times.
+    checkpoint folder and read back, instead of being cleaned six times; the
+    tables checked more than once are materialised the same way.
     """
     checkpoint_root(src.spark)
     fact = _fact(src).checkpoint(eager=True)
     products = src.dimension(S.PRODUCTS)
-    inv = inventory.fact_inventario(src.clean(S.STOCK), fact, products, src.dimension(S.SUPPLIERS))
+    inv = _inventory(src, fact).checkpoint(eager=True)
     return {
         "fact_ventas": fact,
         "dim_productos": dimensions.dim_productos(src.clean(S.PRODUCTS), src.dimension(S.SUPPLIERS)),
         "fact_inventario": inv,
         "referencias_riesgo_quiebre_7d": inventory.referencias_riesgo_quiebre_7d(inv),
-        "fact_rfm_clientes": customers.fact_rfm_clientes(fact),
+        "fact_rfm_clientes": customers.fact_rfm_clientes(fact, anchor=_sale_day(src)),
         "kpi_conversion_canal_categoria": conversion.kpi_conversion_canal_categoria(
-            src.clean(S.VISITS, VISIT_CELL_COLUMNS), fact, products),
+            src.clean(S.VISITS, VISIT_CELL_COLUMNS), fact, products).checkpoint(eager=True),
         "kpi_devoluciones_patrones": returns_plans.kpi_devoluciones_patrones(
             _returns_fact(src), fact, products),
         "vista_dashboard_ejecutivo": sales.vista_dashboard_ejecutivo(
@@ -191,15 +203,18 @@ def volume_alert(spark: SparkSession, source_dir: str) -> DataFrame:
 # Building blocks and extra reports ----------------------------------------
 
 def trailing_window_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sales.trailing_window_sales(_fact(Sources(spark, source_dir)))
+    src = Sources(spark, source_dir)
+    return sales.trailing_window_sales(_fact(src), anchor=_sale_day(src))
 
 
 def latest_stock_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return inventory.latest_stock_snapshot(Sources(spark, source_dir).clean(S.STOCK))
+    src = Sources(spark, source_dir)
+    return inventory.latest_stock_snapshot(src.clean(S.STOCK), _snapshot_day(src))
 
 
 def consumo_promedio_diario(spark: SparkSession, source_dir: str) -> DataFrame:
-    return inventory.consumo_promedio_diario(_fact(Sources(spark, source_dir)))
+    src = Sources(spark, source_dir)
+    return inventory.consumo_promedio_diario(_fact(src), anchor=_sale_day(src))
 
 
 def ventas_por_segmento(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,7 +223,8 @@ def ventas_por_segmento(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rfm_metricas(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.rfm_metricas(_fact(Sources(spark, source_dir)))
+    src = Sources(spark, source_dir)
+    return customers.rfm_metricas(_fact(src), anchor=_sale_day(src))
 
 
 def ranking_miembros_monto(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -222,7 +238,7 @@ def rfm_historial_semanal(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def miembros_inactivos(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return customers.miembros_inactivos(src.clean(S.MEMBERS), _fact(src))
+    return customers.miembros_inactivos(src.clean(S.MEMBERS), _fact(src), anchor=_sale_day(src))
 
 
 def cohortes_miembros(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -415,20 +431,23 @@ def muestra_ventas_por_canal(spark: SparkSession, source_dir: str, fraction: flo
 def rfm_aproximado(spark: SparkSession, source_dir: str) -> DataFrame:
     from vitrina.plans import models
 
-    return models.rfm_aproximado(_fact(Sources(spark, source_dir)))
+    src = Sources(spark, source_dir)
+    return models.rfm_aproximado(_fact(src), anchor=_sale_day(src))
 
 
 def kmeans_segmentos_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     from vitrina.plans import models
 
-    return models.kmeans_segmentos_rfm(_fact(Sources(spark, source_dir)))
+    src = Sources(spark, source_dir)
+    return models.kmeans_segmentos_rfm(_fact(src), anchor=_sale_day(src))
 
 
 def pronostico_demanda(spark: SparkSession, source_dir: str) -> DataFrame:
     from vitrina.plans import models
 
     src = Sources(spark, source_dir)
-    return models.pronostico_demanda(_fact(src), src.clean(S.STOCK))
+    return models.pronostico_demanda(_fact(src), src.clean(S.STOCK), sale_anchor=_sale_day(src),
+                                     snapshot_anchor=_snapshot_day(src))
 
 
 def propension_devolucion(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -47,18 +47,25 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest]))
 
 
-def clustered(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+def clustered(df: DataFrame, partition_cols: Sequence[str], bounded: bool = False) -> DataFrame:
     """Group rows by output partition before a partitioned write.
 
-    The rebalance hint lets adaptive execution split a partition value that
-    holds a large share of the rows and merge small ones, so each output
-    partition gets a few sizeable files instead of one per task.
+    By default the rebalance hint lets adaptive execution split a partition
+    value that holds a large share of the rows and merge small ones, so each
+    output partition gets a few sizeable files instead of one per task. For
+    ``bounded`` inputs (a micro-batch, an aggregate) a plain hash
+    repartition over the shuffle partitions is used instead: each value goes
+    to one task, and the tasks write in parallel.
     """
+    if bounded:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(n, *[F.col(c) for c in partition_cols])
     return df.hint("rebalance", *partition_cols)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    (clustered(df, partition_cols).write.mode("overwrite")
+def _overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
+                          bounded: bool = False) -> None:
+    (clustered(df, partition_cols, bounded).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
@@ -180,4 +187,4 @@ def refresh_daily_kpi(spark: SparkSession, kpi_path: str, sales_path: str, dates
                                                     "fec_trans", "left_semi")
     fact = sales_plans.fact_ventas(fill_missing_text(day_sales))
     kpi = sales_plans.kpi_ventas_diarias(fact, products, stores)
-    _overwrite_partitions(kpi.checkpoint(eager=True), kpi_path, ["fec_trans"])
+    _overwrite_partitions(kpi.checkpoint(eager=True), kpi_path, ["fec_trans"], bounded=True)

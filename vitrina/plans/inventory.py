@@ -6,7 +6,7 @@ snapshot date; the two anchors are independent scalar subqueries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.expressions import floor_at, is_true
@@ -21,32 +21,39 @@ STOCK_COLUMNS = (
 NO_CONSUMPTION_COVERAGE = 999.0
 
 
-def consumo_promedio_diario(fact: DataFrame, days: int = 14) -> DataFrame:
+def consumo_promedio_diario(fact: DataFrame, days: int = 14, anchor: Column | None = None) -> DataFrame:
     """Units per (product, store) over the trailing ``days`` window, / ``days``.
 
-    The window has ``days + 1`` dates but the divisor is ``days``.
+    The window has ``days + 1`` dates but the divisor is ``days``; it ends at
+    ``anchor`` (default: the latest sale date of ``fact``).
     """
     return (
-        trailing_window(fact, "fec_trans", days)
+        trailing_window(fact, "fec_trans", days, anchor)
         .groupBy("art_id", "id_tienda")
         .agg(F.sum("qty_vendida").cast("bigint").alias("unidades"))
         .withColumn("promedio", F.col("unidades").cast("double") / F.lit(float(days)))
     )
 
 
-def latest_stock_snapshot(stock: DataFrame) -> DataFrame:
-    """Clean stock rows of the single latest snapshot date of the table."""
-    return latest_snapshot(stock, "fec_snapshot")
+def latest_stock_snapshot(stock: DataFrame, anchor: Column | None = None) -> DataFrame:
+    """Clean stock rows of the single latest snapshot date of the table (or ``anchor``)."""
+    if anchor is None:
+        return latest_snapshot(stock, "fec_snapshot")
+    return stock.where(F.col("fec_snapshot") == anchor)
 
 
 def fact_inventario(stock: DataFrame, fact: DataFrame, products: DataFrame,
-                    suppliers: DataFrame, days: int = 14, horizon: int = 7) -> DataFrame:
+                    suppliers: DataFrame, days: int = 14, horizon: int = 7,
+                    sale_anchor: Column | None = None,
+                    snapshot_anchor: Column | None = None) -> DataFrame:
     """Latest stock rows with consumption rate, coverage, projection and alert.
 
     Stock rows are those of the table's single latest snapshot date; the
-    consumption window is anchored on the latest sale date.
+    consumption window is anchored on the latest sale date. Both anchors
+    can be given (for instance computed on the raw tables).
     """
-    return stock_risk(latest_stock_snapshot(stock), consumo_promedio_diario(fact, days),
+    return stock_risk(latest_stock_snapshot(stock, snapshot_anchor),
+                      consumo_promedio_diario(fact, days, sale_anchor),
                       products, suppliers, horizon)
 
 

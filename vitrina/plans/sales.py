@@ -8,7 +8,7 @@ on the group keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.codes import COUNTRY_NAMES
@@ -42,9 +42,9 @@ def fact_ventas(sales: DataFrame) -> DataFrame:
     )
 
 
-def trailing_window_sales(fact: DataFrame, days: int = 90) -> DataFrame:
+def trailing_window_sales(fact: DataFrame, days: int = 90, anchor: Column | None = None) -> DataFrame:
     """Fact rows of the last ``days`` days up to the latest sale date, both ends included."""
-    return trailing_window(fact, "fec_trans", days)
+    return trailing_window(fact, "fec_trans", days, anchor)
 
 
 def with_category(fact: DataFrame, products: DataFrame) -> DataFrame:

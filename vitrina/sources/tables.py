@@ -28,6 +28,17 @@ FILE_ORDER_COLUMNS = ("_file_path", "_row_index")
 
 # Paths whose stored schema was already checked in this process.
 _VALIDATED: set[str] = set()
+# Row counts of stored tables, keyed by path and a fingerprint of its files.
+_ROW_COUNTS: dict[tuple, int] = {}
+
+
+def _fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(path, bytes, files, modification time) of a stored table, from file metadata."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return (path, summary.getLength(), summary.getFileCount(), fs.getFileStatus(p).getModificationTime())
 
 
 class SchemaMismatchError(ValueError):
@@ -94,6 +105,15 @@ class Sources:
         self._checked.add(name)
         return df
 
+    def latest(self, name: str, date_col: str):
+        """Latest value of ``date_col`` as a scalar subquery over the raw table.
+
+        Removing exact copies never changes a column's maximum, so this equals
+        the clean table's latest date while reading one column and skipping
+        the deduplication.
+        """
+        return self.raw(name).agg(F.max(date_col)).scalar()
+
     def raw_in_file_order(self, name: str) -> DataFrame:
         """Raw rows with ``_file_path`` and ``_row_index`` (see :func:`with_file_order`)."""
         return with_file_order(self.raw(name))
@@ -118,12 +138,18 @@ class Sources:
 
     @cached_property
     def _master_rows(self) -> dict[str, int]:
-        # One small job; the counts come from Parquet footers, no data pages.
-        counts = reduce(DataFrame.unionByName, [
-            self.raw(name).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
-            for name in schemas.MASTER_TABLES
-        ])
-        return {row["t"]: row["n"] for row in counts.collect()}
+        # Counted once per process and stored table version, in one small job
+        # whose counts come from Parquet footers (no data pages are read).
+        keys = {name: _fingerprint(self.spark, self.path(name)) for name in schemas.MASTER_TABLES}
+        missing = [name for name, key in keys.items() if key not in _ROW_COUNTS]
+        if missing:
+            counts = reduce(DataFrame.unionByName, [
+                self.raw(name).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
+                for name in missing
+            ])
+            for row in counts.collect():
+                _ROW_COUNTS[keys[row["t"]]] = row["n"]
+        return {name: _ROW_COUNTS[key] for name, key in keys.items()}
 
     def dimension(self, name: str) -> DataFrame:
         """Clean master table, hinted for broadcast when its size is proven small.

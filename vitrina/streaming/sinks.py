@@ -62,7 +62,8 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str,
         fresh = incoming
     fresh = fresh.checkpoint(eager=True)
     if partition_col:
-        clustered(fresh, [partition_col]).write.mode("append").partitionBy(partition_col).parquet(path)
+        (clustered(fresh, [partition_col], bounded=True)
+         .write.mode("append").partitionBy(partition_col).parquet(path))
     else:
         fresh.write.mode("append").parquet(path)
     return fresh
