@@ -201,3 +201,10 @@ def test_quantile_bucket_equals_interpolated_cuts(spark):
     got = {(row.r, row.n): row.b for row in df.collect()}
     assert all(got[p] == reference(*p) for p in pairs)
     assert not math.isnan(sum(got.values()))
+
+
+def test_active_members_filter(spark):
+    fact = sales.fact_ventas(frame(spark, S.SALES, [
+        sale(id_trans=1, id_miembro=1), sale(id_trans=2, id_miembro=2, fec_trans=D(2024, 12, 20))]))
+    assert customers.rfm_metricas(fact).count() == 2
+    assert {r.id_miembro for r in customers.rfm_metricas(fact, active_days=5).collect()} == {1}

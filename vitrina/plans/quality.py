@@ -30,7 +30,7 @@ def _has_column(table_df: DataFrame, check: str, table: str, column: str) -> Dat
         [(check, table, PASSED if present else FAILED)], "check string, tabla string, resultado string")
 
 
-def _rows(c: str | None = None) -> Column:
+def _rows() -> Column:
     return F.count(F.lit(1))
 
 
