@@ -191,7 +191,7 @@ def test_grouped_rank_restarts_per_group(spark):
 def test_quantile_bucket_equals_interpolated_cuts(spark):
     import math
 
-    def reference(r, n):
+    def interpolated_cut(r, n):
         if n == 1:
             return 1
         return next(k for k in range(1, 6) if r <= 1 + (n - 1) * k / 5 + 1e-12)
@@ -199,7 +199,7 @@ def test_quantile_bucket_equals_interpolated_cuts(spark):
     pairs = [(r, n) for n in range(1, 60) for r in range(1, n + 1)]
     df = spark.createDataFrame(pairs, "r long, n long").select("r", "n", quantile_bucket("r", "n").alias("b"))
     got = {(row.r, row.n): row.b for row in df.collect()}
-    assert all(got[p] == reference(*p) for p in pairs)
+    assert all(got[p] == interpolated_cut(*p) for p in pairs)
     assert not math.isnan(sum(got.values()))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from vitrina import jobs
-from vitrina.pipeline import daily_refresh
+from vitrina.refresh import daily_refresh
 from vitrina.sources.exports import export_sources, read_csv_table
 from vitrina.sources.landing import Lake, land_raw_sources
 from vitrina.sources.tables import SchemaMismatchError, Sources

@@ -392,7 +392,7 @@ def load_sources_to_database(spark: SparkSession, source_dir: str, url: str | No
 def daily_refresh(spark: SparkSession, source_dir: str, lake_root: str | None = None,
                   as_of: dt.date | None = None) -> DataFrame:
     """The whole daily job from the landing folder ``source_dir`` into ``lake_root``."""
-    from vitrina.pipeline import daily_refresh as refresh
+    from vitrina.refresh import daily_refresh as refresh
     from vitrina.session import scratch_path
 
     return refresh(spark, source_dir, lake_root or scratch_path(spark, "lake"), as_of)
@@ -469,3 +469,9 @@ def recomendaciones_productos(spark: SparkSession, source_dir: str) -> DataFrame
 def alertas_por_proveedor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stock-out alerts per supplier (see ``inventory.alertas_por_proveedor``)."""
     return inventory.alertas_por_proveedor(_inventory(Sources(spark, source_dir)))
+
+
+def rotacion_inventario(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inventory turnover per product and store over the last 30 days."""
+    src = Sources(spark, source_dir)
+    return inventory.rotacion_inventario(src.clean(S.STOCK), _fact(src), sale_anchor=_sale_day(src))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.expressions import floor_at, is_true
-from vitrina.operators.windows import latest_snapshot, trailing_window
+from vitrina.operators.windows import latest, latest_snapshot, trailing_window
 
 STOCK_COLUMNS = (
     "id_snapshot", "art_id", "id_tienda", "fec_snapshot", "stock_fisico", "stock_transito",
@@ -149,3 +149,43 @@ def alertas_por_proveedor(inventory: DataFrame) -> DataFrame:
         F.min("cobertura_dias").alias("cobertura_minima"),
         F.max("tiempo_repo_dias").alias("tiempo_repo_dias"),
     )
+
+
+def available_stock(stock: DataFrame) -> Column:
+    """Physical + in transit - reserved, floored at 0; null when on-hand is null."""
+    return floor_at(F.col("stock_fisico") + F.col("stock_transito") - F.col("stock_reservado"), 0)
+
+
+def rotacion_inventario(stock: DataFrame, fact: DataFrame, days: int = 30,
+                        sale_anchor: Column | None = None) -> DataFrame:
+    """Inventory turnover per (product, store) over the last ``days`` days.
+
+    The period is the ``days`` dates up to the latest sale date. For each
+    pair with at least one stock count in the period: ``conteos`` counts,
+    ``stock_medio`` = mean available stock over those counts (null on-hand
+    left out), ``unidades`` = units sold in the period (0 if none),
+    ``rotacion`` = units / mean stock (null when the mean is 0 or unknown)
+    and ``dias_inventario`` = days / turnover (null when turnover is 0 or null).
+    """
+    anchor = latest(fact, "fec_trans") if sale_anchor is None else sale_anchor
+    start = F.date_sub(anchor, days - 1)
+    counts = (
+        stock.where((F.col("fec_snapshot") >= start) & (F.col("fec_snapshot") <= anchor))
+        .groupBy("art_id", "id_tienda")
+        .agg(F.count(F.lit(1)).alias("conteos"),
+             F.avg(available_stock(stock).cast("double")).alias("stock_medio"))
+    )
+    sold = (
+        fact.where((F.col("fec_trans") >= start) & (F.col("fec_trans") <= anchor))
+        .groupBy("art_id", "id_tienda")
+        .agg(F.sum("qty_vendida").cast("bigint").alias("_u"))
+    )
+    units = F.coalesce(F.col("_u"), F.lit(0)).cast("bigint")
+    turnover = F.when(F.col("stock_medio") > 0, units.cast("double") / F.col("stock_medio"))
+    return (
+        counts.join(sold, ["art_id", "id_tienda"], "left")
+        .select("art_id", "id_tienda", "conteos", "stock_medio", units.alias("unidades"),
+                turnover.alias("rotacion"))
+        .withColumn("dias_inventario",
+                    F.when(F.col("rotacion") > 0, F.lit(float(days)) / F.col("rotacion")))
+    )
