@@ -108,9 +108,13 @@ def stock_risk(stock_rows: DataFrame, consumption: DataFrame, products: DataFram
 
 
 def referencias_riesgo_quiebre_7d(inventory: DataFrame) -> DataFrame:
-    """Alerted inventory rows, lowest coverage first, then lowest projected stock."""
+    """Alerted inventory rows, lowest coverage first, then lowest projected stock.
+
+    The snapshot id breaks remaining ties, so the order is reproducible.
+    """
     return (inventory.where(F.col("alerta_quiebre_7dias"))
-            .orderBy(F.col("cobertura_dias").asc(), F.col("stock_proyectado_7dias").asc()))
+            .orderBy(F.col("cobertura_dias").asc(), F.col("stock_proyectado_7dias").asc(),
+                     F.col("id_snapshot").asc()))
 
 
 def stock_bajo_minimo(inventory: DataFrame) -> DataFrame:
