@@ -8,12 +8,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Largest measured shuffle output that adaptive execution may broadcast.
+RUNTIME_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def build_session(master: str | None = None, app_name: str = "vitrina",
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Return a session with adaptive execution on and the UI off.
 
+    Broadcasts happen only where their size is known: master tables carry an
+    explicit hint after a row count, and adaptive execution turns a join
+    into a broadcast only from the measured size of a finished shuffle stage
+    (plan-time estimates from compressed file sizes are not used).
+
     On a cluster pass ``master=None`` and let spark-submit decide; the shared
     checkpoint folder then comes from the cluster's ``spark.checkpoint.dir``.
     """
@@ -27,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "vitrina",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", str(RUNTIME_BROADCAST_BYTES))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
