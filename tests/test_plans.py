@@ -33,3 +33,17 @@ def test_fact_is_joined_to_broadcast_masters(spark, data_dir):
     text = plan_text(jobs.kpi_ventas_diarias(spark, f"{data_dir}/sf0.001"))
     assert text.count("BroadcastHashJoin") >= 2
     assert "SortMergeJoin" not in text
+
+
+def test_date_windows_reach_the_scan(spark, data_dir):
+    text = plan_text(jobs.trailing_window_sales(spark, f"{data_dir}/sf0.001"))
+    scans = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    assert any("fec_trans" in line and "GreaterThanOrEqual" in line for line in scans)
+
+
+def test_visit_scans_read_only_needed_columns(spark, data_dir):
+    text = plan_text(jobs.kpi_conversion_canal_categoria(spark, f"{data_dir}/sf0.001"))
+    visit_schema = [line for line in text.splitlines()
+                    if line.startswith("ReadSchema") and "id_visita" in line]
+    assert visit_schema and all("tipo_interaccion" not in line and "fec_visita" not in line
+                                for line in visit_schema)

@@ -91,11 +91,13 @@ def clean_devoluciones(spark: SparkSession, source_dir: str) -> DataFrame:
 # Dimensions and facts ----------------------------------------------------
 
 def dim_productos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product dimension: each clean product row with its supplier's attributes, category levels and a 30% estimated margin."""
     src = Sources(spark, source_dir)
     return dimensions.dim_productos(src.clean(S.PRODUCTS), src.dimension(S.SUPPLIERS))
 
 
 def dim_tiendas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store dimension with country name, city label, upper-cased known formats and distribution zone."""
     return dimensions.dim_tiendas(Sources(spark, source_dir).clean(S.STORES))
 
 
@@ -105,15 +107,18 @@ def dim_clientes(spark: SparkSession, source_dir: str, as_of: dt.date | None = N
 
 
 def fact_ventas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact: one row per clean sale with net value floored at zero and a discount flag."""
     return _fact(Sources(spark, source_dir))
 
 
 def kpi_ventas_diarias(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily net sales, units, rows and mean discount per date, store country code, channel and category."""
     src = Sources(spark, source_dir)
     return sales.kpi_ventas_diarias(_fact(src), src.dimension(S.PRODUCTS), src.dimension(S.STORES))
 
 
 def vista_dashboard_ejecutivo(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per date, country name, store, channel and category, with the average ticket."""
     src = Sources(spark, source_dir)
     return sales.vista_dashboard_ejecutivo(
         _fact(src), src.dimension(S.PRODUCTS), src.dimension(S.STORES))
@@ -126,10 +131,12 @@ def _inventory(src: Sources, fact: DataFrame | None = None) -> DataFrame:
 
 
 def fact_inventario(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest stock counts with 14-day consumption, coverage, 7-day projection and stock-out alert."""
     return _inventory(Sources(spark, source_dir))
 
 
 def referencias_riesgo_quiebre_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alerted stock rows, lowest coverage first, then lowest projected stock."""
     return inventory.referencias_riesgo_quiebre_7d(_inventory(Sources(spark, source_dir)))
 
 
@@ -140,25 +147,30 @@ def _returns_fact(src: Sources) -> DataFrame:
 
 
 def fact_devoluciones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each clean return with its sale's price and channel, its product's supplier, reason label and value."""
     return _returns_fact(Sources(spark, source_dir))
 
 
 def kpi_devoluciones_patrones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returns per reason, category, supplier and channel against sales of the same cell, with the unit rate."""
     src = Sources(spark, source_dir)
     return returns_plans.kpi_devoluciones_patrones(
         _returns_fact(src), _fact(src), src.dimension(S.PRODUCTS))
 
 
 def fact_rfm_clientes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and value quintile scores and segment of every member who bought in the last 90 days."""
     src = Sources(spark, source_dir)
     return customers.fact_rfm_clientes(_fact(src), anchor=_sale_day(src))
 
 
 def kpi_segmentos_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members, mean recency, mean frequency and total value per RFM segment of the latest week."""
     return customers.kpi_segmentos_rfm(fact_rfm_clientes(spark, source_dir))
 
 
 def kpi_conversion_canal_categoria(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits, visitors, purchases, converted members, conversion rate and ticket per channel and category."""
     src = Sources(spark, source_dir)
     return conversion.kpi_conversion_canal_categoria(
         src.clean(S.VISITS, VISIT_CELL_COLUMNS), _fact(src), src.dimension(S.PRODUCTS))
@@ -171,12 +183,12 @@ def analytics_for_checks(src: Sources) -> dict[str, DataFrame]:
 
     The sales fact feeds six of them, so it is written once to the shared
     checkpoint folder and read back, instead of being cleaned six times; the
-    tables checked more than once are materialised the same way.
+    conversion table, read by three checks, is materialised the same way.
     """
     checkpoint_root(src.spark)
     fact = _fact(src).checkpoint(eager=True)
     products = src.dimension(S.PRODUCTS)
-    inv = _inventory(src, fact).checkpoint(eager=True)
+    inv = _inventory(src, fact)
     return {
         "fact_ventas": fact,
         "dim_productos": dimensions.dim_productos(src.clean(S.PRODUCTS), src.dimension(S.SUPPLIERS)),
@@ -193,127 +205,154 @@ def analytics_for_checks(src: Sources) -> dict[str, DataFrame]:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fourteen data-quality checks over the analytics tables, each PASSED or FAILED."""
     return quality.quality_report(analytics_for_checks(Sources(spark, source_dir)))
 
 
 def volume_alert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warning row when the sales fact holds fewer than 900,000 rows."""
     return quality.volume_alert(_fact(Sources(spark, source_dir)))
 
 
 # Building blocks and extra reports ----------------------------------------
 
 def trailing_window_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales fact rows of the 90 days up to the latest sale date, both ends included."""
     src = Sources(spark, source_dir)
     return sales.trailing_window_sales(_fact(src), anchor=_sale_day(src))
 
 
 def latest_stock_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean stock counts of the single latest snapshot date."""
     src = Sources(spark, source_dir)
     return inventory.latest_stock_snapshot(src.clean(S.STOCK), _snapshot_day(src))
 
 
 def consumo_promedio_diario(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units per product and store over the last 14 days (15 dates), divided by 14."""
     src = Sources(spark, source_dir)
     return inventory.consumo_promedio_diario(_fact(src), anchor=_sale_day(src))
 
 
 def ventas_por_segmento(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale rows, units and net value per category, supplier and channel."""
     src = Sources(spark, source_dir)
     return sales.ventas_por_segmento(_fact(src), src.dimension(S.PRODUCTS))
 
 
 def rfm_metricas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Last purchase, purchase count, net value and recency per member over the last 90 days."""
     src = Sources(spark, source_dir)
     return customers.rfm_metricas(_fact(src), anchor=_sale_day(src))
 
 
 def ranking_miembros_monto(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members ranked by total net purchases, largest first, ties by lower member id."""
     return customers.ranking_miembros_monto(_fact(Sources(spark, source_dir)))
 
 
 def rfm_historial_semanal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """RFM scores recomputed as of every Sunday of 2024 and the latest sale date."""
     cuts = customers.weekly_cuts(RFM_HISTORY_FIRST_SUNDAY, RFM_HISTORY_LAST_SUNDAY)
     return customers.rfm_historial_semanal(_fact(Sources(spark, source_dir)), cuts)
 
 
 def miembros_inactivos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active members without a purchase in the 180 days up to the latest sale date."""
     src = Sources(spark, source_dir)
     return customers.miembros_inactivos(src.clean(S.MEMBERS), _fact(src), anchor=_sale_day(src))
 
 
 def cohortes_miembros(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers, net sales and rows of each monthly sign-up cohort per sales month."""
     src = Sources(spark, source_dir)
     return customers.cohortes_miembros(src.clean(S.MEMBERS), _fact(src))
 
 
 def perfil_columnas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, nulls and exact distinct values of every column of the raw tables."""
     return profiling.perfil_columnas(_raw_tables(Sources(spark, source_dir)))
 
 
 def reporte_claves_repetidas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids found in more than one raw row, with their rows and distinct versions."""
     return profiling.reporte_claves_repetidas(_raw_tables(Sources(spark, source_dir)))
 
 
 def reporte_huerfanos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per foreign key: rows, null keys, orphaned rows and distinct orphaned keys."""
     return profiling.reporte_huerfanos(_raw_tables(Sources(spark, source_dir)))
 
 
 def reporte_codigos_desconocidos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values of coded text columns outside their documented lists, nulls included."""
     return profiling.reporte_codigos_desconocidos(_raw_tables(Sources(spark, source_dir)))
 
 
 def stock_bajo_minimo(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest stock rows below the configured minimum, with the shortfall."""
     return inventory.stock_bajo_minimo(_inventory(Sources(spark, source_dir)))
 
 
 def sobrestock(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Latest stock rows above the configured maximum, with the excess and coverage."""
     return inventory.sobrestock(_inventory(Sources(spark, source_dir)))
 
 
 def ventas_por_hora(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale rows, net value and units per channel and hour of day."""
     return sales.ventas_por_hora(_fact(Sources(spark, source_dir)))
 
 
 def tasa_devolucion_tienda(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units sold, units returned and return rate per store."""
     src = Sources(spark, source_dir)
     return returns_plans.tasa_devolucion_tienda(_fact(src), src.clean(S.RETURNS))
 
 
 def afinidad_categorias(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members who bought from both categories of every pair of categories."""
     src = Sources(spark, source_dir)
     return conversion.afinidad_categorias(_fact(src), src.dimension(S.PRODUCTS))
 
 
 def pares_productos_frecuentes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs bought together in at least three member-store-day baskets."""
     return conversion.pares_productos_frecuentes(_fact(Sources(spark, source_dir)))
 
 
 def embudo_canal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per visit channel: members reaching each interaction type, visitors and buyers."""
     src = Sources(spark, source_dir)
     return conversion.embudo_canal(
         src.clean(S.VISITS, ["canal_visita", "id_miembro", "tipo_interaccion"]), _fact(src))
 
 
 def atribucion_visita_compra(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of sales preceded within seven days by a visit of the same member, product and channel."""
     src = Sources(spark, source_dir)
     return conversion.atribucion_visita_compra(
         _fact(src), src.clean(S.VISITS, ["id_miembro", "art_id", "canal_visita", "fec_visita"]))
 
 
 def top_productos_categoria(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest net sales in each category."""
     src = Sources(spark, source_dir)
     return trends.top_productos_categoria(_fact(src), src.dimension(S.PRODUCTS))
 
 
 def ventas_acumuladas_tienda(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily net sales per store with the running total since its first sale day."""
     return trends.ventas_acumuladas_tienda(_fact(Sources(spark, source_dir)))
 
 
 def media_movil_unidades_7d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units per product, store and day with the trailing seven-calendar-day mean."""
     return trends.media_movil_unidades_7d(_fact(Sources(spark, source_dir)))
 
 
 def resumen_ventas_cubo(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net sales by country code, channel and month with every subtotal and the grand total."""
     src = Sources(spark, source_dir)
     return trends.resumen_ventas_cubo(_fact(src), src.dimension(S.STORES))
 
@@ -401,6 +440,7 @@ def daily_refresh(spark: SparkSession, source_dir: str, lake_root: str | None =
 # Approximate, sampled and model-based tables ------------------------------
 
 def approx_visitantes_distintos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits and approximate distinct visitors per channel and category."""
     from vitrina.plans import approximate
 
     src = Sources(spark, source_dir)
@@ -409,12 +449,14 @@ def approx_visitantes_distintos(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def approx_cuantiles_venta(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of net sale value per channel."""
     from vitrina.plans import approximate
 
     return approximate.approx_cuantiles_venta(_fact(Sources(spark, source_dir)))
 
 
 def approx_productos_mas_visitados(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products receiving at least one percent of all visits, with their counts."""
     from vitrina.plans import approximate
 
     return approximate.approx_productos_mas_visitados(
@@ -423,12 +465,14 @@ def approx_productos_mas_visitados(spark: SparkSession, source_dir: str) -> Data
 
 def muestra_ventas_por_canal(spark: SparkSession, source_dir: str, fraction: float = 0.01,
                              seed: int = 42) -> DataFrame:
+    """Reproducible one percent Bernoulli sample of sales rows, stratified by channel."""
     from vitrina.plans import approximate
 
     return approximate.muestra_ventas_por_canal(_fact(Sources(spark, source_dir)), fraction, seed)
 
 
 def rfm_aproximado(spark: SparkSession, source_dir: str) -> DataFrame:
+    """RFM scores cut at approximate quintiles instead of a global ranking."""
     from vitrina.plans import models
 
     src = Sources(spark, source_dir)
@@ -436,6 +480,7 @@ def rfm_aproximado(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kmeans_segmentos_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members clustered into five groups on standardised recency, frequency and value."""
     from vitrina.plans import models
 
     src = Sources(spark, source_dir)
@@ -443,6 +488,7 @@ def kmeans_segmentos_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pronostico_demanda(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily units per product and store for the next 14 days: recent level times weekday profile."""
     from vitrina.plans import models
 
     src = Sources(spark, source_dir)
@@ -451,6 +497,7 @@ def pronostico_demanda(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def propension_devolucion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Probability that each sale is returned, from a logistic model trained on 80% of sales."""
     from vitrina.plans import models
 
     src = Sources(spark, source_dir)
@@ -459,6 +506,7 @@ def propension_devolucion(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recomendaciones_productos(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products per member by implicit-feedback ALS on purchases and visits."""
     from vitrina.plans import models
 
     src = Sources(spark, source_dir)

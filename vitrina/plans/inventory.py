@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.expressions import floor_at, is_true
-from vitrina.operators.windows import latest, latest_snapshot, trailing_window
+from vitrina.operators.windows import DateAnchor, latest_snapshot, trailing_window
 
 STOCK_COLUMNS = (
     "id_snapshot", "art_id", "id_tienda", "fec_snapshot", "stock_fisico", "stock_transito",
@@ -21,7 +21,7 @@ STOCK_COLUMNS = (
 NO_CONSUMPTION_COVERAGE = 999.0
 
 
-def consumo_promedio_diario(fact: DataFrame, days: int = 14, anchor: Column | None = None) -> DataFrame:
+def consumo_promedio_diario(fact: DataFrame, days: int = 14, anchor: DateAnchor | None = None) -> DataFrame:
     """Units per (product, store) over the trailing ``days`` window, / ``days``.
 
     The window has ``days + 1`` dates but the divisor is ``days``; it ends at
@@ -35,17 +35,15 @@ def consumo_promedio_diario(fact: DataFrame, days: int = 14, anchor: Column | No
     )
 
 
-def latest_stock_snapshot(stock: DataFrame, anchor: Column | None = None) -> DataFrame:
+def latest_stock_snapshot(stock: DataFrame, anchor: DateAnchor | None = None) -> DataFrame:
     """Clean stock rows of the single latest snapshot date of the table (or ``anchor``)."""
-    if anchor is None:
-        return latest_snapshot(stock, "fec_snapshot")
-    return stock.where(F.col("fec_snapshot") == anchor)
+    return latest_snapshot(stock, "fec_snapshot", anchor)
 
 
 def fact_inventario(stock: DataFrame, fact: DataFrame, products: DataFrame,
                     suppliers: DataFrame, days: int = 14, horizon: int = 7,
-                    sale_anchor: Column | None = None,
-                    snapshot_anchor: Column | None = None) -> DataFrame:
+                    sale_anchor: DateAnchor | None = None,
+                    snapshot_anchor: DateAnchor | None = None) -> DataFrame:
     """Latest stock rows with consumption rate, coverage, projection and alert.
 
     Stock rows are those of the table's single latest snapshot date; the
@@ -161,7 +159,7 @@ def available_stock(stock: DataFrame) -> Column:
 
 
 def rotacion_inventario(stock: DataFrame, fact: DataFrame, days: int = 30,
-                        sale_anchor: Column | None = None) -> DataFrame:
+                        sale_anchor: DateAnchor | None = None) -> DataFrame:
     """Inventory turnover per (product, store) over the last ``days`` days.
 
     The period is the ``days`` dates up to the latest sale date. For each
@@ -171,16 +169,16 @@ def rotacion_inventario(stock: DataFrame, fact: DataFrame, days: int = 30,
     ``rotacion`` = units / mean stock (null when the mean is 0 or unknown)
     and ``dias_inventario`` = days / turnover (null when turnover is 0 or null).
     """
-    anchor = latest(fact, "fec_trans") if sale_anchor is None else sale_anchor
-    start = F.date_sub(anchor, days - 1)
+    anchor = DateAnchor(fact, "fec_trans") if sale_anchor is None else sale_anchor
+    start, end = anchor.minus(days - 1), anchor.day()
     counts = (
-        stock.where((F.col("fec_snapshot") >= start) & (F.col("fec_snapshot") <= anchor))
+        stock.where((F.col("fec_snapshot") >= start) & (F.col("fec_snapshot") <= end))
         .groupBy("art_id", "id_tienda")
         .agg(F.count(F.lit(1)).alias("conteos"),
              F.avg(available_stock(stock).cast("double")).alias("stock_medio"))
     )
     sold = (
-        fact.where((F.col("fec_trans") >= start) & (F.col("fec_trans") <= anchor))
+        fact.where((F.col("fec_trans") >= start) & (F.col("fec_trans") <= end))
         .groupBy("art_id", "id_tienda")
         .agg(F.sum("qty_vendida").cast("bigint").alias("_u"))
     )

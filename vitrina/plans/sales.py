@@ -8,12 +8,12 @@ on the group keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.codes import COUNTRY_NAMES
 from vitrina.functions.expressions import exact_mean, floor_at, is_true, lookup, not_null, sum_or_zero
-from vitrina.operators.windows import trailing_window
+from vitrina.operators.windows import DateAnchor, trailing_window
 
 FACT_COLUMNS = (
     "id_trans", "id_miembro", "id_tienda", "art_id", "fec_trans", "hra_trans",
@@ -42,7 +42,7 @@ def fact_ventas(sales: DataFrame) -> DataFrame:
     )
 
 
-def trailing_window_sales(fact: DataFrame, days: int = 90, anchor: Column | None = None) -> DataFrame:
+def trailing_window_sales(fact: DataFrame, days: int = 90, anchor: DateAnchor | None = None) -> DataFrame:
     """Fact rows of the last ``days`` days up to the latest sale date, both ends included."""
     return trailing_window(fact, "fec_trans", days, anchor)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vitrina import schemas
 from vitrina.operators.cleaning import clean_table, protect_columns
+from vitrina.operators.windows import DateAnchor
 
 # Largest master table (rows) that may be broadcast to every executor.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
@@ -105,14 +106,14 @@ class Sources:
         self._checked.add(name)
         return df
 
-    def latest(self, name: str, date_col: str):
-        """Latest value of ``date_col`` as a scalar subquery over the raw table.
+    def latest(self, name: str, date_col: str) -> DateAnchor:
+        """Latest value of ``date_col``, anchored on the raw table.
 
         Removing exact copies never changes a column's maximum, so this equals
         the clean table's latest date while reading one column and skipping
         the deduplication.
         """
-        return self.raw(name).agg(F.max(date_col)).scalar()
+        return DateAnchor(self.raw(name), date_col)
 
     def raw_in_file_order(self, name: str) -> DataFrame:
         """Raw rows with ``_file_path`` and ``_row_index`` (see :func:`with_file_order`)."""
