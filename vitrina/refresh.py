@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from vitrina import schemas as S
 from vitrina.operators.cleaning import clean_table, protect_columns
 from vitrina.plans import conversion, customers, dimensions, inventory, quality, sales
+from vitrina.plans.incremental import clustered
 from vitrina.plans import returns as returns_plans
 from vitrina.sources.landing import (
     ANALYTICS,
@@ -30,6 +31,13 @@ from vitrina.sources.landing import (
 from vitrina.sources.tables import DEFAULT_BROADCAST_MAX_ROWS, MEMBER_PROTECTED_COLUMNS
 
 QUALITY = "quality"
+# Tables stored partitioned by date, so trailing windows and the latest
+# snapshot read only the dates they need (partition pruning).
+DATE_PARTITIONS = {
+    (CLEAN, S.SALES): "fec_trans",
+    (CLEAN, S.STOCK): "fec_snapshot",
+    (ANALYTICS, "fact_ventas"): "fec_trans",
+}
 ANALYTICS_TABLES = (
     "dim_productos", "dim_tiendas", "dim_clientes", "fact_ventas", "fact_inventario",
     "referencias_riesgo_quiebre_7d", "fact_devoluciones", "kpi_devoluciones_patrones",
@@ -48,18 +56,31 @@ class _Run:
         self.lake = lake
         self.rows: list[tuple[str, str, int]] = []
         self.clean_rows: dict[str, int] = {}
+        self.schemas: dict[tuple[str, str], object] = {}
 
     def write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         path = self.lake.path(layer, name)
-        write_table(df, path)
+        date_col = DATE_PARTITIONS.get((layer, name))
+        if date_col:
+            (clustered(df, [date_col]).write.mode("overwrite")
+             .partitionBy(date_col).parquet(path))
+        else:
+            write_table(df, path)
+        self.schemas[(layer, name)] = df.schema
         n = stored_rows(self.spark, path)
         self.rows.append((layer, name, n))
         if layer == CLEAN:
             self.clean_rows[name] = n
-        return self.spark.read.parquet(path)
+        return self.read(layer, name)
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        """A stored table with its written schema and column order."""
+        schema = self.schemas[(layer, name)]
+        return (self.spark.read.schema(schema).parquet(self.lake.path(layer, name))
+                .select(*schema.fieldNames()))
 
     def clean(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.lake.path(CLEAN, name))
+        return self.read(CLEAN, name)
 
     def dimension(self, name: str, max_rows: int) -> DataFrame:
         df = self.clean(name)
