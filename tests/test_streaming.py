@@ -65,3 +65,15 @@ def test_keyed_merge_is_idempotent_and_newest_wins(spark, tmp_path):
         incremental.merge_latest_into_keyed_table(spark, path, late, ["k"], ["fec"])
     got = sorted(map(tuple, incremental.read_keyed_table(spark, path, ["k", "fec", "v"]).collect()))
     assert got == [(1, dt.date(2024, 1, 2), 10), (2, dt.date(2024, 1, 1), 5)]
+
+
+def test_rerunning_a_cut_replaces_only_its_partition(spark, tmp_path):
+    path = str(tmp_path / "history")
+    schema = "fecha_corte date, id_miembro long, score int"
+    first = spark.createDataFrame([(dt.date(2024, 1, 7), 1, 1), (dt.date(2024, 1, 14), 1, 2)], schema)
+    incremental.replace_partitions(first, path, ["fecha_corte"])
+    rerun = spark.createDataFrame([(dt.date(2024, 1, 14), 1, 5)], schema)
+    incremental.replace_partitions(rerun, path, ["fecha_corte"])
+    got = sorted(map(tuple, spark.read.schema(schema).parquet(path)
+                     .select("fecha_corte", "id_miembro", "score").collect()))
+    assert got == [(dt.date(2024, 1, 7), 1, 1), (dt.date(2024, 1, 14), 1, 5)]

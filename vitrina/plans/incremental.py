@@ -70,6 +70,16 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str
      .partitionBy(*partition_cols).parquet(path))
 
 
+def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
+
+    Used for tables kept one partition per run, such as the weekly RFM
+    history (one partition per cut date): rerunning a cut replaces that cut
+    and leaves the others.
+    """
+    _overwrite_partitions(df, path, partition_cols)
+
+
 def create_keyed_table(df: DataFrame, path: str, keys: Sequence[str],
                        buckets: int = DEFAULT_BUCKETS) -> None:
     """Store ``df`` (one row per key) partitioned by key bucket."""

@@ -153,3 +153,33 @@ def daily_refresh(spark: SparkSession, landing: str, lake_root: str,
     if fail_on_checks and failed:
         raise QualityCheckFailed(f"{failed} quality checks failed; see {report_path}")
     return spark.createDataFrame(run.rows, "capa string, tabla string, filas bigint")
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Command line: run the daily refresh and print its report."""
+    import argparse
+
+    from vitrina.session import build_session
+
+    parser = argparse.ArgumentParser(description="Run the daily retail refresh.")
+    parser.add_argument("--landing", required=True, help="folder holding the raw <table>.parquet sources")
+    parser.add_argument("--lake", required=True, help="root of the raw/clean/analytics layers")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, default=None,
+                        help="date for member tenure (default: today)")
+    parser.add_argument("--fail-on-checks", action="store_true",
+                        help="exit with an error when a quality check fails")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    try:
+        report = daily_refresh(spark, args.landing, args.lake, args.as_of, args.fail_on_checks)
+        report.show(100, truncate=False)
+    except QualityCheckFailed as failure:
+        print(failure)
+        return 1
+    finally:
+        spark.stop()
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
