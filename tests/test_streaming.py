@@ -49,10 +49,13 @@ def test_restart_resumes_without_loss_or_duplicates(spark, tmp_path):
 def test_replayed_batch_changes_nothing(spark, tmp_path):
     table = str(tmp_path / "table")
     batch = made_up_sales(spark, range(0, 6), dt.date(2024, 5, 5))
-    append_new_rows(spark, batch, table, "fec_trans")
+    assert append_new_rows(spark, batch, table, "fec_trans", 0).count() == 6
     first = rows_of(streams.read_clean_sales(spark, table))
-    fresh = append_new_rows(spark, batch, table, "fec_trans")
-    assert fresh.count() == 0
+    # A replay of batch 0 still reports its new rows but stores nothing twice.
+    assert append_new_rows(spark, batch, table, "fec_trans", 0).count() == 6
+    assert rows_of(streams.read_clean_sales(spark, table)) == first
+    # The same rows in a later batch are copies: nothing new.
+    assert append_new_rows(spark, batch, table, "fec_trans", 1).count() == 0
     assert rows_of(streams.read_clean_sales(spark, table)) == first
 
 

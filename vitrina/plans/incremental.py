@@ -128,25 +128,6 @@ def merge_latest_into_keyed_table(spark: SparkSession, path: str, batch: DataFra
     _overwrite_partitions(out.checkpoint(eager=True), path, [BUCKET])
 
 
-def add_into_keyed_table(spark: SparkSession, path: str, delta: DataFrame, keys: Sequence[str],
-                         measures: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> None:
-    """Add ``delta``'s measures to the stored rows of the same key (new keys inserted).
-
-    Keys are matched null-safely (a null member is a key of its own). Only
-    the buckets holding the delta's keys are read and rewritten.
-    """
-    checkpoint_root(spark)
-    keys, measures = list(keys), list(measures)
-    stored = spark.read.parquet(path)
-    incoming = delta.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = incoming.select(BUCKET).distinct()
-    affected = stored.join(touched, BUCKET, "left_semi").select(*keys, *measures, BUCKET)
-    summed = (affected.unionByName(incoming.select(*keys, *measures, BUCKET))
-              .groupBy(*keys, BUCKET)
-              .agg(*[F.sum(m).cast(dict(stored.dtypes)[m]).alias(m) for m in measures]))
-    _overwrite_partitions(summed.select(*stored.columns).checkpoint(eager=True), path, [BUCKET])
-
-
 def upsert_sales_fact(spark: SparkSession, path: str, batch_rows: DataFrame,
                       order: Sequence[str] = ("_file_path", "_row_index"),
                       buckets: int = DEFAULT_BUCKETS) -> None:

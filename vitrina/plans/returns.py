@@ -13,6 +13,10 @@ RETURN_COLUMNS = (
     "id_devolucion", "id_trans_origen", "art_id", "id_tienda", "fec_devolucion",
     "qty_devuelta", "motivo_cod", "canal_devolucion", "estado_devolucion", "vr_reembolso",
 )
+RETURNS_FACT_COLUMNS = RETURN_COLUMNS + (
+    "precio_unitario_venta", "canal_venta", "id_categ_n1", "id_proveedor", "razon_social",
+    "motivo_desc", "vr_devolucion_estimado",
+)
 
 
 def fact_devoluciones(returns: DataFrame, sales: DataFrame, products: DataFrame,

@@ -19,7 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrina import schemas as S
 from vitrina.plans import conversion, incremental, returns, sales
 from vitrina.sources.landing import exists
-from vitrina.streaming.sinks import TEXT_NULLS, append_new_rows, read_clean
+from vitrina.streaming.sinks import (
+    BATCH_ID,
+    TEXT_NULLS,
+    append_new_rows,
+    read_clean,
+    write_batch_output,
+)
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1) -> DataFrame:
@@ -47,8 +53,8 @@ def keep_clean_sales(spark: SparkSession, stream: DataFrame, table: str, checkpo
     Exact copies are dropped across batches (however late they arrive); rows
     that share only the sale id all stay. The table is partitioned by date.
     """
-    def per_batch(batch: DataFrame, _epoch: int) -> None:
-        append_new_rows(spark, batch, table, "fec_trans")
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        append_new_rows(spark, batch, table, "fec_trans", batch_id)
 
     return run_to_end(stream, checkpoint, per_batch)
 
@@ -68,8 +74,8 @@ def keep_daily_kpi(spark: SparkSession, stream: DataFrame, products: DataFrame,
     dates those rows touch (late rows included) are recomputed from the
     stored rows of those dates and rewritten; other dates are untouched.
     """
-    def per_batch(batch: DataFrame, _epoch: int) -> None:
-        fresh = append_new_rows(spark, batch, sales_table, "fec_trans")
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = append_new_rows(spark, batch, sales_table, "fec_trans", batch_id)
         dates = fresh.select("fec_trans").distinct()
         incremental.refresh_daily_kpi(spark, kpi_table, sales_table, dates, products, stores)
 
@@ -126,16 +132,20 @@ def keep_enriched_returns(spark: SparkSession, stream: DataFrame, sales_clean: D
 
     Exact copies of a return are emitted once; the enrichment is a
     stream-static join against the complete sales, product and supplier
-    tables, appended to the returns fact.
+    tables, stored as that batch's part of the returns fact.
     """
-    def per_batch(batch: DataFrame, _epoch: int) -> None:
-        fresh = append_new_rows(spark, batch, seen_table).drop(TEXT_NULLS)
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = append_new_rows(spark, batch, seen_table, None, batch_id).drop(TEXT_NULLS)
         enriched = returns.fact_devoluciones(fresh, sales_clean, products, suppliers)
-        enriched.write.mode("append").parquet(fact_table)
+        write_batch_output(enriched, fact_table, batch_id)
 
     return run_to_end(stream, checkpoint, per_batch)
 
 
+def read_enriched_returns(spark: SparkSession, fact_table: str) -> DataFrame:
+    return spark.read.parquet(fact_table).select(*returns.RETURNS_FACT_COLUMNS)
+
+
 # Channel conversion ---------------------------------------------------------
 
 CELL_KEYS = ["canal", "categoria", "id_miembro"]
@@ -148,33 +158,42 @@ def keep_conversion(spark: SparkSession, visits: DataFrame, sales_stream: DataFr
 
     Both streams are unioned with a tag, so they may interleave in any way.
     New distinct rows of each batch are aggregated to the member-cell grain
-    and added to the stored totals (a keyed table bucketed by cell and
-    member); the conversion KPI is a small aggregation of those totals, so
-    a member who bought before their visit arrived still converts.
+    and stored as that batch's totals; the conversion KPI sums the batches
+    per member and cell, so a member who bought before their visit arrived
+    still converts. ``compact_conversion`` folds the batches together.
     """
     v = visits.select(F.lit("v").alias("_kind"), *[F.col(c) for c in visits.columns])
     s = sales_stream.select(F.lit("s").alias("_kind"), *[F.col(c) for c in sales_stream.columns])
     tagged = v.unionByName(s, allowMissingColumns=True)
     visit_cols, sale_cols = visits.columns, sales_stream.columns
 
-    def per_batch(batch: DataFrame, _epoch: int) -> None:
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
         new_v = append_new_rows(spark, batch.where(F.col("_kind") == "v").select(*visit_cols),
-                                seen_visits, "fec_visita").drop(TEXT_NULLS)
+                                seen_visits, "fec_visita", batch_id).drop(TEXT_NULLS)
         new_s = append_new_rows(spark, batch.where(F.col("_kind") == "s").select(*sale_cols),
-                                seen_sales, "fec_trans").drop(TEXT_NULLS)
+                                seen_sales, "fec_trans", batch_id).drop(TEXT_NULLS)
         delta = conversion.member_cell_totals(new_v, sales.fact_ventas(new_s), products)
-        if exists(spark, cells_table):
-            incremental.add_into_keyed_table(spark, cells_table, delta, CELL_KEYS,
-                                             ["_visits", "_sales", "_net"])
-        else:
-            incremental.create_keyed_table(delta, cells_table, CELL_KEYS)
+        write_batch_output(delta, cells_table, batch_id)
 
     return run_to_end(tagged, checkpoint, per_batch)
 
 
+def member_cells(spark: SparkSession, cells_table: str) -> DataFrame:
+    """Per (channel, category, member) totals summed over all stored batches."""
+    return (spark.read.parquet(cells_table).groupBy(*CELL_KEYS)
+            .agg(F.sum("_visits").cast("bigint").alias("_visits"),
+                 F.sum("_sales").cast("bigint").alias("_sales"),
+                 F.sum("_net").cast("decimal(28,2)").alias("_net")))
+
+
 def read_conversion(spark: SparkSession, cells_table: str) -> DataFrame:
-    cells = spark.read.parquet(cells_table).select(*CELL_KEYS, "_visits", "_sales", "_net")
-    return conversion.conversion_from_member_cells(cells)
+    return conversion.conversion_from_member_cells(member_cells(spark, cells_table))
+
+
+def compact_conversion(spark: SparkSession, cells_table: str) -> None:
+    """Fold all stored batches into one partition; run while the stream is stopped."""
+    folded = member_cells(spark, cells_table).withColumn(BATCH_ID, F.lit(-1).cast("long"))
+    folded.checkpoint(eager=True).write.mode("overwrite").partitionBy(BATCH_ID).parquet(cells_table)
 
 
 # Daily totals with a watermark ----------------------------------------------
@@ -244,7 +263,7 @@ def keep_stock_alerts(spark: SparkSession, stock_stream: DataFrame, sales_stream
     sl = sales_stream.select(F.lit("sale").alias("_kind"), *sale_cols)
     tagged = st.unionByName(sl, allowMissingColumns=True)
 
-    def per_batch(batch: DataFrame, epoch: int) -> None:
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.where(F.col("_kind") == "stock").select(*stock_cols)
         if not counts.isEmpty():
             latest = incremental.latest_per_key(counts, STOCK_KEYS, ["fec_snapshot", "id_snapshot"],
@@ -256,7 +275,7 @@ def keep_stock_alerts(spark: SparkSession, stock_stream: DataFrame, sales_stream
                 incremental.create_keyed_table(latest, latest_stock, STOCK_KEYS)
         sold = batch.where(F.col("_kind") == "sale").select(*sale_cols)
         if not sold.isEmpty():
-            append_new_rows(spark, sold, sales_table, "fec_trans")
+            append_new_rows(spark, sold, sales_table, "fec_trans", batch_id)
         if not (exists(spark, latest_stock) and exists(spark, sales_table)):
             return
         now = current_alerts(spark, latest_stock, sales_table, products, suppliers).checkpoint(eager=True)
@@ -269,7 +288,7 @@ def keep_stock_alerts(spark: SparkSession, stock_stream: DataFrame, sales_stream
             changes = raised.unionByName(cleared)
         else:
             changes = now.select(*STOCK_KEYS).withColumn("estado", F.lit("alerta"))
-        changes.withColumn("lote", F.lit(epoch).cast("bigint")).write.mode("append").parquet(events_table)
+        write_batch_output(changes, events_table, batch_id)
         now.write.mode("overwrite").parquet(alerts_table)
 
     return run_to_end(tagged, checkpoint, per_batch)

@@ -1,9 +1,12 @@
 """Idempotent micro-batch sinks shared by the streaming jobs.
 
-Structured Streaming may replay the last micro-batch after a restart, so
-each sink is written to give the same stored table whether a batch is applied
-once or twice: new rows are found by an anti-join against what is already
-stored, and keyed tables are merged rather than appended.
+Structured Streaming replays the last micro-batch after a restart, possibly
+after some of its writes were already committed. Each sink therefore gives
+the same stored tables whether a batch is applied once, twice, or resumed
+half-way: stored rows carry the id of the batch that first saw them, so a
+replayed batch still recognises "its" new rows, and tables derived per batch
+are written into a partition of that batch id with dynamic overwrite, so a
+replay replaces instead of adding.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from vitrina.sources.landing import exists
 # Bit i is set when the i-th text column was null before filling, so that a
 # raw null and a raw 'SIN_DATO' text stay different rows.
 TEXT_NULLS = "_texto_nulo"
+# Micro-batch that first stored a row.
+BATCH_ID = "_lote"
 
 
 def text_null_mask(df: DataFrame) -> Column:
@@ -47,28 +52,44 @@ def _null_safe_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) ->
 
 
 def append_new_rows(spark: SparkSession, batch: DataFrame, path: str,
-                    partition_col: str | None = None) -> DataFrame:
-    """Append the clean rows of ``batch`` not stored yet at ``path``; return them.
-
-    The stored table holds clean rows plus the text-null mask, so a copy of
-    a row arriving in any later batch is recognised exactly.
+                    partition_col: str | None, batch_id: int) -> DataFrame:
+    """Store the clean rows of ``batch`` first seen in batch ``batch_id``; return them.
+
+    The stored table holds clean rows, the text-null mask and the id of the
+    batch that first saw each row, so a copy arriving in any later batch is
+    recognised exactly. The returned rows are those no earlier batch stored;
+    on a replay of ``batch_id`` they include rows the interrupted attempt
+    already stored, which are not written again.
     """
     checkpoint_root(spark)
     incoming = clean_with_mask(batch)
+    cols = incoming.columns
     if exists(spark, path):
-        stored = spark.read.parquet(path).select(*incoming.columns)
-        fresh = incoming.join(stored, _null_safe_match(incoming, stored, incoming.columns), "left_anti")
+        stored = spark.read.parquet(path).select(*cols, BATCH_ID)
+        earlier = stored.where(F.col(BATCH_ID) != batch_id)
+        this = stored.where(F.col(BATCH_ID) == batch_id)
+        fresh = incoming.join(earlier, _null_safe_match(incoming, earlier, cols), "left_anti")
+        fresh = fresh.checkpoint(eager=True)
+        missing = fresh.join(this, _null_safe_match(fresh, this, cols), "left_anti")
     else:
-        fresh = incoming
-    fresh = fresh.checkpoint(eager=True)
+        fresh = incoming.checkpoint(eager=True)
+        missing = fresh
+    missing = missing.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).checkpoint(eager=True)
     if partition_col:
-        (clustered(fresh, [partition_col], bounded=True)
+        (clustered(missing, [partition_col], bounded=True)
          .write.mode("append").partitionBy(partition_col).parquet(path))
     else:
-        fresh.write.mode("append").parquet(path)
+        missing.write.mode("append").parquet(path)
     return fresh
 
 
+def write_batch_output(df: DataFrame, path: str, batch_id: int) -> None:
+    """Store ``df`` as the output of batch ``batch_id``, replacing an earlier attempt's."""
+    (df.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH_ID).parquet(path))
+
+
 def read_clean(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The clean rows stored by :func:`append_new_rows`, mask dropped."""
     return spark.read.parquet(path).select(*columns)
