@@ -80,3 +80,16 @@ def test_rerunning_a_cut_replaces_only_its_partition(spark, tmp_path):
     got = sorted(map(tuple, spark.read.schema(schema).parquet(path)
                      .select("fecha_corte", "id_miembro", "score").collect()))
     assert got == [(dt.date(2024, 1, 7), 1, 1), (dt.date(2024, 1, 14), 1, 5)]
+
+
+def test_continuous_trigger_processes_arrivals(spark, tmp_path):
+    landing, table, chk = (str(tmp_path / n) for n in ("landing", "table", "chk"))
+    batch = made_up_sales(spark, range(0, 6), dt.date(2024, 6, 1))
+    arrive(batch, landing)
+    query = streams.keep_clean_sales(spark, streams.file_stream(spark, landing, S.SALES), table, chk,
+                                     interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(streams.read_clean_sales(spark, table)) == rows_of(clean_table(batch))

@@ -36,10 +36,19 @@ def file_stream(spark: SparkSession, folder: str, table: str, max_files: int = 1
 
 def run_to_end(stream: DataFrame, checkpoint: str,
                per_batch: Callable[[DataFrame, int], None] | None = None,
-               output_mode: str = "append", sink: Callable | None = None) -> StreamingQuery:
-    """Start ``stream`` with a checkpoint, process all available input, wait, stop."""
+               output_mode: str = "append", sink: Callable | None = None,
+               interval: str | None = None) -> StreamingQuery:
+    """Start ``stream`` with a checkpoint folder.
+
+    Without ``interval`` all available input is processed and the query
+    stops (``availableNow``); with an interval such as ``"1 minute"`` the
+    query keeps running with that processing-time trigger and is returned
+    running.
+    """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
     writer = writer.foreachBatch(per_batch) if per_batch else sink(writer)
+    if interval:
+        return writer.trigger(processingTime=interval).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
@@ -47,7 +56,8 @@ def run_to_end(stream: DataFrame, checkpoint: str,
 
 # Clean sales --------------------------------------------------------------
 
-def keep_clean_sales(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def keep_clean_sales(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str,
+                     interval: str | None = None) -> StreamingQuery:
     """Append each micro-batch's new distinct sale rows, text filled, to ``table``.
 
     Exact copies are dropped across batches (however late they arrive); rows
@@ -56,7 +66,7 @@ def keep_clean_sales(spark: SparkSession, stream: DataFrame, table: str, checkpo
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         append_new_rows(spark, batch, table, "fec_trans", batch_id)
 
-    return run_to_end(stream, checkpoint, per_batch)
+    return run_to_end(stream, checkpoint, per_batch, interval=interval)
 
 
 def read_clean_sales(spark: SparkSession, table: str) -> DataFrame:
@@ -67,7 +77,7 @@ def read_clean_sales(spark: SparkSession, table: str) -> DataFrame:
 # Daily sales KPIs -----------------------------------------------------------
 
 def keep_daily_kpi(spark: SparkSession, stream: DataFrame, products: DataFrame, stores: DataFrame,
-                   sales_table: str, kpi_table: str, checkpoint: str) -> StreamingQuery:
+                   sales_table: str, kpi_table: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Maintain the daily sales KPI table from the sales stream.
 
     Each batch adds its new distinct rows to the clean sales table, then the
@@ -79,7 +89,7 @@ def keep_daily_kpi(spark: SparkSession, stream: DataFrame, products: DataFrame,
         dates = fresh.select("fec_trans").distinct()
         incremental.refresh_daily_kpi(spark, kpi_table, sales_table, dates, products, stores)
 
-    return run_to_end(stream, checkpoint, per_batch)
+    return run_to_end(stream, checkpoint, per_batch, interval=interval)
 
 
 KPI_COLUMNS = ["fec_trans", "id_pais", "canal_venta", "id_categ_n1", "ventas_netas",
@@ -96,7 +106,8 @@ def read_daily_kpi(spark: SparkSession, kpi_table: str) -> DataFrame:
 STOCK_KEYS = ["art_id", "id_tienda"]
 
 
-def keep_latest_stock(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def keep_latest_stock(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str,
+                      interval: str | None = None) -> StreamingQuery:
     """Keep the latest count (date, then snapshot id) of every product and store.
 
     A streaming aggregation holds one state row per (product, store); each
@@ -116,7 +127,7 @@ def keep_latest_stock(spark: SparkSession, stream: DataFrame, table: str, checkp
         else:
             incremental.create_keyed_table(batch, table, STOCK_KEYS)
 
-    return run_to_end(latest, checkpoint, per_batch, output_mode="update")
+    return run_to_end(latest, checkpoint, per_batch, output_mode="update", interval=interval)
 
 
 def read_latest_stock(spark: SparkSession, table: str) -> DataFrame:
@@ -127,7 +138,7 @@ def read_latest_stock(spark: SparkSession, table: str) -> DataFrame:
 
 def keep_enriched_returns(spark: SparkSession, stream: DataFrame, sales_clean: DataFrame,
                           products: DataFrame, suppliers: DataFrame, seen_table: str,
-                          fact_table: str, checkpoint: str) -> StreamingQuery:
+                          fact_table: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Enrich each new return with its sale, product and supplier as it lands.
 
     Exact copies of a return are emitted once; the enrichment is a
@@ -139,7 +150,7 @@ def keep_enriched_returns(spark: SparkSession, stream: DataFrame, sales_clean: D
         enriched = returns.fact_devoluciones(fresh, sales_clean, products, suppliers)
         write_batch_output(enriched, fact_table, batch_id)
 
-    return run_to_end(stream, checkpoint, per_batch)
+    return run_to_end(stream, checkpoint, per_batch, interval=interval)
 
 
 def read_enriched_returns(spark: SparkSession, fact_table: str) -> DataFrame:
@@ -153,7 +164,7 @@ CELL_KEYS = ["canal", "categoria", "id_miembro"]
 
 def keep_conversion(spark: SparkSession, visits: DataFrame, sales_stream: DataFrame,
                     products: DataFrame, seen_visits: str, seen_sales: str, cells_table: str,
-                    checkpoint: str) -> StreamingQuery:
+                    checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Maintain per (channel, category, member) visit and purchase totals from two streams.
 
     Both streams are unioned with a tag, so they may interleave in any way.
@@ -175,7 +186,7 @@ def keep_conversion(spark: SparkSession, visits: DataFrame, sales_stream: DataFr
         delta = conversion.member_cell_totals(new_v, sales.fact_ventas(new_s), products)
         write_batch_output(delta, cells_table, batch_id)
 
-    return run_to_end(tagged, checkpoint, per_batch)
+    return run_to_end(tagged, checkpoint, per_batch, interval=interval)
 
 
 def member_cells(spark: SparkSession, cells_table: str) -> DataFrame:
@@ -246,7 +257,7 @@ def current_alerts(spark: SparkSession, latest_stock: str, sales_table: str, pro
 def keep_stock_alerts(spark: SparkSession, stock_stream: DataFrame, sales_stream: DataFrame,
                       products: DataFrame, suppliers: DataFrame, latest_stock: str,
                       sales_table: str, alerts_table: str, events_table: str,
-                      checkpoint: str) -> StreamingQuery:
+                      checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Raise and clear stock-out alerts as stock counts and sales arrive.
 
     Each micro-batch of the two tagged streams updates the latest count per
@@ -291,4 +302,4 @@ def keep_stock_alerts(spark: SparkSession, stock_stream: DataFrame, sales_stream
         write_batch_output(changes, events_table, batch_id)
         now.write.mode("overwrite").parquet(alerts_table)
 
-    return run_to_end(tagged, checkpoint, per_batch)
+    return run_to_end(tagged, checkpoint, per_batch, interval=interval)
