@@ -208,3 +208,19 @@ def test_active_members_filter(spark):
         sale(id_trans=1, id_miembro=1), sale(id_trans=2, id_miembro=2, fec_trans=D(2024, 12, 20))]))
     assert customers.rfm_metricas(fact).count() == 2
     assert {r.id_miembro for r in customers.rfm_metricas(fact, active_days=5).collect()} == {1}
+
+
+def test_global_rank_with_coalesced_ranges(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = [(i, rnd.randint(0, 3)) for i in range(20000)]
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        df = spark.createDataFrame(rows, "id long, v long").repartition(5)
+        ranked = global_rank(df, [F.col("v").desc(), F.col("id").asc()], "r", "n")
+        got = {r.id: r.r for r in ranked.collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    expected = {id_: i + 1 for i, (id_, _) in enumerate(sorted(rows, key=lambda t: (-t[1], t[0])))}
+    assert got == expected
