@@ -13,8 +13,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrina import schemas as S
+from vitrina.operators.cleaning import clean_table
 from vitrina.plans import conversion, customers, dimensions, inventory, profiling, quality
 from vitrina.plans import returns as returns_plans
 from vitrina.plans import sales, trends
@@ -140,9 +142,21 @@ def referencias_riesgo_quiebre_7d(spark: SparkSession, source_dir: str) -> DataF
     return inventory.referencias_riesgo_quiebre_7d(_inventory(Sources(spark, source_dir)))
 
 
+def _returned_sales(src: Sources) -> DataFrame:
+    """Clean sales rows whose id some return points to.
+
+    Filtering raw rows on the id before removing exact copies gives the same
+    rows (the id is part of the compared row), while only the returned
+    sales, a small share, are deduplicated and joined.
+    """
+    returned = (src.raw(S.RETURNS).select(F.col("id_trans_origen").alias("id_trans"))
+                .where(F.col("id_trans").isNotNull()).distinct())
+    return clean_table(src.raw(S.SALES).join(returned, "id_trans", "left_semi"))
+
+
 def _returns_fact(src: Sources) -> DataFrame:
     return returns_plans.fact_devoluciones(
-        src.clean(S.RETURNS), src.clean(S.SALES), src.dimension(S.PRODUCTS),
+        src.clean(S.RETURNS), _returned_sales(src), src.dimension(S.PRODUCTS),
         src.dimension(S.SUPPLIERS))
 
 
