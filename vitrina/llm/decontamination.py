@@ -138,7 +138,7 @@ def _found(piece: pa.RecordBatch, benchmark: _Benchmark, least: float) -> dict[t
     for length in np.unique(benchmark.lengths).tolist():
         starts = np.flatnonzero(left[:len(near) - length + 1] >= length)
         ends = starts + length
-        enough = (shared[ends] - shared[starts] >= (least - 1e-9) * (total[ends] - total[starts])) & known[near[starts]]
+        enough = shared[ends] - shared[starts] >= (least - 1e-9) * (total[ends] - total[starts])
         starts, ends = starts[enough], ends[enough]
         if not len(starts):
             continue

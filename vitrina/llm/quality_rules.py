@@ -122,13 +122,14 @@ def thresholds(measured: DataFrame) -> DataFrame:
         F.count("*").alias("documents"),
         *(F.kll_sketch_agg_double(ratio).alias(name) for name, ratio in _ratios().items())), "quantiles")
     by_lang = by_source.groupBy("lang").agg(total, *merged)
-    overall = by_source.agg(*merged)
-    by_source, by_lang, overall = (t.select(*_limits(t, s)) for t, s in (
-        (by_source, ""), (by_lang.withColumnsRenamed({"lang": "of", "documents": "in_lang"}), "_lang"), (overall, "_all")))
+    overall = by_source.agg(total, *merged).where("documents > 0")
+    overall = overall.select(*_limits(overall, "")).first() or dict.fromkeys(MEASURES)
+    by_lang = by_lang.withColumnsRenamed({"lang": "of", "documents": "in_lang"})
+    by_source, by_lang = by_source.select(*_limits(by_source, "")), by_lang.select(*_limits(by_lang, "_lang"))
     enough, enough_in_lang = F.col("documents") >= LEAST_DOCUMENTS, F.col("in_lang") >= LEAST_DOCUMENTS
-    return by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("of"))).join(F.broadcast(overall)).select(
+    return by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("of"))).select(
         F.col("lang").alias("for_lang"), F.col("source").alias("for_source"),
-        *(F.when(enough, F.col(m)).when(enough_in_lang, F.col(m + "_lang")).otherwise(F.col(m + "_all")).alias("most_" + m)
+        *(F.when(enough, F.col(m)).when(enough_in_lang, F.col(m + "_lang")).otherwise(F.lit(overall[m])).alias("most_" + m)
           for m in MEASURES))
 
 
