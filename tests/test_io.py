@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from vitrina import jobs
 from vitrina.refresh import daily_refresh
 from vitrina.sources.exports import export_sources, read_csv_table
-from vitrina.sources.landing import Lake, land_raw_sources
+from vitrina.sources.landing import Lake, land_raw_sources, list_parquet_tables
 from vitrina.sources.tables import SchemaMismatchError, Sources
 
 
@@ -33,7 +33,7 @@ def test_landing_rejects_a_source_with_other_columns(spark, tmp_path):
     # Made-up table with the name of a source but a different schema.
     spark.createDataFrame([(1, "x")], "id long, nombre string").write.parquet(f"{landing}/mstr_tiendas.parquet")
     try:
-        land_raw_sources(spark, landing, Lake(str(tmp_path / "lake")))
+        land_raw_sources(spark, landing, Lake(str(tmp_path / "lake")), ["mstr_tiendas"])
     except SchemaMismatchError:
         return
     raise AssertionError("a table with other columns was landed")
@@ -43,7 +43,7 @@ def test_landing_twice_gives_the_same_raw_layer(spark, data_dir, tmp_path):
     lake = Lake(str(tmp_path / "lake"))
     a = sorted(map(tuple, land_raw_sources(spark, f"{data_dir}/odd", lake).collect()))
     b = sorted(map(tuple, land_raw_sources(spark, f"{data_dir}/odd", lake).collect()))
-    assert a == b and len(a) == 8
+    assert a == b and len(a) == len(list_parquet_tables(spark, f"{data_dir}/odd"))
 
 
 def test_daily_refresh_rerun_gives_the_same_report(spark, data_dir, tmp_path):

@@ -3,14 +3,17 @@
 ``source_dir`` is a folder holding the eight raw source tables as
 ``<name>.parquet``. Each job reads the raw tables with their declared
 schemas, derives the clean layer and the analytics tables it needs, and
-returns a lazy DataFrame; nothing is collected. Jobs that write (landing,
-exports, the daily refresh) write below the session's shared checkpoint
-folder unless given a target.
+returns a DataFrame. Jobs of the clean and analytics layers write their table
+and return what is stored; like landing, exports and the daily refresh they
+write below the session's shared checkpoint folder unless given a target.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +23,13 @@ from vitrina.operators.cleaning import clean_table
 from vitrina.plans import conversion, customers, dimensions, inventory, profiling, quality
 from vitrina.plans import returns as returns_plans
 from vitrina.plans import sales, trends
-from vitrina.session import checkpoint_root
+from vitrina.plans.incremental import replace_partitions
+from vitrina.session import checkpoint_root, is_local, scratch_path
+from vitrina.sources.landing import ANALYTICS, CLEAN, Lake, stored_rows, write_table
 from vitrina.sources.tables import Sources
 
+LOG = logging.getLogger(__name__)
+
 # Visit columns that the (channel, category) cell tables need.
 VISIT_CELL_COLUMNS = ["art_id", "canal_visita", "id_miembro"]
 
@@ -31,6 +38,28 @@ RFM_HISTORY_FIRST_SUNDAY = dt.date(2024, 1, 7)
 RFM_HISTORY_LAST_SUNDAY = dt.date(2024, 12, 29)
 
 
+def _written(layer: str, name: str, order: Sequence[str] = ()) -> Callable:
+    """Let a job write its table, replacing the previous one, and return what is stored.
+
+    Adds the argument ``lake_root``, by default a new lake below the shared
+    checkpoint folder. The number of rows is logged. ``order`` is the order
+    in which the stored rows are returned.
+    """
+    def writing(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(job)
+        def run(spark: SparkSession, source_dir: str, *args, lake_root: str | None = None, **options) -> DataFrame:
+            path = Lake(lake_root or scratch_path(spark, "lake")).path(layer, name)
+            df = job(spark, source_dir, *args, **options)
+            write_table(df, path)
+            LOG.info("%s table %s: %d rows", layer, name, stored_rows(spark, path))
+            stored = spark.read.schema(df.schema).parquet(path)
+            return stored.orderBy(*order) if order else stored
+
+        return run
+
+    return writing
+
+
 def _fact(src: Sources) -> DataFrame:
     return sales.fact_ventas(src.clean(S.SALES))
 
@@ -50,41 +79,49 @@ def _raw_tables(src: Sources) -> dict[str, DataFrame]:
 
 # Clean layer -------------------------------------------------------------
 
+@_written(CLEAN, S.SUPPLIERS)
 def clean_proveedores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suppliers without exact copies, null text filled."""
     return Sources(spark, source_dir).clean(S.SUPPLIERS)
 
 
+@_written(CLEAN, S.PRODUCTS)
 def clean_articulos(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products without exact copies, null text filled."""
     return Sources(spark, source_dir).clean(S.PRODUCTS)
 
 
+@_written(CLEAN, S.STORES)
 def clean_tiendas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores without exact copies, null text filled."""
     return Sources(spark, source_dir).clean(S.STORES)
 
 
+@_written(CLEAN, S.MEMBERS)
 def clean_miembros(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members without exact copies, null text filled, gender and age band hashed."""
     return Sources(spark, source_dir).clean(S.MEMBERS)
 
 
+@_written(CLEAN, S.SALES)
 def clean_ventas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales without exact copies, null text filled."""
     return Sources(spark, source_dir).clean(S.SALES)
 
 
+@_written(CLEAN, S.VISITS)
 def clean_visitas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Channel visits without exact copies, null text filled."""
     return Sources(spark, source_dir).clean(S.VISITS)
 
 
+@_written(CLEAN, S.STOCK)
 def clean_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stock counts without exact copies."""
     return Sources(spark, source_dir).clean(S.STOCK)
 
 
+@_written(CLEAN, S.RETURNS)
 def clean_devoluciones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returns without exact copies, null text filled."""
     return Sources(spark, source_dir).clean(S.RETURNS)
@@ -92,33 +129,39 @@ def clean_devoluciones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Dimensions and facts ----------------------------------------------------
 
+@_written(ANALYTICS, "dim_productos")
 def dim_productos(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension: each clean product row with its supplier's attributes, category levels and a 30% estimated margin."""
     src = Sources(spark, source_dir)
     return dimensions.dim_productos(src.clean(S.PRODUCTS), src.dimension(S.SUPPLIERS))
 
 
+@_written(ANALYTICS, "dim_tiendas")
 def dim_tiendas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store dimension with country name, city label, upper-cased known formats and distribution zone."""
     return dimensions.dim_tiendas(Sources(spark, source_dir).clean(S.STORES))
 
 
+@_written(ANALYTICS, "dim_clientes")
 def dim_clientes(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Member dimension; tenure is counted up to ``as_of`` (default: the run date)."""
     return dimensions.dim_clientes(Sources(spark, source_dir).clean(S.MEMBERS), as_of)
 
 
+@_written(ANALYTICS, "fact_ventas")
 def fact_ventas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact: one row per clean sale with net value floored at zero and a discount flag."""
     return _fact(Sources(spark, source_dir))
 
 
+@_written(ANALYTICS, "kpi_ventas_diarias")
 def kpi_ventas_diarias(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily net sales, units, rows and mean discount per date, store country code, channel and category."""
     src = Sources(spark, source_dir)
     return sales.kpi_ventas_diarias(_fact(src), src.dimension(S.PRODUCTS), src.dimension(S.STORES))
 
 
+@_written(ANALYTICS, "vista_dashboard_ejecutivo")
 def vista_dashboard_ejecutivo(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per date, country name, store, channel and category, with the average ticket."""
     src = Sources(spark, source_dir)
@@ -132,11 +175,13 @@ def _inventory(src: Sources, fact: DataFrame | None = None) -> DataFrame:
         src.dimension(S.SUPPLIERS), sale_anchor=_sale_day(src), snapshot_anchor=_snapshot_day(src))
 
 
+@_written(ANALYTICS, "fact_inventario")
 def fact_inventario(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest stock counts with 14-day consumption, coverage, 7-day projection and stock-out alert."""
     return _inventory(Sources(spark, source_dir))
 
 
+@_written(ANALYTICS, "referencias_riesgo_quiebre_7d", ["cobertura_dias", "stock_proyectado_7dias"])
 def referencias_riesgo_quiebre_7d(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alerted stock rows, lowest coverage first, then lowest projected stock."""
     return inventory.referencias_riesgo_quiebre_7d(_inventory(Sources(spark, source_dir)))
@@ -160,11 +205,13 @@ def _returns_fact(src: Sources) -> DataFrame:
         src.dimension(S.SUPPLIERS))
 
 
+@_written(ANALYTICS, "fact_devoluciones")
 def fact_devoluciones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each clean return with its sale's price and channel, its product's supplier, reason label and value."""
     return _returns_fact(Sources(spark, source_dir))
 
 
+@_written(ANALYTICS, "kpi_devoluciones_patrones")
 def kpi_devoluciones_patrones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returns per reason, category, supplier and channel against sales of the same cell, with the unit rate."""
     src = Sources(spark, source_dir)
@@ -172,17 +219,21 @@ def kpi_devoluciones_patrones(spark: SparkSession, source_dir: str) -> DataFrame
         _returns_fact(src), _fact(src), src.dimension(S.PRODUCTS))
 
 
+@_written(ANALYTICS, "fact_rfm_clientes")
 def fact_rfm_clientes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and value quintile scores and segment of every member who bought in the last 90 days."""
     src = Sources(spark, source_dir)
     return customers.fact_rfm_clientes(_fact(src), anchor=_sale_day(src))
 
 
+@_written(ANALYTICS, "kpi_segmentos_rfm")
 def kpi_segmentos_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members, mean recency, mean frequency and total value per RFM segment of the latest week."""
-    return customers.kpi_segmentos_rfm(fact_rfm_clientes(spark, source_dir))
+    src = Sources(spark, source_dir)
+    return customers.kpi_segmentos_rfm(customers.fact_rfm_clientes(_fact(src), anchor=_sale_day(src)))
 
 
+@_written(ANALYTICS, "kpi_conversion_canal_categoria")
 def kpi_conversion_canal_categoria(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visits, visitors, purchases, converted members, conversion rate and ticket per channel and category."""
     src = Sources(spark, source_dir)
@@ -218,22 +269,33 @@ def analytics_for_checks(src: Sources) -> dict[str, DataFrame]:
     }
 
 
-def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fourteen data-quality checks over the analytics tables, each PASSED or FAILED."""
-    return quality.quality_report(analytics_for_checks(Sources(spark, source_dir)))
+def quality_report(spark: SparkSession, source_dir: str, fail_on_checks: bool = False) -> DataFrame:
+    """The fourteen data-quality checks over the analytics tables, each PASSED or FAILED.
+
+    The overall verdict, passed only if all checks are, is logged. With
+    ``fail_on_checks`` a failed one raises :class:`QualityCheckFailed`.
+    """
+    path = scratch_path(spark, "quality_report")
+    write_table(quality.quality_report(analytics_for_checks(Sources(spark, source_dir))), path)
+    report = spark.read.parquet(path)
+    failed = quality.failed_checks(report).first()["fallidas"]
+    LOG.log(logging.WARNING if failed else logging.INFO, "quality verdict: %s", f"{failed} checks failed" if failed else "passed")
+    if fail_on_checks and failed:
+        raise quality.QualityCheckFailed(f"{failed} quality checks failed; see {path}")
+    return report
 
 
-def volume_alert(spark: SparkSession, source_dir: str) -> DataFrame:
+def volume_alert(spark: SparkSession, source_dir: str, umbral: int = quality.DEFAULT_MIN_SALES_ROWS) -> DataFrame:
     """Warning row when the sales fact holds fewer than 900,000 rows."""
-    return quality.volume_alert(_fact(Sources(spark, source_dir)))
+    return quality.volume_alert(_fact(Sources(spark, source_dir)), umbral)
 
 
 # Building blocks and extra reports ----------------------------------------
 
-def trailing_window_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def trailing_window_sales(spark: SparkSession, source_dir: str, dias: int = 90) -> DataFrame:
     """Sales fact rows of the 90 days up to the latest sale date, both ends included."""
     src = Sources(spark, source_dir)
-    return sales.trailing_window_sales(_fact(src), anchor=_sale_day(src))
+    return sales.trailing_window_sales(_fact(src), dias, anchor=_sale_day(src))
 
 
 def latest_stock_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,10 +304,10 @@ def latest_stock_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.latest_stock_snapshot(src.clean(S.STOCK), _snapshot_day(src))
 
 
-def consumo_promedio_diario(spark: SparkSession, source_dir: str) -> DataFrame:
+def consumo_promedio_diario(spark: SparkSession, source_dir: str, dias: int = 14) -> DataFrame:
     """Units per product and store over the last 14 days (15 dates), divided by 14."""
     src = Sources(spark, source_dir)
-    return inventory.consumo_promedio_diario(_fact(src), anchor=_sale_day(src))
+    return inventory.consumo_promedio_diario(_fact(src), dias, anchor=_sale_day(src))
 
 
 def ventas_por_segmento(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -254,10 +316,10 @@ def ventas_por_segmento(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.ventas_por_segmento(_fact(src), src.dimension(S.PRODUCTS))
 
 
-def rfm_metricas(spark: SparkSession, source_dir: str) -> DataFrame:
+def rfm_metricas(spark: SparkSession, source_dir: str, dias: int = 90) -> DataFrame:
     """Last purchase, purchase count, net value and recency per member over the last 90 days."""
     src = Sources(spark, source_dir)
-    return customers.rfm_metricas(_fact(src), anchor=_sale_day(src))
+    return customers.rfm_metricas(_fact(src), dias, anchor=_sale_day(src))
 
 
 def ranking_miembros_monto(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -265,16 +327,23 @@ def ranking_miembros_monto(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.ranking_miembros_monto(_fact(Sources(spark, source_dir)))
 
 
-def rfm_historial_semanal(spark: SparkSession, source_dir: str) -> DataFrame:
-    """RFM scores recomputed as of every Sunday of 2024 and the latest sale date."""
+def rfm_historial_semanal(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """RFM scores recomputed as of every Sunday of 2024 and the latest sale date.
+
+    Stored with one partition per cut date: a rerun replaces the cuts it
+    computes and leaves the others.
+    """
     cuts = customers.weekly_cuts(RFM_HISTORY_FIRST_SUNDAY, RFM_HISTORY_LAST_SUNDAY)
-    return customers.rfm_historial_semanal(_fact(Sources(spark, source_dir)), cuts)
+    history = customers.rfm_historial_semanal(_fact(Sources(spark, source_dir)), cuts)
+    path = Lake(lake_root or scratch_path(spark, "lake")).path(ANALYTICS, "rfm_historial_semanal")
+    replace_partitions(history, path, ["fecha_corte"])
+    return spark.read.schema(history.schema).parquet(path).select(*history.columns)
 
 
-def miembros_inactivos(spark: SparkSession, source_dir: str) -> DataFrame:
+def miembros_inactivos(spark: SparkSession, source_dir: str, dias: int = 180) -> DataFrame:
     """Active members without a purchase in the 180 days up to the latest sale date."""
     src = Sources(spark, source_dir)
-    return customers.miembros_inactivos(src.clean(S.MEMBERS), _fact(src), anchor=_sale_day(src))
+    return customers.miembros_inactivos(src.clean(S.MEMBERS), _fact(src), dias, anchor=_sale_day(src))
 
 
 def cohortes_miembros(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -330,9 +399,9 @@ def afinidad_categorias(spark: SparkSession, source_dir: str) -> DataFrame:
     return conversion.afinidad_categorias(_fact(src), src.dimension(S.PRODUCTS))
 
 
-def pares_productos_frecuentes(spark: SparkSession, source_dir: str) -> DataFrame:
+def pares_productos_frecuentes(spark: SparkSession, source_dir: str, min_cestas: int = 3) -> DataFrame:
     """Product pairs bought together in at least three member-store-day baskets."""
-    return conversion.pares_productos_frecuentes(_fact(Sources(spark, source_dir)))
+    return conversion.pares_productos_frecuentes(_fact(Sources(spark, source_dir)), min_cestas)
 
 
 def embudo_canal(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,17 +411,17 @@ def embudo_canal(spark: SparkSession, source_dir: str) -> DataFrame:
         src.clean(S.VISITS, ["canal_visita", "id_miembro", "tipo_interaccion"]), _fact(src))
 
 
-def atribucion_visita_compra(spark: SparkSession, source_dir: str) -> DataFrame:
+def atribucion_visita_compra(spark: SparkSession, source_dir: str, dias: int = 7) -> DataFrame:
     """Share of sales preceded within seven days by a visit of the same member, product and channel."""
     src = Sources(spark, source_dir)
     return conversion.atribucion_visita_compra(
-        _fact(src), src.clean(S.VISITS, ["id_miembro", "art_id", "canal_visita", "fec_visita"]))
+        _fact(src), src.clean(S.VISITS, ["id_miembro", "art_id", "canal_visita", "fec_visita"]), dias)
 
 
-def top_productos_categoria(spark: SparkSession, source_dir: str) -> DataFrame:
+def top_productos_categoria(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The ten products with the highest net sales in each category."""
     src = Sources(spark, source_dir)
-    return trends.top_productos_categoria(_fact(src), src.dimension(S.PRODUCTS))
+    return trends.top_productos_categoria(_fact(src), src.dimension(S.PRODUCTS), k)
 
 
 def ventas_acumuladas_tienda(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -382,8 +451,6 @@ IN_PROCESS_DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 def land_raw_sources(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
     """Land the source tables of ``source_dir`` in the raw layer of ``lake_root``."""
-    from vitrina.session import scratch_path
-    from vitrina.sources.landing import Lake
     from vitrina.sources.landing import land_raw_sources as land
 
     return land(spark, source_dir, Lake(lake_root or scratch_path(spark, "lake")))
@@ -396,7 +463,6 @@ def _sources_by_name(spark: SparkSession, source_dir: str) -> dict[str, DataFram
 
 def export_sources(spark: SparkSession, source_dir: str, export_root: str | None = None) -> DataFrame:
     """Export every source table as CSV and Parquet below ``export_root``."""
-    from vitrina.session import scratch_path
     from vitrina.sources.exports import export_sources as export
 
     return export(spark, _sources_by_name(spark, source_dir),
@@ -408,7 +474,6 @@ def read_sources_csv(spark: SparkSession, source_dir: str, export_root: str | No
 
     Without ``export_root`` the exports are made first, in a new folder.
     """
-    from vitrina.session import scratch_path
     from vitrina.sources.exports import export_sources as export
     from vitrina.sources.exports import read_sources_csv as read_back
 
@@ -428,7 +493,6 @@ def load_sources_to_database(spark: SparkSession, source_dir: str, url: str | No
     """
     import uuid
 
-    from vitrina.session import scratch_path
     from vitrina.sources.exports import export_sources as export
     from vitrina.sources.exports import load_to_database, read_csv_table
 
@@ -436,6 +500,8 @@ def load_sources_to_database(spark: SparkSession, source_dir: str, url: str | No
         export_root = scratch_path(spark, "exports")
         export(spark, _sources_by_name(spark, source_dir), export_root)
     if url is None:
+        if not is_local(spark):
+            raise ValueError("executors cannot share an in-process database; give the url of a shared one")
         url = IN_PROCESS_DATABASE.format(name=f"vitrina_{uuid.uuid4().hex[:8]}")
         properties = {**IN_PROCESS_DRIVER, **(properties or {})}
     tables = {name: read_csv_table(spark, export_root, name) for name in S.SOURCE_TABLES}
@@ -446,7 +512,6 @@ def daily_refresh(spark: SparkSession, source_dir: str, lake_root: str | None =
                   as_of: dt.date | None = None) -> DataFrame:
     """The whole daily job from the landing folder ``source_dir`` into ``lake_root``."""
     from vitrina.refresh import daily_refresh as refresh
-    from vitrina.session import scratch_path
 
     return refresh(spark, source_dir, lake_root or scratch_path(spark, "lake"), as_of)
 

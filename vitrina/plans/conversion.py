@@ -166,39 +166,23 @@ def afinidad_categorias(fact: DataFrame, products: DataFrame) -> DataFrame:
             .select("categoria_a", "categoria_b", "miembros_ambas", "miembros_a", "miembros_b"))
 
 
-def baskets(fact: DataFrame) -> DataFrame:
-    """One row per basket (member, store, day) with its distinct products."""
-    return (
-        fact.where(F.col("id_miembro").isNotNull() & F.col("fec_trans").isNotNull())
-        .groupBy("id_miembro", "id_tienda", "fec_trans")
-        .agg(F.array_sort(F.collect_set("art_id")).alias("items"))
-    )
-
-
 def pares_productos_frecuentes(fact: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Product pairs bought together in at least ``min_baskets`` baskets.
 
-    Frequent itemsets come from Spark's distributed FP-growth, which never
-    lists the pairs of a basket. Every product of a frequent pair is itself
-    frequent, so the single-item supports come from the same result.
+    A basket is what a member bought in a store on a day. Products in fewer
+    baskets cannot be part of such a pair and are dropped first; the
+    remaining products of a basket meet in a join on the basket.
     """
-    from pyspark.ml.fpm import FPGrowth
-
-    b = baskets(fact)
-    n = b.count()
-    if n == 0:
-        return fact.sparkSession.createDataFrame(
-            [], "art_a bigint, art_b bigint, cestas bigint, cestas_a bigint, cestas_b bigint")
-    # minCount = ceil(minSupport * n); half a basket of slack avoids rounding up.
-    support = (min_baskets - 0.5) / n
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(b)
-    itemsets = model.freqItemsets
-    singles = itemsets.where(F.size("items") == 1).select(
-        F.col("items")[0].alias("art"), F.col("freq").alias("cestas"))
-    pairs = itemsets.where(F.size("items") == 2).select(
-        F.array_min("items").alias("art_a"), F.array_max("items").alias("art_b"),
-        F.col("freq").alias("cestas"))
-    a = singles.select(F.col("art").alias("art_a"), F.col("cestas").alias("cestas_a"))
-    c = singles.select(F.col("art").alias("art_b"), F.col("cestas").alias("cestas_b"))
-    return (pairs.where(F.col("cestas") >= min_baskets).join(a, "art_a").join(c, "art_b")
+    basket = ["id_miembro", "id_tienda", "fec_trans"]
+    items = (fact.where(F.col("id_miembro").isNotNull() & F.col("fec_trans").isNotNull() & F.col("art_id").isNotNull())
+             .select(*basket, "art_id").distinct())
+    singles = items.groupBy("art_id").agg(F.count(F.lit(1)).alias("_baskets")).where(F.col("_baskets") >= min_baskets)
+    frequent = items.join(singles, "art_id")
+    a = frequent.select(*(F.col(c).alias(f"_{c}") for c in basket), F.col("art_id").alias("art_a"),
+                        F.col("_baskets").alias("cestas_a"))
+    b = frequent.select(*basket, F.col("art_id").alias("art_b"), F.col("_baskets").alias("cestas_b"))
+    same = [F.col(f"_{c}").eqNullSafe(F.col(c)) for c in basket]
+    return (a.join(b, [*same, F.col("art_a") < F.col("art_b")])
+            .groupBy("art_a", "art_b", "cestas_a", "cestas_b").agg(F.count(F.lit(1)).alias("cestas"))
+            .where(F.col("cestas") >= min_baskets)
             .select("art_a", "art_b", "cestas", "cestas_a", "cestas_b"))

@@ -47,6 +47,21 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in rest]))
 
 
+def touched(df: DataFrame, column: str) -> list:
+    """The distinct values of a partition column in ``df``.
+
+    Values and not a join, because only they let the reader skip the other
+    partitions. They are few: key buckets, or the dates of one load.
+    """
+    return [row[0] for row in df.select(column).distinct().collect()]
+
+
+def among(column: str, values: Sequence) -> Column:
+    """Whether the column has one of ``values``, null included."""
+    known = F.col(column).isin([v for v in values if v is not None])
+    return known | F.col(column).isNull() if None in values else known
+
+
 def clustered(df: DataFrame, partition_cols: Sequence[str], bounded: bool = False) -> DataFrame:
     """Group rows by output partition before a partitioned write.
 
@@ -102,9 +117,8 @@ def merge_into_keyed_table(spark: SparkSession, path: str, batch: DataFrame, key
     checkpoint_root(spark)
     keys = list(keys)
     stored = spark.read.parquet(path)
-    incoming = batch.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = incoming.select(BUCKET).distinct()
-    kept = (stored.join(touched, BUCKET, "left_semi")
+    incoming = batch.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
+    kept = (stored.where(among(BUCKET, touched(incoming, BUCKET)))
             .join(incoming.select(*keys), keys, "left_anti"))
     merged = kept.unionByName(incoming.select(*stored.columns)).checkpoint(eager=True)
     _overwrite_partitions(merged, path, [BUCKET])
@@ -121,9 +135,8 @@ def merge_latest_into_keyed_table(spark: SparkSession, path: str, batch: DataFra
     checkpoint_root(spark)
     keys = list(keys)
     stored = spark.read.parquet(path)
-    incoming = batch.withColumn(BUCKET, bucket_of(keys, buckets))
-    touched = incoming.select(BUCKET).distinct()
-    affected = stored.join(touched, BUCKET, "left_semi").unionByName(incoming.select(*stored.columns))
+    incoming = batch.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
+    affected = stored.where(among(BUCKET, touched(incoming, BUCKET))).unionByName(incoming.select(*stored.columns))
     out = latest_per_key(affected, keys, list(order), keep_order=True).select(*stored.columns)
     _overwrite_partitions(out.checkpoint(eager=True), path, [BUCKET])
 
@@ -161,7 +174,7 @@ def append_distinct_sales(spark: SparkSession, sales_path: str, load: DataFrame)
     checkpoint_root(spark)
     stored = spark.read.parquet(sales_path)
     dates = load.select("fec_trans").distinct()
-    old = stored.join(dates, stored["fec_trans"].eqNullSafe(dates["fec_trans"]), "left_semi")
+    old = stored.where(among("fec_trans", touched(dates, "fec_trans")))
     rebuilt = dedupe(old.select(*load.columns).unionByName(load)).checkpoint(eager=True)
     _overwrite_partitions(rebuilt, sales_path, ["fec_trans"])
     return dates.checkpoint(eager=True)
@@ -174,8 +187,8 @@ def refresh_daily_kpi(spark: SparkSession, kpi_path: str, sales_path: str, dates
     ``sales_path`` is the table kept by :func:`append_distinct_sales`.
     """
     checkpoint_root(spark)
-    day_sales = spark.read.parquet(sales_path).join(dates.where(F.col("fec_trans").isNotNull()),
-                                                    "fec_trans", "left_semi")
+    days = [d for d in touched(dates, "fec_trans") if d is not None]
+    day_sales = spark.read.parquet(sales_path).where(among("fec_trans", days))
     fact = sales_plans.fact_ventas(fill_missing_text(day_sales))
     kpi = sales_plans.kpi_ventas_diarias(fact, products, stores)
     _overwrite_partitions(kpi.checkpoint(eager=True), kpi_path, ["fec_trans"], bounded=True)

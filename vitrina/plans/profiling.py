@@ -64,12 +64,13 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
     # One row per column: the table-wide figure is spread with a tiny window.
     table = Window.partitionBy()
     distinct_rows = F.max(F.when(F.col("columna") == ROW_MARKER, F.col("distintos"))).over(table)
-    return (
-        per_column.withColumn("filas_repetidas", F.col("filas") - distinct_rows)
-        .where(F.col("columna") != ROW_MARKER)
-        .select(F.lit(name).alias("tabla"), "columna", "filas", "nulos", "distintos",
-                "filas_repetidas")
-    )
+    counted = per_column.withColumn("filas_repetidas", F.col("filas") - distinct_rows)
+    # An empty table has no values to count, but still its columns.
+    listed = df.sparkSession.createDataFrame([(c,) for c in cols], "columna string")
+    return listed.join(counted, "columna", "left").select(
+        F.lit(name).alias("tabla"), "columna",
+        *(F.coalesce(n, F.lit(0)).cast("bigint").alias(n)
+          for n in ("filas", "nulos", "distintos", "filas_repetidas")))
 
 
 def perfil_columnas(raw: Mapping[str, DataFrame]) -> DataFrame:

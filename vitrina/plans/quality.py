@@ -18,6 +18,10 @@ DEFAULT_MIN_SALES_ROWS = 900_000
 MIN_RFM_SEGMENTS = 5
 
 
+class QualityCheckFailed(RuntimeError):
+    """A quality check failed in a run that must stop then."""
+
+
 def _row(table_df: DataFrame, check: str, table: str, ok: Column) -> DataFrame:
     return table_df.agg(ok.alias("_ok")).select(
         F.lit(check).alias("check"), F.lit(table).alias("tabla"),

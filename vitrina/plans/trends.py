@@ -62,10 +62,12 @@ def media_movil_unidades_7d(fact: DataFrame, days: int = 7) -> DataFrame:
 
 def resumen_ventas_cubo(fact: DataFrame, stores: DataFrame) -> DataFrame:
     """Net sales by country code, channel and month with every subtotal (a cube)."""
+    # The cube copies each row eight times, so it gets the few cells, not the sales.
     base = (
         fact.where(F.col("fec_trans").isNotNull())
         .join(stores.select("id_tienda", "id_pais"), "id_tienda")
-        .withColumn("mes", year_month("fec_trans"))
+        .groupBy("id_pais", "canal_venta", year_month("fec_trans").alias("mes"))
+        .agg(sum_or_zero("vr_venta_neto").alias("_net"), F.count(F.lit(1)).alias("_rows"))
     )
     return (
         base.cube("id_pais", "canal_venta", "mes")
@@ -73,7 +75,7 @@ def resumen_ventas_cubo(fact: DataFrame, stores: DataFrame) -> DataFrame:
             (F.grouping("id_pais") == 1).alias("nivel_pais"),
             (F.grouping("canal_venta") == 1).alias("nivel_canal"),
             (F.grouping("mes") == 1).alias("nivel_mes"),
-            sum_or_zero("vr_venta_neto").alias("ventas_netas"),
-            F.count(F.lit(1)).alias("transacciones"),
+            sum_or_zero("_net").alias("ventas_netas"),
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("transacciones"),
         )
     )

@@ -46,10 +46,6 @@ ANALYTICS_TABLES = (
 )
 
 
-class QualityCheckFailed(RuntimeError):
-    """Raised by :func:`daily_refresh` with ``fail_on_checks`` when a check fails."""
-
-
 class _Run:
     def __init__(self, spark: SparkSession, lake: Lake):
         self.spark = spark
@@ -96,12 +92,12 @@ def daily_refresh(spark: SparkSession, landing: str, lake_root: str,
     13 analytics tables, plus (``quality``, ``verdict``, number of FAILED
     checks). The quality report and the volume alert are also stored in the
     lake's ``quality`` folder. With ``fail_on_checks`` a failed check raises
-    :class:`QualityCheckFailed` after everything is written.
+    :class:`quality.QualityCheckFailed` after everything is written.
     """
     lake = Lake(lake_root)
     run = _Run(spark, lake)
 
-    landed = land_raw_sources(spark, landing, lake).collect()
+    landed = land_raw_sources(spark, landing, lake, S.SOURCE_TABLES).collect()
     run.rows.extend((RAW, r["tabla"], r["filas"]) for r in landed)
 
     for name in S.SOURCE_TABLES:
@@ -151,7 +147,7 @@ def daily_refresh(spark: SparkSession, landing: str, lake_root: str,
     failed = quality.failed_checks(spark.read.parquet(report_path)).collect()[0]["fallidas"]
     run.rows.append((QUALITY, "verdict", int(failed)))
     if fail_on_checks and failed:
-        raise QualityCheckFailed(f"{failed} quality checks failed; see {report_path}")
+        raise quality.QualityCheckFailed(f"{failed} quality checks failed; see {report_path}")
     return spark.createDataFrame(run.rows, "capa string, tabla string, filas bigint")
 
 
@@ -173,7 +169,7 @@ def main(argv: list[str] | None = None) -> int:
     try:
         report = daily_refresh(spark, args.landing, args.lake, args.as_of, args.fail_on_checks)
         report.show(100, truncate=False)
-    except QualityCheckFailed as failure:
+    except quality.QualityCheckFailed as failure:
         print(failure)
         return 1
     finally:

@@ -8,6 +8,7 @@ and object stores.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,22 +67,33 @@ def stored_rows(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
+class MissingSourceError(FileNotFoundError):
+    """A source table is not in the landing folder."""
+
+
 def land_raw_sources(spark: SparkSession, landing: str, lake: Lake,
-                     tables: tuple[str, ...] = schemas.SOURCE_TABLES) -> DataFrame:
-    """Copy each source table of ``landing`` unchanged into the raw layer.
-
-    Every ``<name>.parquet`` entry of the folder that is one of the declared
-    source ``tables`` is read with its declared schema (a table whose stored
-    columns or types differ is rejected) and replaces its raw-layer copy,
-    repeated rows and nulls included. Returns one row per landed table:
-    ``tabla`` and ``filas``, the rows landed.
+                     tables: Sequence[str] | None = None) -> DataFrame:
+    """Copy the tables of ``landing`` unchanged into the raw layer.
+
+    Every ``<name>.parquet`` entry of the folder is landed, or only ``tables``.
+    The declared sources must all be there and have their declared columns
+    and types; any other table keeps those it has. Nothing is written before
+    these checks have passed. A landed table replaces its earlier copy, repeated
+    rows and nulls included. Returns one row per landed table: ``tabla`` and
+    ``filas``, the rows landed.
     """
-    present = set(list_parquet_tables(spark, landing))
+    present = list_parquet_tables(spark, landing)
+    missing = sorted(set(tables or schemas.SOURCE_TABLES) - set(present))
+    if missing:
+        raise MissingSourceError(f"{landing} lacks the sources {', '.join(missing)}")
+    found = {}
+    for name in tables or present:
+        path = table_path(landing, name)
+        declared = name in schemas.SOURCE_SCHEMAS
+        found[name] = read_declared(spark, path, name) if declared else spark.read.parquet(path)
     counts = []
-    for name in tables:
-        if name not in present:
-            continue
+    for name, df in found.items():
         target = lake.path(RAW, name)
-        write_table(read_declared(spark, table_path(landing, name), name), target)
+        write_table(df, target)
         counts.append((name, stored_rows(spark, target)))
     return spark.createDataFrame(counts, "tabla string, filas bigint")

@@ -27,8 +27,8 @@ MEMBER_PROTECTED_COLUMNS = ("genero", "rango_edad")
 FILE_ORDER_COLUMNS = ("_file_path", "_row_index")
 
 
-# Paths whose stored schema was already checked in this process.
-_VALIDATED: set[str] = set()
+# Stored tables (see ``_fingerprint``) whose schema was already checked in this process.
+_VALIDATED: set[tuple] = set()
 # Row counts of stored tables, keyed by path and a fingerprint of its files.
 _ROW_COUNTS: dict[tuple, int] = {}
 
@@ -66,9 +66,11 @@ def read_declared(spark: SparkSession, path: str, name: str,
     declared one; otherwise :class:`SchemaMismatchError` is raised.
     """
     declared = schemas.SOURCE_SCHEMAS[name]
-    if validate and path not in _VALIDATED:
-        check_schema(name, spark.read.parquet(path).schema, declared)
-        _VALIDATED.add(path)
+    if validate:
+        version = _fingerprint(spark, path)
+        if version not in _VALIDATED:
+            check_schema(name, spark.read.parquet(path).schema, declared)
+            _VALIDATED.add(version)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -146,7 +146,7 @@ def keep_enriched_returns(spark: SparkSession, stream: DataFrame, sales_clean: D
     tables, stored as that batch's part of the returns fact.
     """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = append_new_rows(spark, batch, seen_table, None, batch_id).drop(TEXT_NULLS)
+        fresh = append_new_rows(spark, batch, seen_table, "fec_devolucion", batch_id).drop(TEXT_NULLS)
         enriched = returns.fact_devoluciones(fresh, sales_clean, products, suppliers)
         write_batch_output(enriched, fact_table, batch_id)
 
@@ -189,22 +189,28 @@ def keep_conversion(spark: SparkSession, visits: DataFrame, sales_stream: DataFr
     return run_to_end(tagged, checkpoint, per_batch, interval=interval)
 
 
-def member_cells(spark: SparkSession, cells_table: str) -> DataFrame:
-    """Per (channel, category, member) totals summed over all stored batches."""
-    return (spark.read.parquet(cells_table).groupBy(*CELL_KEYS)
+def member_cells(batches: DataFrame) -> DataFrame:
+    """Per (channel, category, member) totals summed over stored batches."""
+    return (batches.groupBy(*CELL_KEYS)
             .agg(F.sum("_visits").cast("bigint").alias("_visits"),
                  F.sum("_sales").cast("bigint").alias("_sales"),
                  F.sum("_net").cast("decimal(28,2)").alias("_net")))
 
 
 def read_conversion(spark: SparkSession, cells_table: str) -> DataFrame:
-    return conversion.conversion_from_member_cells(member_cells(spark, cells_table))
+    return conversion.conversion_from_member_cells(member_cells(spark.read.parquet(cells_table)))
 
 
 def compact_conversion(spark: SparkSession, cells_table: str) -> None:
-    """Fold all stored batches into one partition; run while the stream is stopped."""
-    folded = member_cells(spark, cells_table).withColumn(BATCH_ID, F.lit(-1).cast("long"))
-    folded.checkpoint(eager=True).write.mode("overwrite").partitionBy(BATCH_ID).parquet(cells_table)
+    """Fold the stored batches into one partition; run while the stream is stopped.
+
+    The last batch keeps its own partition: a restarted stream may apply it
+    again, and then has to replace it.
+    """
+    stored = spark.read.parquet(cells_table)
+    last = stored.agg(F.max(BATCH_ID)).first()[0]
+    folded = member_cells(stored.where(F.col(BATCH_ID) != last)).withColumn(BATCH_ID, F.lit(-1).cast("long"))
+    folded.unionByName(stored.where(F.col(BATCH_ID) == last).withColumn(BATCH_ID, F.col(BATCH_ID).cast("long"))).checkpoint(eager=True).write.mode("overwrite").partitionBy(BATCH_ID).parquet(cells_table)
 
 
 # Daily totals with a watermark ----------------------------------------------

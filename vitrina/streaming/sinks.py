@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from vitrina.operators.cleaning import dedupe, fill_missing_text
-from vitrina.plans.incremental import clustered
+from vitrina.plans.incremental import among, touched
 from vitrina.session import checkpoint_root
 from vitrina.sources.landing import exists
 
@@ -62,10 +62,13 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str,
     already stored, which are not written again.
     """
     checkpoint_root(spark)
-    incoming = clean_with_mask(batch)
+    incoming = clean_with_mask(batch).checkpoint(eager=True)
     cols = incoming.columns
+    values = touched(incoming, partition_col) if partition_col else []
     if exists(spark, path):
         stored = spark.read.parquet(path).select(*cols, BATCH_ID)
+        if partition_col:  # a copy has the same date, so other dates are not read
+            stored = stored.where(among(partition_col, values))
         earlier = stored.where(F.col(BATCH_ID) != batch_id)
         this = stored.where(F.col(BATCH_ID) == batch_id)
         fresh = incoming.join(earlier, _null_safe_match(incoming, earlier, cols), "left_anti")
@@ -76,7 +79,10 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str,
         missing = fresh
     missing = missing.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).checkpoint(eager=True)
     if partition_col:
-        (clustered(missing, [partition_col], bounded=True)
+        # A live batch is mostly one date: few dates are spread over all tasks.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spread = F.pmod(F.xxhash64(*cols), F.lit(max(1, tasks // max(1, len(values)))))
+        (missing.repartition(tasks, F.col(partition_col), spread)
          .write.mode("append").partitionBy(partition_col).parquet(path))
     else:
         missing.write.mode("append").parquet(path)
