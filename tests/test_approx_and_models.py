@@ -114,6 +114,23 @@ def test_forecast_of_a_made_up_series(spark):
     assert min(r.fec_pronostico for r in flat) == date(2025, 1, 1)
 
 
+def test_forecast_beats_the_flat_average_on_held_out_days(spark):
+    from datetime import date, timedelta
+
+    from vitrina.plans.models import pronostico_demanda
+
+    # Made-up sales: ten units on Saturdays, one on other days, in a store without stock counts.
+    sold = {date(2024, 1, 1) + timedelta(d): 10 if (date(2024, 1, 1) + timedelta(d)).weekday() == 5 else 1 for d in range(364)}
+    held_out = sorted(sold)[-14:]
+    fact = spark.createDataFrame([(1, 1, d, n) for d, n in sold.items() if d < held_out[0]],
+                                 "art_id long, id_tienda long, fec_trans date, qty_vendida long")
+    stock = spark.createDataFrame([], "art_id long, id_tienda long, fec_snapshot date")
+    found = {r.fec_pronostico: r.unidades_pronostico for r in pronostico_demanda(fact, stock).collect()}
+    assert sorted(found) == held_out
+    flat = sum(n for d, n in sold.items() if held_out[0] - timedelta(14) <= d < held_out[0]) / 14
+    assert sum(abs(found[d] - sold[d]) for d in held_out) < 0.5 * sum(abs(flat - sold[d]) for d in held_out)
+
+
 def test_return_propensity_held_out(spark, folder):
     df = jobs.propension_devolucion(spark, folder)
     assert df.count() == jobs.fact_ventas(spark, folder).count()
@@ -126,6 +143,7 @@ def test_return_propensity_held_out(spark, folder):
 
 def test_recommendations_are_ranked(spark, folder):
     rows = jobs.recomendaciones_productos(spark, folder).collect()
+    assert rows
     per_member = {}
     for r in rows:
         per_member.setdefault(r.id_miembro, []).append((r.posicion, r.puntaje, r.art_id))
