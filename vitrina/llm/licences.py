@@ -8,7 +8,6 @@ number of documents. Whole documents are looked up, and each of their lines.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
