@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrina import schemas as S
 from vitrina.operators.cleaning import clean_table, protect_columns
-from vitrina.operators.ranking import global_rank, quantile_bucket
+from vitrina.operators.ranking import global_rank, quantile_buckets
 from vitrina.plans import conversion, customers, dimensions, inventory, quality, returns, sales
 
 D = dt.date
@@ -188,19 +188,26 @@ def test_grouped_rank_restarts_per_group(spark):
     assert all(r.r == 50 - r.id and r.n == 50 for r in ranked.collect())
 
 
-def test_quantile_bucket_equals_interpolated_cuts(spark):
-    import math
+def test_quantile_buckets_equal_interpolated_cuts(spark):
+    import random
 
     def interpolated_cut(r, n):
         if n == 1:
             return 1
         return next(k for k in range(1, 6) if r <= 1 + (n - 1) * k / 5 + 1e-12)
 
-    pairs = [(r, n) for n in range(1, 60) for r in range(1, n + 1)]
-    df = spark.createDataFrame(pairs, "r long, n long").select("r", "n", quantile_bucket("r", "n").alias("b"))
-    got = {(row.r, row.n): row.b for row in df.collect()}
-    assert all(got[p] == interpolated_cut(*p) for p in pairs)
-    assert not math.isnan(sum(got.values()))
+    rnd = random.Random(3)
+    # Groups of 1 to 59 rows; ``few`` has many equal values, ``all_equal`` only those.
+    rows = [(n, i, rnd.randint(0, 3), rnd.randint(-10**9, 10**9), 7) for n in range(1, 60) for i in range(n)]
+    df = spark.createDataFrame(rows, "g long, id long, few long, many long, all_equal long")
+    measures = {"few": "b_few", "many": "b_many", "all_equal": "b_equal"}
+    got = {(r.g, r.id): (r.b_few, r.b_many, r.b_equal) for r in quantile_buckets(df, measures, "id", ["g"]).collect()}
+    assert len(got) == len(rows)
+    for n in range(1, 60):
+        group = [r for r in rows if r[0] == n]
+        for at, column in enumerate((2, 3, 4)):
+            for rank, row in enumerate(sorted(group, key=lambda r: (r[column], r[1])), 1):
+                assert got[n, row[1]][at] == interpolated_cut(rank, n)
 
 
 def test_active_members_filter(spark):
