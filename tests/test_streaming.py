@@ -93,3 +93,21 @@ def test_continuous_trigger_processes_arrivals(spark, tmp_path):
     finally:
         query.stop()
     assert rows_of(streams.read_clean_sales(spark, table)) == rows_of(clean_table(batch))
+
+
+def test_late_sales_of_closed_days_are_stored(spark, tmp_path):
+    landing, table, totals, late, progress, chk = (str(tmp_path / n) for n in ("in", "sales", "totals", "late", "progress", "chk"))
+
+    def day(n):
+        return dt.date(2024, 3, n)
+
+    arrive(made_up_sales(spark, range(0, 3), day(1)).union(made_up_sales(spark, range(3, 5), day(10))), landing)
+    # Days before the 7th are closed now: two new sales of the 1st are late, the copy of a counted one is not new.
+    arrive(made_up_sales(spark, range(2, 5), day(1)).union(made_up_sales(spark, range(5, 9), day(8)))
+           .union(made_up_sales(spark, [9], day(12))).union(made_up_sales(spark, [10], None)), landing)
+    arrive(made_up_sales(spark, range(20, 21), day(2)), landing)
+    for _ in range(2):  # the second start finds nothing new
+        streams.keep_closed_daily_totals(spark, streams.file_stream(spark, landing, S.SALES), table, totals, late, progress, chk)
+        got = {r["fec_trans"]: tuple(r)[2:] for r in streams.read_closed_daily_totals(spark, totals, late).collect()}
+        assert got == {day(1): (300, 3, 3, 2, 200), day(8): (400, 4, 4, 0, 0), day(2): (0, 0, 0, 1, 100)}
+    assert sorted(r["id_trans"] for r in spark.read.parquet(late).collect()) == [3, 4, 20]

@@ -10,7 +10,9 @@ with a processing-time trigger.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,25 +217,71 @@ def compact_conversion(spark: SparkSession, cells_table: str) -> None:
 
 # Daily totals with a watermark ----------------------------------------------
 
-def daily_store_totals_with_watermark(stream: DataFrame, delay: str = "3 days") -> DataFrame:
-    """Daily net sales per store, each day closed once the watermark passes it.
-
-    Event time is the sale date. Rows arriving after their day was closed
-    (more than ``delay`` behind the latest date seen) are dropped; exact
-    copies within the watermark count once. Append mode emits a day's rows
-    only when the day is final.
+def keep_closed_daily_totals(spark: SparkSession, stream: DataFrame, sales_table: str, totals_table: str,
+                             late_table: str, progress_table: str, checkpoint: str, delay_days: int = 3,
+                             interval: str | None = None) -> StreamingQuery:
+    """Daily sales per store, each day closed once the watermark passes it.
+
+    The watermark lies ``delay_days`` before the latest sale date of all
+    earlier batches, and a day closes when the watermark moves beyond it. Its
+    totals are then written once to ``totals_table``. New sales of a closed day
+    are left out of them and stored in ``late_table``, so that every distinct
+    dated sale is in a closed day's totals, in ``late_table``, or of a day still
+    open. Spark's own watermark drops such rows without a trace, which is why
+    days are closed here. Sales without a date belong to no day and stay in
+    ``sales_table`` only. ``progress_table`` keeps the latest date of each batch.
     """
-    events = (stream.where(F.col("fec_trans").isNotNull())
-              .withColumn("_event_time", F.col("fec_trans").cast("timestamp"))
-              .withWatermark("_event_time", delay)
-              .dropDuplicatesWithinWatermark())
-    netted = events.withColumn("vr_venta_neto", sales.net_value())
-    return (netted.groupBy(F.window("_event_time", "1 day"), "id_tienda")
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        before = None
+        if exists(spark, progress_table):
+            before = (spark.read.parquet(progress_table).where(F.col(BATCH_ID) < batch_id)
+                      .agg(F.max("latest")).first()[0])
+        fresh = append_new_rows(spark, batch, sales_table, "fec_trans", batch_id).drop(TEXT_NULLS)
+        newest = fresh.agg(F.max("fec_trans")).first()[0]
+        latest = max((day for day in (before, newest) if day), default=None)
+        write_batch_output(spark.createDataFrame([(latest,)], "latest date"), progress_table, batch_id)
+        delay = dt.timedelta(delay_days)
+        day = F.col("fec_trans")
+        if before:
+            write_batch_output(fresh.where(day < before - delay), late_table, batch_id)
+        if latest and latest != before:
+            closing = day < latest - delay
+            if before:
+                closing &= day >= before - delay
+            write_batch_output(daily_store_totals(read_clean_sales(spark, sales_table).where(closing)),
+                               totals_table, batch_id)
+
+    return run_to_end(stream, checkpoint, per_batch, interval=interval)
+
+
+def daily_store_totals(clean_sales: DataFrame) -> DataFrame:
+    """Net value, rows and units per store and date."""
+    return (clean_sales.withColumn("vr_venta_neto", sales.net_value())
+            .groupBy("id_tienda", "fec_trans")
             .agg(F.coalesce(F.sum("vr_venta_neto"), F.lit(0)).cast("decimal(28,2)").alias("ventas_netas"),
                  F.count(F.lit(1)).alias("transacciones"),
-                 F.sum("qty_vendida").cast("bigint").alias("unidades"))
-            .select("id_tienda", F.to_date(F.col("window.start")).alias("fec_trans"),
-                    "ventas_netas", "transacciones", "unidades"))
+                 F.sum("qty_vendida").cast("bigint").alias("unidades")))
+
+
+def read_closed_daily_totals(spark: SparkSession, totals_table: str, late_table: str) -> DataFrame:
+    """Totals of every closed day and store, with the late sales left out of them.
+
+    ``transacciones_tardias`` and ``ventas_tardias`` count and sum those. A store
+    whose sales of a day all came late has a row with totals of 0.
+    """
+    keys = ["id_tienda", "fec_trans"]
+    totals = {"ventas_netas": "decimal(28,2)", "transacciones": "bigint", "unidades": "bigint"}
+    late = {"transacciones_tardias": "bigint", "ventas_tardias": "decimal(28,2)"}
+    parts = []
+    if exists(spark, totals_table):
+        parts.append(spark.read.parquet(totals_table).select(*keys, *totals))
+    if exists(spark, late_table):
+        parts.append(daily_store_totals(spark.read.parquet(late_table)).select(
+            *keys, F.col("transacciones").alias("transacciones_tardias"), F.col("ventas_netas").alias("ventas_tardias")))
+    empty = spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in (
+        {"id_tienda": "bigint", "fec_trans": "date"} | totals | late).items()))
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, empty)
+    return both.groupBy(*keys).agg(*(F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in (totals | late).items()))
 
 
 # Stock-out alerts ------------------------------------------------------------
