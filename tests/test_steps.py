@@ -12,8 +12,8 @@ from vitrina.plans.models import top_items_per_user
 from vitrina.plans.profiling import profile_table
 from vitrina.plans.quality import QualityCheckFailed
 from vitrina.sources.exports import export_sources, read_sources_csv
-from vitrina.sources.landing import Lake, MissingSourceError, land_raw_sources
-from vitrina.sources.tables import SchemaMismatchError
+from vitrina.sources.landing import Lake, MissingSourceError, land_raw_sources, open_sources
+from vitrina.sources.tables import SchemaMismatchError, value_bytes
 from vitrina.streaming import jobs as streams
 from vitrina.streaming.sinks import BATCH_ID, write_batch_output
 
@@ -126,3 +126,24 @@ def test_replay_after_compaction_counts_once(spark, tmp_path):
     write_batch_output(totals, cells, 2)
     stored = spark.read.parquet(cells)
     assert stored.agg({"_visits": "sum"}).first()[0] == 3 and stored.select(BATCH_ID).distinct().count() == 2
+
+
+def test_a_lake_gives_the_same_rows_as_its_raw_tables(spark, landing, tmp_path):
+    lake = f"{tmp_path}/lake"
+    jobs.daily_refresh(spark, landing, lake)
+    names = ["clean_miembros", "fact_inventario", "kpi_devoluciones_patrones", "kpi_conversion_canal_categoria",
+             "trailing_window_sales", "cohortes_miembros", "perfil_columnas", "quality_report"]
+    for name in names:
+        from_raw, from_lake = (getattr(jobs, name)(spark, folder) for folder in (landing, lake))
+        assert from_raw.dtypes == from_lake.dtypes
+        assert sorted(from_raw.collect(), key=str) == sorted(from_lake.collect(), key=str), name
+    # Stored tables are read as they are: neither cleaned nor built again.
+    files = jobs.fact_ventas.__wrapped__(spark, lake).inputFiles()
+    assert files and all("/lake/clean/" in f for f in files)
+    checked = jobs.analytics_for_checks(open_sources(spark, lake))
+    assert all("/lake/analytics/" in f for df in checked.values() for f in df.inputFiles())
+
+
+def test_value_bytes_bound_long_texts(spark):
+    df = spark.createDataFrame([(1, "x" * 1000), (2, None)], "id long, text string")
+    assert 1000 < value_bytes(df).first()["bytes"] < 1100 and value_bytes(df.limit(0)).first()["bytes"] == 0

@@ -1,9 +1,9 @@
 """Named queries: each takes ``(spark, source_dir)`` and returns a DataFrame.
 
 ``source_dir`` is a folder holding the eight raw source tables as
-``<name>.parquet``. Each job reads the raw tables with their declared
-schemas, derives the clean layer and the analytics tables it needs, and
-returns a DataFrame. Jobs of the clean and analytics layers write their table
+``<name>.parquet``, or the root of a lake that the daily refresh wrote. From a
+lake, jobs read the stored clean tables; from raw tables, they clean what they
+need first. Each derives the analytics tables it needs and returns a DataFrame. Jobs of the clean and analytics layers write their table
 and return what is stored; like landing, exports and the daily refresh they
 write below the session's shared checkpoint folder unless given a target.
 """
@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina import schemas as S
-from vitrina.operators.cleaning import clean_table
 from vitrina.plans import conversion, customers, dimensions, inventory, profiling, quality
 from vitrina.plans import returns as returns_plans
 from vitrina.plans import sales, trends
 from vitrina.plans.incremental import replace_partitions
-from vitrina.session import checkpoint_root, is_local, scratch_path
-from vitrina.sources.landing import ANALYTICS, CLEAN, Lake, stored_rows, write_table
+from vitrina.session import is_local, scratch_path
+from vitrina.sources.landing import ANALYTICS, CLEAN, Lake, StoredSources, open_sources, stored_rows, write_table
 from vitrina.sources.tables import Sources
 
 LOG = logging.getLogger(__name__)
@@ -79,52 +78,57 @@ def _raw_tables(src: Sources) -> dict[str, DataFrame]:
 
 # Clean layer -------------------------------------------------------------
 
+def _cleaned(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """The clean form of a raw table, made anew also where ``source_dir`` is a lake."""
+    return Sources(spark, open_sources(spark, source_dir).folder).clean(name)
+
+
 @_written(CLEAN, S.SUPPLIERS)
 def clean_proveedores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suppliers without exact copies, null text filled."""
-    return Sources(spark, source_dir).clean(S.SUPPLIERS)
+    return _cleaned(spark, source_dir, S.SUPPLIERS)
 
 
 @_written(CLEAN, S.PRODUCTS)
 def clean_articulos(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products without exact copies, null text filled."""
-    return Sources(spark, source_dir).clean(S.PRODUCTS)
+    return _cleaned(spark, source_dir, S.PRODUCTS)
 
 
 @_written(CLEAN, S.STORES)
 def clean_tiendas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores without exact copies, null text filled."""
-    return Sources(spark, source_dir).clean(S.STORES)
+    return _cleaned(spark, source_dir, S.STORES)
 
 
 @_written(CLEAN, S.MEMBERS)
 def clean_miembros(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members without exact copies, null text filled, gender and age band hashed."""
-    return Sources(spark, source_dir).clean(S.MEMBERS)
+    return _cleaned(spark, source_dir, S.MEMBERS)
 
 
 @_written(CLEAN, S.SALES)
 def clean_ventas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales without exact copies, null text filled."""
-    return Sources(spark, source_dir).clean(S.SALES)
+    return _cleaned(spark, source_dir, S.SALES)
 
 
 @_written(CLEAN, S.VISITS)
 def clean_visitas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Channel visits without exact copies, null text filled."""
-    return Sources(spark, source_dir).clean(S.VISITS)
+    return _cleaned(spark, source_dir, S.VISITS)
 
 
 @_written(CLEAN, S.STOCK)
 def clean_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stock counts without exact copies."""
-    return Sources(spark, source_dir).clean(S.STOCK)
+    return _cleaned(spark, source_dir, S.STOCK)
 
 
 @_written(CLEAN, S.RETURNS)
 def clean_devoluciones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returns without exact copies, null text filled."""
-    return Sources(spark, source_dir).clean(S.RETURNS)
+    return _cleaned(spark, source_dir, S.RETURNS)
 
 
 # Dimensions and facts ----------------------------------------------------
@@ -132,39 +136,39 @@ def clean_devoluciones(spark: SparkSession, source_dir: str) -> DataFrame:
 @_written(ANALYTICS, "dim_productos")
 def dim_productos(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension: each clean product row with its supplier's attributes, category levels and a 30% estimated margin."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return dimensions.dim_productos(src.clean(S.PRODUCTS), src.dimension(S.SUPPLIERS))
 
 
 @_written(ANALYTICS, "dim_tiendas")
 def dim_tiendas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store dimension with country name, city label, upper-cased known formats and distribution zone."""
-    return dimensions.dim_tiendas(Sources(spark, source_dir).clean(S.STORES))
+    return dimensions.dim_tiendas(open_sources(spark, source_dir).clean(S.STORES))
 
 
 @_written(ANALYTICS, "dim_clientes")
 def dim_clientes(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Member dimension; tenure is counted up to ``as_of`` (default: the run date)."""
-    return dimensions.dim_clientes(Sources(spark, source_dir).clean(S.MEMBERS), as_of)
+    return dimensions.dim_clientes(open_sources(spark, source_dir).clean(S.MEMBERS), as_of)
 
 
 @_written(ANALYTICS, "fact_ventas")
 def fact_ventas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact: one row per clean sale with net value floored at zero and a discount flag."""
-    return _fact(Sources(spark, source_dir))
+    return _fact(open_sources(spark, source_dir))
 
 
 @_written(ANALYTICS, "kpi_ventas_diarias")
 def kpi_ventas_diarias(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily net sales, units, rows and mean discount per date, store country code, channel and category."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return sales.kpi_ventas_diarias(_fact(src), src.dimension(S.PRODUCTS), src.dimension(S.STORES))
 
 
 @_written(ANALYTICS, "vista_dashboard_ejecutivo")
 def vista_dashboard_ejecutivo(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per date, country name, store, channel and category, with the average ticket."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return sales.vista_dashboard_ejecutivo(
         _fact(src), src.dimension(S.PRODUCTS), src.dimension(S.STORES))
 
@@ -178,25 +182,20 @@ def _inventory(src: Sources, fact: DataFrame | None = None) -> DataFrame:
 @_written(ANALYTICS, "fact_inventario")
 def fact_inventario(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest stock counts with 14-day consumption, coverage, 7-day projection and stock-out alert."""
-    return _inventory(Sources(spark, source_dir))
+    return _inventory(open_sources(spark, source_dir))
 
 
 @_written(ANALYTICS, "referencias_riesgo_quiebre_7d", ["cobertura_dias", "stock_proyectado_7dias"])
 def referencias_riesgo_quiebre_7d(spark: SparkSession, source_dir: str) -> DataFrame:
     """Alerted stock rows, lowest coverage first, then lowest projected stock."""
-    return inventory.referencias_riesgo_quiebre_7d(_inventory(Sources(spark, source_dir)))
+    return inventory.referencias_riesgo_quiebre_7d(_inventory(open_sources(spark, source_dir)))
 
 
 def _returned_sales(src: Sources) -> DataFrame:
-    """Clean sales rows whose id some return points to.
-
-    Filtering raw rows on the id before removing exact copies gives the same
-    rows (the id is part of the compared row), while only the returned
-    sales, a small share, are deduplicated and joined.
-    """
+    """Clean sales rows whose id some return points to, a small share."""
     returned = (src.raw(S.RETURNS).select(F.col("id_trans_origen").alias("id_trans"))
                 .where(F.col("id_trans").isNotNull()).distinct())
-    return clean_table(src.raw(S.SALES).join(returned, "id_trans", "left_semi"))
+    return src.clean_matching(S.SALES, returned)
 
 
 def _returns_fact(src: Sources) -> DataFrame:
@@ -208,13 +207,13 @@ def _returns_fact(src: Sources) -> DataFrame:
 @_written(ANALYTICS, "fact_devoluciones")
 def fact_devoluciones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each clean return with its sale's price and channel, its product's supplier, reason label and value."""
-    return _returns_fact(Sources(spark, source_dir))
+    return _returns_fact(open_sources(spark, source_dir))
 
 
 @_written(ANALYTICS, "kpi_devoluciones_patrones")
 def kpi_devoluciones_patrones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returns per reason, category, supplier and channel against sales of the same cell, with the unit rate."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return returns_plans.kpi_devoluciones_patrones(
         _returns_fact(src), _fact(src), src.dimension(S.PRODUCTS))
 
@@ -222,36 +221,50 @@ def kpi_devoluciones_patrones(spark: SparkSession, source_dir: str) -> DataFrame
 @_written(ANALYTICS, "fact_rfm_clientes")
 def fact_rfm_clientes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and value quintile scores and segment of every member who bought in the last 90 days."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return customers.fact_rfm_clientes(_fact(src), anchor=_sale_day(src))
 
 
 @_written(ANALYTICS, "kpi_segmentos_rfm")
 def kpi_segmentos_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members, mean recency, mean frequency and total value per RFM segment of the latest week."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return customers.kpi_segmentos_rfm(customers.fact_rfm_clientes(_fact(src), anchor=_sale_day(src)))
 
 
 @_written(ANALYTICS, "kpi_conversion_canal_categoria")
 def kpi_conversion_canal_categoria(spark: SparkSession, source_dir: str) -> DataFrame:
     """Visits, visitors, purchases, converted members, conversion rate and ticket per channel and category."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return conversion.kpi_conversion_canal_categoria(
         src.clean(S.VISITS, VISIT_CELL_COLUMNS), _fact(src), src.dimension(S.PRODUCTS))
 
 
 # Quality -----------------------------------------------------------------
 
+CHECKED_TABLES = (
+    "fact_ventas", "dim_productos", "fact_inventario", "referencias_riesgo_quiebre_7d", "fact_rfm_clientes",
+    "kpi_conversion_canal_categoria", "kpi_devoluciones_patrones", "vista_dashboard_ejecutivo",
+)
+
+
 def analytics_for_checks(src: Sources) -> dict[str, DataFrame]:
-    """The analytics tables the quality checks read, derived from ``src``.
+    """The analytics tables the quality checks read: as a lake stores them, or derived from ``src``.
 
-    The sales fact feeds six of them, so it is written once to the shared
+    The sales fact feeds six of them, so it is written once below the shared
     checkpoint folder and read back, instead of being cleaned six times; the
-    conversion table, read by three checks, is materialised the same way.
+    conversion table, read by three checks, is stored the same way.
     """
-    checkpoint_root(src.spark)
-    fact = _fact(src).checkpoint(eager=True)
+    built = src.analytics(CHECKED_TABLES) if isinstance(src, StoredSources) else None
+    if built:
+        return built
+
+    def kept(name: str, df: DataFrame) -> DataFrame:
+        path = scratch_path(src.spark, name)
+        write_table(df, path)
+        return src.spark.read.schema(df.schema).parquet(path)
+
+    fact = kept("fact_ventas", _fact(src))
     products = src.dimension(S.PRODUCTS)
     inv = _inventory(src, fact)
     return {
@@ -260,8 +273,8 @@ def analytics_for_checks(src: Sources) -> dict[str, DataFrame]:
         "fact_inventario": inv,
         "referencias_riesgo_quiebre_7d": inventory.referencias_riesgo_quiebre_7d(inv),
         "fact_rfm_clientes": customers.fact_rfm_clientes(fact, anchor=_sale_day(src)),
-        "kpi_conversion_canal_categoria": conversion.kpi_conversion_canal_categoria(
-            src.clean(S.VISITS, VISIT_CELL_COLUMNS), fact, products).checkpoint(eager=True),
+        "kpi_conversion_canal_categoria": kept("conversion", conversion.kpi_conversion_canal_categoria(
+            src.clean(S.VISITS, VISIT_CELL_COLUMNS), fact, products)),
         "kpi_devoluciones_patrones": returns_plans.kpi_devoluciones_patrones(
             _returns_fact(src), fact, products),
         "vista_dashboard_ejecutivo": sales.vista_dashboard_ejecutivo(
@@ -276,7 +289,7 @@ def quality_report(spark: SparkSession, source_dir: str, fail_on_checks: bool =
     ``fail_on_checks`` a failed one raises :class:`QualityCheckFailed`.
     """
     path = scratch_path(spark, "quality_report")
-    write_table(quality.quality_report(analytics_for_checks(Sources(spark, source_dir))), path)
+    write_table(quality.quality_report(analytics_for_checks(open_sources(spark, source_dir))), path)
     report = spark.read.parquet(path)
     failed = quality.failed_checks(report).first()["fallidas"]
     LOG.log(logging.WARNING if failed else logging.INFO, "quality verdict: %s", f"{failed} checks failed" if failed else "passed")
@@ -287,44 +300,44 @@ def quality_report(spark: SparkSession, source_dir: str, fail_on_checks: bool =
 
 def volume_alert(spark: SparkSession, source_dir: str, umbral: int = quality.DEFAULT_MIN_SALES_ROWS) -> DataFrame:
     """Warning row when the sales fact holds fewer than 900,000 rows."""
-    return quality.volume_alert(_fact(Sources(spark, source_dir)), umbral)
+    return quality.volume_alert(_fact(open_sources(spark, source_dir)), umbral)
 
 
 # Building blocks and extra reports ----------------------------------------
 
 def trailing_window_sales(spark: SparkSession, source_dir: str, dias: int = 90) -> DataFrame:
     """Sales fact rows of the 90 days up to the latest sale date, both ends included."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return sales.trailing_window_sales(_fact(src), dias, anchor=_sale_day(src))
 
 
 def latest_stock_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean stock counts of the single latest snapshot date."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return inventory.latest_stock_snapshot(src.clean(S.STOCK), _snapshot_day(src))
 
 
 def consumo_promedio_diario(spark: SparkSession, source_dir: str, dias: int = 14) -> DataFrame:
     """Units per product and store over the last 14 days (15 dates), divided by 14."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return inventory.consumo_promedio_diario(_fact(src), dias, anchor=_sale_day(src))
 
 
 def ventas_por_segmento(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale rows, units and net value per category, supplier and channel."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return sales.ventas_por_segmento(_fact(src), src.dimension(S.PRODUCTS))
 
 
 def rfm_metricas(spark: SparkSession, source_dir: str, dias: int = 90) -> DataFrame:
     """Last purchase, purchase count, net value and recency per member over the last 90 days."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return customers.rfm_metricas(_fact(src), dias, anchor=_sale_day(src))
 
 
 def ranking_miembros_monto(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members ranked by total net purchases, largest first, ties by lower member id."""
-    return customers.ranking_miembros_monto(_fact(Sources(spark, source_dir)))
+    return customers.ranking_miembros_monto(_fact(open_sources(spark, source_dir)))
 
 
 def rfm_historial_semanal(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
@@ -334,7 +347,7 @@ def rfm_historial_semanal(spark: SparkSession, source_dir: str, lake_root: str |
     computes and leaves the others.
     """
     cuts = customers.weekly_cuts(RFM_HISTORY_FIRST_SUNDAY, RFM_HISTORY_LAST_SUNDAY)
-    history = customers.rfm_historial_semanal(_fact(Sources(spark, source_dir)), cuts)
+    history = customers.rfm_historial_semanal(_fact(open_sources(spark, source_dir)), cuts)
     path = Lake(lake_root or scratch_path(spark, "lake")).path(ANALYTICS, "rfm_historial_semanal")
     replace_partitions(history, path, ["fecha_corte"])
     return spark.read.schema(history.schema).parquet(path).select(*history.columns)
@@ -342,101 +355,101 @@ def rfm_historial_semanal(spark: SparkSession, source_dir: str, lake_root: str |
 
 def miembros_inactivos(spark: SparkSession, source_dir: str, dias: int = 180) -> DataFrame:
     """Active members without a purchase in the 180 days up to the latest sale date."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return customers.miembros_inactivos(src.clean(S.MEMBERS), _fact(src), dias, anchor=_sale_day(src))
 
 
 def cohortes_miembros(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers, net sales and rows of each monthly sign-up cohort per sales month."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return customers.cohortes_miembros(src.clean(S.MEMBERS), _fact(src))
 
 
 def perfil_columnas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows, nulls and exact distinct values of every column of the raw tables."""
-    return profiling.perfil_columnas(_raw_tables(Sources(spark, source_dir)))
+    return profiling.perfil_columnas(_raw_tables(open_sources(spark, source_dir)))
 
 
 def reporte_claves_repetidas(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids found in more than one raw row, with their rows and distinct versions."""
-    return profiling.reporte_claves_repetidas(_raw_tables(Sources(spark, source_dir)))
+    return profiling.reporte_claves_repetidas(_raw_tables(open_sources(spark, source_dir)))
 
 
 def reporte_huerfanos(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per foreign key: rows, null keys, orphaned rows and distinct orphaned keys."""
-    return profiling.reporte_huerfanos(_raw_tables(Sources(spark, source_dir)))
+    return profiling.reporte_huerfanos(_raw_tables(open_sources(spark, source_dir)))
 
 
 def reporte_codigos_desconocidos(spark: SparkSession, source_dir: str) -> DataFrame:
     """Values of coded text columns outside their documented lists, nulls included."""
-    return profiling.reporte_codigos_desconocidos(_raw_tables(Sources(spark, source_dir)))
+    return profiling.reporte_codigos_desconocidos(_raw_tables(open_sources(spark, source_dir)))
 
 
 def stock_bajo_minimo(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest stock rows below the configured minimum, with the shortfall."""
-    return inventory.stock_bajo_minimo(_inventory(Sources(spark, source_dir)))
+    return inventory.stock_bajo_minimo(_inventory(open_sources(spark, source_dir)))
 
 
 def sobrestock(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest stock rows above the configured maximum, with the excess and coverage."""
-    return inventory.sobrestock(_inventory(Sources(spark, source_dir)))
+    return inventory.sobrestock(_inventory(open_sources(spark, source_dir)))
 
 
 def ventas_por_hora(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale rows, net value and units per channel and hour of day."""
-    return sales.ventas_por_hora(_fact(Sources(spark, source_dir)))
+    return sales.ventas_por_hora(_fact(open_sources(spark, source_dir)))
 
 
 def tasa_devolucion_tienda(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units sold, units returned and return rate per store."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return returns_plans.tasa_devolucion_tienda(_fact(src), src.clean(S.RETURNS))
 
 
 def afinidad_categorias(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members who bought from both categories of every pair of categories."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return conversion.afinidad_categorias(_fact(src), src.dimension(S.PRODUCTS))
 
 
 def pares_productos_frecuentes(spark: SparkSession, source_dir: str, min_cestas: int = 3) -> DataFrame:
     """Product pairs bought together in at least three member-store-day baskets."""
-    return conversion.pares_productos_frecuentes(_fact(Sources(spark, source_dir)), min_cestas)
+    return conversion.pares_productos_frecuentes(_fact(open_sources(spark, source_dir)), min_cestas)
 
 
 def embudo_canal(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per visit channel: members reaching each interaction type, visitors and buyers."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return conversion.embudo_canal(
         src.clean(S.VISITS, ["canal_visita", "id_miembro", "tipo_interaccion"]), _fact(src))
 
 
 def atribucion_visita_compra(spark: SparkSession, source_dir: str, dias: int = 7) -> DataFrame:
     """Share of sales preceded within seven days by a visit of the same member, product and channel."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return conversion.atribucion_visita_compra(
         _fact(src), src.clean(S.VISITS, ["id_miembro", "art_id", "canal_visita", "fec_visita"]), dias)
 
 
 def top_productos_categoria(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """The ten products with the highest net sales in each category."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return trends.top_productos_categoria(_fact(src), src.dimension(S.PRODUCTS), k)
 
 
 def ventas_acumuladas_tienda(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily net sales per store with the running total since its first sale day."""
-    return trends.ventas_acumuladas_tienda(_fact(Sources(spark, source_dir)))
+    return trends.ventas_acumuladas_tienda(_fact(open_sources(spark, source_dir)))
 
 
 def media_movil_unidades_7d(spark: SparkSession, source_dir: str) -> DataFrame:
     """Units per product, store and day with the trailing seven-calendar-day mean."""
-    return trends.media_movil_unidades_7d(_fact(Sources(spark, source_dir)))
+    return trends.media_movil_unidades_7d(_fact(open_sources(spark, source_dir)))
 
 
 def resumen_ventas_cubo(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net sales by country code, channel and month with every subtotal and the grand total."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return trends.resumen_ventas_cubo(_fact(src), src.dimension(S.STORES))
 
 
@@ -457,7 +470,7 @@ def land_raw_sources(spark: SparkSession, source_dir: str, lake_root: str | None
 
 
 def _sources_by_name(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return {name: src.raw(name) for name in S.SOURCE_TABLES}
 
 
@@ -522,7 +535,7 @@ def approx_visitantes_distintos(spark: SparkSession, source_dir: str) -> DataFra
     """Visits and approximate distinct visitors per channel and category."""
     from vitrina.plans import approximate
 
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return approximate.approx_visitantes_distintos(src.clean(S.VISITS, VISIT_CELL_COLUMNS),
                                                    src.dimension(S.PRODUCTS))
 
@@ -531,7 +544,7 @@ def approx_cuantiles_venta(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of net sale value per channel."""
     from vitrina.plans import approximate
 
-    return approximate.approx_cuantiles_venta(_fact(Sources(spark, source_dir)))
+    return approximate.approx_cuantiles_venta(_fact(open_sources(spark, source_dir)))
 
 
 def approx_productos_mas_visitados(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -539,7 +552,7 @@ def approx_productos_mas_visitados(spark: SparkSession, source_dir: str) -> Data
     from vitrina.plans import approximate
 
     return approximate.approx_productos_mas_visitados(
-        Sources(spark, source_dir).clean(S.VISITS, ["art_id"]))
+        open_sources(spark, source_dir).clean(S.VISITS, ["art_id"]))
 
 
 def muestra_ventas_por_canal(spark: SparkSession, source_dir: str, fraction: float = 0.01,
@@ -547,14 +560,14 @@ def muestra_ventas_por_canal(spark: SparkSession, source_dir: str, fraction: flo
     """Reproducible one percent Bernoulli sample of sales rows, stratified by channel."""
     from vitrina.plans import approximate
 
-    return approximate.muestra_ventas_por_canal(_fact(Sources(spark, source_dir)), fraction, seed)
+    return approximate.muestra_ventas_por_canal(_fact(open_sources(spark, source_dir)), fraction, seed)
 
 
 def rfm_aproximado(spark: SparkSession, source_dir: str) -> DataFrame:
     """RFM scores cut at approximate quintiles instead of a global ranking."""
     from vitrina.plans import models
 
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return models.rfm_aproximado(_fact(src), anchor=_sale_day(src))
 
 
@@ -562,7 +575,7 @@ def kmeans_segmentos_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members clustered into five groups on standardised recency, frequency and value."""
     from vitrina.plans import models
 
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return models.kmeans_segmentos_rfm(_fact(src), anchor=_sale_day(src))
 
 
@@ -570,7 +583,7 @@ def pronostico_demanda(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily units per product and store for the next 14 days: recent level times weekday profile."""
     from vitrina.plans import models
 
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return models.pronostico_demanda(_fact(src), src.clean(S.STOCK), sale_anchor=_sale_day(src),
                                      snapshot_anchor=_snapshot_day(src))
 
@@ -579,7 +592,7 @@ def propension_devolucion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability that each sale is returned, from a logistic model trained on 80% of sales."""
     from vitrina.plans import models
 
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return models.propension_devolucion(_fact(src), src.clean(S.RETURNS),
                                         src.dimension(S.PRODUCTS), src.dimension(S.STORES))
 
@@ -588,17 +601,17 @@ def recomendaciones_productos(spark: SparkSession, source_dir: str) -> DataFrame
     """Ten products per member by implicit-feedback ALS on purchases and visits."""
     from vitrina.plans import models
 
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return models.recomendaciones_productos(
         _fact(src), src.clean(S.VISITS, ["id_miembro", "art_id"]), src.dimension(S.PRODUCTS))
 
 
 def alertas_por_proveedor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stock-out alerts per supplier (see ``inventory.alertas_por_proveedor``)."""
-    return inventory.alertas_por_proveedor(_inventory(Sources(spark, source_dir)))
+    return inventory.alertas_por_proveedor(_inventory(open_sources(spark, source_dir)))
 
 
 def rotacion_inventario(spark: SparkSession, source_dir: str) -> DataFrame:
     """Inventory turnover per product and store over the last 30 days."""
-    src = Sources(spark, source_dir)
+    src = open_sources(spark, source_dir)
     return inventory.rotacion_inventario(src.clean(S.STOCK), _fact(src), sale_anchor=_sale_day(src))

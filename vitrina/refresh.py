@@ -28,7 +28,7 @@ from vitrina.sources.landing import (
     stored_rows,
     write_table,
 )
-from vitrina.sources.tables import DEFAULT_BROADCAST_MAX_ROWS, MEMBER_PROTECTED_COLUMNS
+from vitrina.sources.tables import DEFAULT_BROADCAST_MAX_BYTES, MEMBER_PROTECTED_COLUMNS, value_bytes
 
 QUALITY = "quality"
 # Tables stored partitioned by date, so trailing windows and the latest
@@ -51,7 +51,6 @@ class _Run:
         self.spark = spark
         self.lake = lake
         self.rows: list[tuple[str, str, int]] = []
-        self.clean_rows: dict[str, int] = {}
         self.schemas: dict[tuple[str, str], object] = {}
 
     def write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
@@ -65,8 +64,6 @@ class _Run:
         self.schemas[(layer, name)] = df.schema
         n = stored_rows(self.spark, path)
         self.rows.append((layer, name, n))
-        if layer == CLEAN:
-            self.clean_rows[name] = n
         return self.read(layer, name)
 
     def read(self, layer: str, name: str) -> DataFrame:
@@ -78,14 +75,14 @@ class _Run:
     def clean(self, name: str) -> DataFrame:
         return self.read(CLEAN, name)
 
-    def dimension(self, name: str, max_rows: int) -> DataFrame:
+    def dimension(self, name: str, max_bytes: int) -> DataFrame:
         df = self.clean(name)
-        return F.broadcast(df) if self.clean_rows[name] <= max_rows else df
+        return F.broadcast(df) if value_bytes(df).first()["bytes"] <= max_bytes else df
 
 
 def daily_refresh(spark: SparkSession, landing: str, lake_root: str,
                   as_of: dt.date | None = None, fail_on_checks: bool = False,
-                  broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+                  broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> DataFrame:
     """Run the whole daily job and report rows written per table and the verdict.
 
     Output rows: (``capa``, ``tabla``, ``filas``) for the 8 raw, 8 clean and
@@ -106,9 +103,9 @@ def daily_refresh(spark: SparkSession, landing: str, lake_root: str,
             df = protect_columns(df, MEMBER_PROTECTED_COLUMNS)
         run.write(CLEAN, name, df)
 
-    products = run.dimension(S.PRODUCTS, broadcast_max_rows)
-    suppliers = run.dimension(S.SUPPLIERS, broadcast_max_rows)
-    stores = run.dimension(S.STORES, broadcast_max_rows)
+    products = run.dimension(S.PRODUCTS, broadcast_max_bytes)
+    suppliers = run.dimension(S.SUPPLIERS, broadcast_max_bytes)
+    stores = run.dimension(S.STORES, broadcast_max_bytes)
 
     out: dict[str, DataFrame] = {}
     out["dim_productos"] = run.write(ANALYTICS, "dim_productos",

@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vitrina import schemas
-from vitrina.sources.tables import read_declared, table_path
+from vitrina.operators.windows import DateAnchor
+from vitrina.sources.tables import MEMBER_PROTECTED_COLUMNS, Sources, read_declared, table_path
 
 RAW, CLEAN, ANALYTICS = "raw", "clean", "analytics"
 
@@ -97,3 +99,38 @@ def land_raw_sources(spark: SparkSession, landing: str, lake: Lake,
         write_table(df, target)
         counts.append((name, stored_rows(spark, target)))
     return spark.createDataFrame(counts, "tabla string, filas bigint")
+
+
+class StoredSources(Sources):
+    """The tables of a lake: clean ones are read as stored, not cleaned again."""
+
+    def __init__(self, spark: SparkSession, lake: Lake):
+        super().__init__(spark, lake.layer(RAW))
+        self.lake = lake
+
+    def clean(self, name: str, columns: list[str] | None = None) -> DataFrame:
+        hashes = [StructField(f"{c}_hash", StringType()) for c in MEMBER_PROTECTED_COLUMNS if name == schemas.MEMBERS]
+        schema = StructType(schemas.SOURCE_SCHEMAS[name].fields + hashes)
+        # Selected by name: columns that the table is partitioned by are read last.
+        return self.spark.read.schema(schema).parquet(self.lake.path(CLEAN, name)).select(*columns or schema.names)
+
+    def clean_matching(self, name: str, ids: DataFrame) -> DataFrame:
+        return self.clean(name).join(ids, ids.columns, "left_semi")
+
+    def latest(self, name: str, date_col: str) -> DateAnchor:
+        return DateAnchor(self.clean(name), date_col)
+
+    def analytics(self, names: Sequence[str]) -> dict[str, DataFrame] | None:
+        """The stored analytics tables ``names``, or None unless all are there."""
+        paths = {name: self.lake.path(ANALYTICS, name) for name in names}
+        if all(exists(self.spark, path) for path in paths.values()):
+            return {name: self.spark.read.parquet(path) for name, path in paths.items()}
+        return None
+
+
+def open_sources(spark: SparkSession, folder: str) -> Sources:
+    """The tables below ``folder``: a folder of raw tables, or the root of a lake with all clean tables."""
+    lake = Lake(folder)
+    if all(exists(spark, lake.path(CLEAN, name)) for name in schemas.SOURCE_TABLES):
+        return StoredSources(spark, lake)
+    return Sources(spark, folder)

@@ -4,7 +4,7 @@ A :class:`Sources` object stands for one folder of raw tables (a landing
 folder, or the raw layer of a lake). It validates each table's stored schema
 against the declared one once, reads with the declared schema, and hands out
 the clean-layer form of each table. Master tables come back with a broadcast
-hint only when their stored row count proves them small.
+hint only when their measured size proves them small.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from vitrina import schemas
 from vitrina.operators.cleaning import clean_table, protect_columns
 from vitrina.operators.windows import DateAnchor
 
-# Largest master table (rows) that may be broadcast to every executor.
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# Largest master table, in bytes of its values, that may be broadcast to every executor.
+DEFAULT_BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 
 # Columns hashed in the clean layer of the member table.
 MEMBER_PROTECTED_COLUMNS = ("genero", "rango_edad")
@@ -29,8 +30,8 @@ FILE_ORDER_COLUMNS = ("_file_path", "_row_index")
 
 # Stored tables (see ``_fingerprint``) whose schema was already checked in this process.
 _VALIDATED: set[tuple] = set()
-# Row counts of stored tables, keyed by path and a fingerprint of its files.
-_ROW_COUNTS: dict[tuple, int] = {}
+# Bytes of stored tables, keyed by path and a fingerprint of its files.
+_SIZES: dict[tuple, int] = {}
 
 
 def _fingerprint(spark: SparkSession, path: str) -> tuple:
@@ -74,6 +75,13 @@ def read_declared(spark: SparkSession, path: str, name: str,
     return spark.read.schema(declared).parquet(path)
 
 
+def value_bytes(df: DataFrame) -> DataFrame:
+    """One row with ``bytes``, what the values of ``df`` take in memory."""
+    text = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, StringType)]
+    row = sum(text, F.lit(8 * (len(df.columns) + len(text))))  # 8 bytes a value, 8 more for the place of a text
+    return df.agg(F.coalesce(F.sum(row), F.lit(0)).cast("bigint").alias("bytes"))
+
+
 def with_file_order(df: DataFrame) -> DataFrame:
     """Add the row's file path and position in its file.
 
@@ -91,11 +99,11 @@ class Sources:
     """The raw retail tables of one folder, plus their clean forms."""
 
     def __init__(self, spark: SparkSession, folder: str,
-                 broadcast_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS,
+                 broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES,
                  validate: bool = True):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.broadcast_max_rows = broadcast_max_rows
+        self.broadcast_max_bytes = broadcast_max_bytes
         self.validate = validate
         self._checked: set[str] = set()
 
@@ -139,29 +147,35 @@ class Sources:
             df = protect_columns(df, MEMBER_PROTECTED_COLUMNS)
         return df if columns is None else df.select(*columns)
 
+    def clean_matching(self, name: str, ids: DataFrame) -> DataFrame:
+        """Clean rows whose id is in the one column of ``ids``.
+
+        Filtering raw rows on the id before removing exact copies gives the
+        same rows (the id is part of the compared row), while only the wanted
+        ones are compared.
+        """
+        return clean_table(self.raw(name).join(ids, ids.columns, "left_semi"))
+
     @cached_property
-    def _master_rows(self) -> dict[str, int]:
-        # Counted once per process and stored table version, in one small job
-        # whose counts come from Parquet footers (no data pages are read).
+    def _master_bytes(self) -> dict[str, int]:
+        # Measured once per process and stored table version, in one small job.
         keys = {name: _fingerprint(self.spark, self.path(name)) for name in schemas.MASTER_TABLES}
-        missing = [name for name, key in keys.items() if key not in _ROW_COUNTS]
+        missing = [name for name, key in keys.items() if key not in _SIZES]
         if missing:
-            counts = reduce(DataFrame.unionByName, [
-                self.raw(name).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("t"), "n")
-                for name in missing
-            ])
-            for row in counts.collect():
-                _ROW_COUNTS[keys[row["t"]]] = row["n"]
-        return {name: _ROW_COUNTS[key] for name, key in keys.items()}
+            sizes = reduce(DataFrame.unionByName, [
+                value_bytes(self.raw(name)).select(F.lit(name).alias("t"), "bytes") for name in missing])
+            for row in sizes.collect():
+                _SIZES[keys[row["t"]]] = row["bytes"]
+        return {name: _SIZES[key] for name, key in keys.items()}
 
     def dimension(self, name: str) -> DataFrame:
         """Clean master table, hinted for broadcast when its size is proven small.
 
-        The raw row count bounds the clean row count (cleaning only removes
-        rows), so the check holds for the table actually broadcast. Larger
-        tables are left to the planner and adaptive execution.
+        The size is that of the whole raw table, so it bounds any columns of the
+        clean one (filled text adds a few bytes). Larger tables are left to the
+        planner and adaptive execution.
         """
         df = self.clean(name)
-        if name in schemas.MASTER_TABLES and self._master_rows[name] <= self.broadcast_max_rows:
+        if name in schemas.MASTER_TABLES and self._master_bytes[name] <= self.broadcast_max_bytes:
             return F.broadcast(df)
         return df
