@@ -7,6 +7,8 @@ import datetime as dt
 import time
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from vitrina import schemas as S
 from vitrina.operators.cleaning import clean_table
 from vitrina.plans import incremental
@@ -17,7 +19,7 @@ SALES_COLUMNS = [f.name for f in S.SOURCE_SCHEMAS[S.SALES].fields]
 
 
 def made_up_sales(spark, ids, day):
-    rows = [(i, i % 3 or None, 1, 1, day, None if i % 4 == 0 else "10:00:00", 1,
+    rows = [(i, (i or 0) % 3 or None, 1, 1, day, None if (i or 0) % 4 == 0 else "10:00:00", 1,
              Decimal("100.00"), Decimal("0.00"), "Tarjeta", "Web") for i in ids]
     return spark.createDataFrame(rows, S.SOURCE_SCHEMAS[S.SALES])
 
@@ -111,3 +113,20 @@ def test_late_sales_of_closed_days_are_stored(spark, tmp_path):
         got = {r["fec_trans"]: tuple(r)[2:] for r in streams.read_closed_daily_totals(spark, totals, late).collect()}
         assert got == {day(1): (300, 3, 3, 2, 200), day(8): (400, 4, 4, 0, 0), day(2): (0, 0, 0, 1, 100)}
     assert sorted(r["id_trans"] for r in spark.read.parquet(late).collect()) == [3, 4, 20]
+
+
+def test_upsert_rewrites_only_touched_id_ranges(spark, tmp_path):
+    path = str(tmp_path / "fact")
+    day = dt.date(2024, 3, 1)
+
+    def files():
+        return {f.name for f in tmp_path.glob("fact/_bucket=[0-3]/*.parquet")}
+
+    incremental.create_sales_fact(path, made_up_sales(spark, range(50), day).withColumn("_at", F.lit(0)), ["_at"], 10)
+    before = files()
+    load = made_up_sales(spark, [47, 50, 51, None], day).withColumns({"qty_vendida": F.lit(5).cast("long"), "_at": F.lit(1)})
+    for _ in range(2):  # merging a load again changes nothing
+        incremental.upsert_sales_fact(spark, path, load, ["_at"], 10)
+        rows = [(r["id_trans"], r["qty_vendida"]) for r in spark.read.parquet(path).collect()]
+        assert len(rows) == 53 and {i for i, n in rows if n == 5} == {47, 50, 51, None}
+    assert before and files() == before

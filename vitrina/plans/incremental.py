@@ -3,8 +3,10 @@
 Two storage layouts make partial rewrites possible with plain Parquet and
 dynamic partition overwrite:
 
-* keyed tables are partitioned by a hash bucket of the key, so merging a
-  batch rewrites only the buckets that hold its keys;
+* keyed tables are partitioned by a bucket of the key, so merging a batch
+  rewrites only the buckets that hold its keys. Ids that grow with time are cut
+  into ranges: a load of new sales touches the newest ranges and those of the
+  few ids sent again. Other keys are hashed;
 * date-grain tables are partitioned by date, so a load rewrites only the
   dates it touches.
 
@@ -26,12 +28,19 @@ from vitrina.session import checkpoint_root
 
 BUCKET = "_bucket"
 DEFAULT_BUCKETS = 64
+# Sale ids in one partition of the stored sales fact, some hundred megabytes.
+SALES_PER_RANGE = 10_000_000
 
 
-def bucket_of(keys: Sequence[str], buckets: int) -> Column:
+def hash_bucket(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def id_range(key: str, ids: int) -> Column:
+    """Number of the range of ``ids`` consecutive ids that ``key`` falls in."""
+    return F.floor(F.col(key) / F.lit(ids)).cast("int")
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    keep_order: bool = False) -> DataFrame:
     """One row per key: the row that comes last in ``order``.
@@ -95,10 +104,9 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str])
     _overwrite_partitions(df, path, partition_cols)
 
 
-def create_keyed_table(df: DataFrame, path: str, keys: Sequence[str],
-                       buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store ``df`` (one row per key) partitioned by key bucket."""
-    clustered(df.withColumn(BUCKET, bucket_of(keys, buckets)), [BUCKET]).write.mode("overwrite") \
+def create_keyed_table(df: DataFrame, path: str, keys: Sequence[str], bucket: Column | None = None) -> None:
+    """Store ``df`` (one row per key) partitioned by key bucket, by default a hash."""
+    clustered(df.withColumn(BUCKET, hash_bucket(keys) if bucket is None else bucket), [BUCKET]).write.mode("overwrite") \
         .partitionBy(BUCKET).parquet(path)
 
 
@@ -107,9 +115,11 @@ def read_keyed_table(spark: SparkSession, path: str, columns: Sequence[str]) ->
 
 
 def merge_into_keyed_table(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                           buckets: int = DEFAULT_BUCKETS) -> None:
+                           bucket: Column | None = None) -> None:
     """Insert or replace rows of a keyed table by key; ``batch`` has one row per key.
 
+    ``bucket`` is the one that the table was created with; null keys are equal.
+
     Only the buckets holding the batch's keys are read (partition pruning on
     the bucket column) and rewritten. Merging the same batch twice leaves
     the same table.
@@ -117,16 +127,15 @@ def merge_into_keyed_table(spark: SparkSession, path: str, batch: DataFrame, key
     checkpoint_root(spark)
     keys = list(keys)
     stored = spark.read.parquet(path)
-    incoming = batch.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
-    kept = (stored.where(among(BUCKET, touched(incoming, BUCKET)))
-            .join(incoming.select(*keys), keys, "left_anti"))
+    incoming = batch.withColumn(BUCKET, hash_bucket(keys) if bucket is None else bucket).checkpoint(eager=True)
+    same_key = [stored[k].eqNullSafe(incoming[k]) for k in keys]
+    kept = stored.where(among(BUCKET, touched(incoming, BUCKET))).join(incoming, same_key, "left_anti")
     merged = kept.unionByName(incoming.select(*stored.columns)).checkpoint(eager=True)
     _overwrite_partitions(merged, path, [BUCKET])
 
 
 def merge_latest_into_keyed_table(spark: SparkSession, path: str, batch: DataFrame,
-                                  keys: Sequence[str], order: Sequence[str],
-                                  buckets: int = DEFAULT_BUCKETS) -> None:
+                                  keys: Sequence[str], order: Sequence[str]) -> None:
     """Keep, per key, whichever of the stored and the incoming rows is last in ``order``.
 
     An older row arriving late never replaces a newer stored one. Only the
@@ -135,24 +144,36 @@ def merge_latest_into_keyed_table(spark: SparkSession, path: str, batch: DataFra
     checkpoint_root(spark)
     keys = list(keys)
     stored = spark.read.parquet(path)
-    incoming = batch.withColumn(BUCKET, bucket_of(keys, buckets)).checkpoint(eager=True)
+    incoming = batch.withColumn(BUCKET, hash_bucket(keys)).checkpoint(eager=True)
     affected = stored.where(among(BUCKET, touched(incoming, BUCKET))).unionByName(incoming.select(*stored.columns))
     out = latest_per_key(affected, keys, list(order), keep_order=True).select(*stored.columns)
     _overwrite_partitions(out.checkpoint(eager=True), path, [BUCKET])
 
 
+def latest_sales(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sales fact rows of raw sales, one per sale id: its last row in ``order``."""
+    latest = latest_per_key(rows, ["id_trans"], list(order))
+    return sales_plans.fact_ventas(fill_missing_text(latest.select(*(c for c in rows.columns if c not in order))))
+
+
+def create_sales_fact(path: str, rows: DataFrame, order: Sequence[str] = ("_file_path", "_row_index"),
+                      ids_per_range: int = SALES_PER_RANGE) -> None:
+    """Store the sales fact of raw sales by ranges of the sale id, ready for upserts."""
+    create_keyed_table(latest_sales(rows, order), path, ["id_trans"], id_range("id_trans", ids_per_range))
+
+
 def upsert_sales_fact(spark: SparkSession, path: str, batch_rows: DataFrame,
                       order: Sequence[str] = ("_file_path", "_row_index"),
-                      buckets: int = DEFAULT_BUCKETS) -> None:
+                      ids_per_range: int = SALES_PER_RANGE) -> None:
     """Merge newly arrived raw sales into the stored sales fact, by sale id.
 
     For each sale id in the batch, its last row in ``order`` (computed as
-    the sales fact does) replaces the stored row or is inserted.
+    the sales fact does) replaces the stored row or is inserted. Only the id
+    ranges that the batch touches are read and rewritten; ``ids_per_range`` is
+    that of :func:`create_sales_fact`.
     """
-    latest = latest_per_key(batch_rows, ["id_trans"], list(order))
-    raw_cols = [c for c in batch_rows.columns if c not in order]
-    fact = sales_plans.fact_ventas(fill_missing_text(latest.select(*raw_cols)))
-    merge_into_keyed_table(spark, path, fact, ["id_trans"], buckets)
+    merge_into_keyed_table(spark, path, latest_sales(batch_rows, order), ["id_trans"],
+                           id_range("id_trans", ids_per_range))
 
 
 def create_dated_table(df: DataFrame, path: str, date_col: str) -> None:
