@@ -152,3 +152,31 @@ def test_recommendations_are_ranked(spark, folder):
         assert [p for p, _, _ in recs] == list(range(1, len(recs) + 1)) and len(recs) <= 10
         assert all(recs[i][1] >= recs[i + 1][1] for i in range(len(recs) - 1))
         assert len({a for _, _, a in recs}) == len(recs)
+
+
+def test_return_propensity_learns_the_channel(spark):
+    from vitrina.plans.models import propension_devolucion
+
+    # Made-up sales: half of those on the web are returned, and one in twenty of those in a store.
+    fact = spark.range(4000).selectExpr(
+        "id as id_trans", "id % 7 as art_id", "id % 3 as id_tienda", "if(id % 2 = 0, 'Web', 'Tienda') as canal_venta",
+        "'Tarjeta' as tipo_pago", "cast(id % 5 as decimal(18,2)) as descuento_aplicado", "id % 5 > 0 as ind_descuento",
+        "1 + id % 4 as qty_vendida", "cast(1000 + id % 11 as decimal(18,2)) as precio_unitario_venta")
+    returns = fact.where("pmod(xxhash64(id_trans, 5), 100) < if(canal_venta = 'Web', 50, 5)").selectExpr("id_trans as id_trans_origen")
+    products = spark.createDataFrame([(i, "x") for i in range(7)], "art_id long, id_categ_n1 string")
+    stores = spark.createDataFrame([(i, "CO") for i in range(3)], "id_tienda long, id_pais string")
+    scored = propension_devolucion(fact, returns, products, stores).where("conjunto = 'prueba'")
+    mean = {r[0]: r[1] for r in scored.groupBy("canal_venta").agg(F.avg("probabilidad_devolucion")).collect()}
+    assert abs(mean["Web"] - 0.5) < 0.08 and abs(mean["Tienda"] - 0.05) < 0.05
+
+
+def test_recommendations_follow_the_tastes_of_similar_members(spark):
+    from vitrina.plans.models import recomendaciones_productos
+
+    # Made-up purchases: even members buy seven of products 0-9, odd ones seven of 10-19.
+    bought = spark.range(200).selectExpr("id as id_miembro", "explode(sequence(0, 9)) as n").selectExpr(
+        "id_miembro", "n + 10 * (id_miembro % 2) as art_id").where("pmod(xxhash64(id_miembro, art_id), 10) < 7")
+    products = spark.range(20).withColumnRenamed("id", "art_id")
+    found = recomendaciones_productos(bought, bought.limit(0), products, k=10, rank=4)
+    own = found.agg(F.avg((F.floor(F.col("art_id") / 10) == F.col("id_miembro") % 2).cast("double")), F.count("*")).first()
+    assert own[0] > 0.95 and own[1] == 2000
