@@ -12,7 +12,7 @@ from vitrina import schemas
 
 DUCK_TO_SPARK = {
     "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
-    "DATE": "date", "BOOLEAN": "boolean",
+    "DATE": "date", "BOOLEAN": "boolean", "VARCHAR[]": "array<string>",
 }
 
 

@@ -10,7 +10,7 @@ import pytest
 from vitrina import jobs
 
 WRITERS = {"land_raw_sources", "export_sources", "read_sources_csv", "load_sources_to_database",
-           "daily_refresh", "analytics_for_checks", "quality_report", "rfm_historial_semanal"}
+           "daily_refresh", "analytics_for_checks", "quality_report", "rfm_historial_semanal", "cuarentena_fuentes"}
 QUERIES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                  if not n.startswith("_") and f.__module__ == "vitrina.jobs" and n not in WRITERS)
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina import schemas as S
-from vitrina.plans import conversion, customers, dimensions, inventory, profiling, quality
+from vitrina.plans import conversion, customers, dimensions, inventory, profiling, quality, quarantine, replenishment
 from vitrina.plans import returns as returns_plans
 from vitrina.plans import sales, trends
 from vitrina.plans.incremental import replace_partitions
@@ -32,6 +32,9 @@ LOG = logging.getLogger(__name__)
 # Visit columns that the (channel, category) cell tables need.
 VISIT_CELL_COLUMNS = ["art_id", "canal_visita", "id_miembro"]
 
+# Layer of the clean tables split into usable and quarantined rows.
+CHECKED = "checked"
+
 # First and last Sunday of the weekly RFM history.
 RFM_HISTORY_FIRST_SUNDAY = dt.date(2024, 1, 7)
 RFM_HISTORY_LAST_SUNDAY = dt.date(2024, 12, 29)
@@ -198,6 +201,12 @@ def _returned_sales(src: Sources) -> DataFrame:
     return src.clean_matching(S.SALES, returned)
 
 
+def auditoria_devoluciones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales whose returns do not fit them: more units or money back than sold, another product, an earlier date, no sale."""
+    src = open_sources(spark, source_dir)
+    return returns_plans.auditoria_devoluciones(src.clean(S.RETURNS), sales.fact_ventas(_returned_sales(src)))
+
+
 def _returns_fact(src: Sources) -> DataFrame:
     return returns_plans.fact_devoluciones(
         src.clean(S.RETURNS), _returned_sales(src), src.dimension(S.PRODUCTS),
@@ -298,6 +307,27 @@ def quality_report(spark: SparkSession, source_dir: str, fail_on_checks: bool =
     return report
 
 
+def cuarentena_fuentes(spark: SparkSession, source_dir: str, lake_root: str | None = None) -> DataFrame:
+    """Split clean sales, visits, stock counts and returns into usable and quarantined rows.
+
+    Each table is written once below the lake's ``checked`` layer, with its
+    reasons, partitioned by ``usable``, so readers of either part skip the
+    other. Returns one row per quarantined row: source, id and reasons.
+    """
+    src = open_sources(spark, source_dir)
+    lake = Lake(lake_root or scratch_path(spark, "lake"))
+    found = []
+    for name in quarantine.DATE_COLUMNS:
+        judged = quarantine.judged_rows(src.clean(name), name, src.raw(S.MEMBERS), src.dimension(S.PRODUCTS),
+                                        src.dimension(S.STORES), src.raw(S.SALES))
+        path = lake.path(CHECKED, name)
+        judged = judged.withColumn("usable", F.size(quarantine.REASONS) == 0)
+        judged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("usable").parquet(path)
+        found.append(spark.read.schema(judged.schema).parquet(path).where("not usable").select(
+            F.lit(name).alias("tabla"), F.col(judged.columns[0]).alias("id"), quarantine.REASONS))
+    return functools.reduce(DataFrame.unionByName, found)
+
+
 def volume_alert(spark: SparkSession, source_dir: str, umbral: int = quality.DEFAULT_MIN_SALES_ROWS) -> DataFrame:
     """Warning row when the sales fact holds fewer than 900,000 rows."""
     return quality.volume_alert(_fact(open_sources(spark, source_dir)), umbral)
@@ -359,6 +389,15 @@ def miembros_inactivos(spark: SparkSession, source_dir: str, dias: int = 180) ->
     return customers.miembros_inactivos(src.clean(S.MEMBERS), _fact(src), dias, anchor=_sale_day(src))
 
 
+def perfil_miembros(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile per loyalty member across sales, visits, returns and segment."""
+    src = open_sources(spark, source_dir)
+    fact = _fact(src)
+    return customers.perfil_miembros(
+        src.clean(S.MEMBERS), fact, src.clean(S.VISITS, ["id_miembro", "fec_visita"]), src.clean(S.RETURNS),
+        _returned_sales(src), src.dimension(S.PRODUCTS), customers.fact_rfm_clientes(fact, anchor=_sale_day(src)))
+
+
 def cohortes_miembros(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers, net sales and rows of each monthly sign-up cohort per sales month."""
     src = open_sources(spark, source_dir)
@@ -395,6 +434,13 @@ def sobrestock(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.sobrestock(_inventory(open_sources(spark, source_dir)))
 
 
+def plan_abastecimiento(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transfers from stores above their maximum stock to those below their minimum, and purchases for the rest."""
+    src = open_sources(spark, source_dir)
+    return replenishment.plan_abastecimiento(
+        src.clean(S.STOCK), src.clean(S.PRODUCTS), src.raw(S.STORES), _snapshot_day(src))
+
+
 def ventas_por_hora(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sale rows, net value and units per channel and hour of day."""
     return sales.ventas_por_hora(_fact(open_sources(spark, source_dir)))
@@ -588,6 +634,14 @@ def pronostico_demanda(spark: SparkSession, source_dir: str) -> DataFrame:
                                      snapshot_anchor=_snapshot_day(src))
 
 
+def evaluacion_pronostico(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The demand forecast against the flat 14-day average on the last 14 days, held out."""
+    from vitrina.plans import models
+
+    src = open_sources(spark, source_dir)
+    return models.evaluacion_pronostico(_fact(src), anchor=_sale_day(src))
+
+
 def propension_devolucion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability that each sale is returned, from a logistic model trained on 80% of sales."""
     from vitrina.plans import models

@@ -22,18 +22,6 @@ class QualityCheckFailed(RuntimeError):
     """A quality check failed in a run that must stop then."""
 
 
-def _row(table_df: DataFrame, check: str, table: str, ok: Column) -> DataFrame:
-    return table_df.agg(ok.alias("_ok")).select(
-        F.lit(check).alias("check"), F.lit(table).alias("tabla"),
-        F.when(F.col("_ok"), F.lit(PASSED)).otherwise(F.lit(FAILED)).alias("resultado"))
-
-
-def _has_column(table_df: DataFrame, check: str, table: str, column: str) -> DataFrame:
-    present = column in table_df.columns
-    return table_df.sparkSession.createDataFrame(
-        [(check, table, PASSED if present else FAILED)], "check string, tabla string, resultado string")
-
-
 def _rows() -> Column:
     return F.count(F.lit(1))
 
@@ -43,46 +31,56 @@ def _all(pred: Column) -> Column:
     return F.count_if(~F.coalesce(pred, F.lit(False))) == 0
 
 
+# (check, table, condition): an aggregate over the table, or the name of a column it must have.
+CHECKS = (
+    ("fact_ventas no vacía", "fact_ventas", lambda: _rows() > 0),
+    ("dim_productos no vacía", "dim_productos", lambda: _rows() > 0),
+    ("vr_venta_neto no negativo", "fact_ventas", lambda: _all(F.col("vr_venta_neto") >= 0)),
+    ("alerta_quiebre existe", "fact_inventario", "alerta_quiebre"),
+    ("tiempo de reabastecimiento existe", "fact_inventario", "tiempo_repo_dias"),
+    ("riesgo quiebre 7d creado", "referencias_riesgo_quiebre_7d", lambda: _rows() >= 0),
+    ("segmento_rfm existe", "fact_rfm_clientes", "segmento_rfm"),
+    ("RFM tiene minimo cinco segmentos", "fact_rfm_clientes",
+     lambda: F.countDistinct("segmento_cliente") >= MIN_RFM_SEGMENTS),
+    ("conversion por canal y categoria existe", "kpi_conversion_canal_categoria", lambda: _rows() > 0),
+    ("tasa_conversion no negativa", "kpi_conversion_canal_categoria", lambda: _all(F.col("tasa_conversion") >= 0)),
+    ("tasa_conversion menor o igual a 1", "kpi_conversion_canal_categoria",
+     lambda: _all(F.col("tasa_conversion") <= 1)),
+    ("devoluciones por patron existe", "kpi_devoluciones_patrones", lambda: _rows() > 0),
+    ("dashboard ejecutivo existe", "vista_dashboard_ejecutivo", lambda: _rows() > 0),
+)
+UNIQUE_SALES = "id_trans único"
+
+
 def quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The fourteen checks, each PASSED or FAILED.
 
-    ``tables`` maps analytics table names to DataFrames: fact_ventas,
-    dim_productos, fact_inventario, referencias_riesgo_quiebre_7d,
-    fact_rfm_clientes, kpi_conversion_canal_categoria,
-    kpi_devoluciones_patrones and vista_dashboard_ejecutivo.
+    ``tables`` maps the names of analytics tables to DataFrames. The checks of
+    a table that is not among them are FAILED.
     """
-    fv = tables["fact_ventas"]
-    inv = tables["fact_inventario"]
-    rfm = tables["fact_rfm_clientes"]
-    conv = tables["kpi_conversion_canal_categoria"]
-    # A sale id is unique when no id value occurs twice (two null ids are
-    # duplicates too); counted by grouping on the id, not on the driver.
-    repeated_ids = (fv.groupBy("id_trans").agg(F.count(F.lit(1)).alias("_n"))
-                    .where(F.col("_n") > 1))
-    rows = [
-        _row(fv, "fact_ventas no vacía", "fact_ventas", _rows() > 0),
-        _row(tables["dim_productos"], "dim_productos no vacía", "dim_productos", _rows() > 0),
-        _row(repeated_ids, "id_trans único", "fact_ventas", _rows() == 0),
-        _row(fv, "vr_venta_neto no negativo", "fact_ventas", _all(F.col("vr_venta_neto") >= 0)),
-        _has_column(inv, "alerta_quiebre existe", "fact_inventario", "alerta_quiebre"),
-        _has_column(inv, "tiempo de reabastecimiento existe", "fact_inventario", "tiempo_repo_dias"),
-        _row(tables["referencias_riesgo_quiebre_7d"], "riesgo quiebre 7d creado",
-             "referencias_riesgo_quiebre_7d", _rows() >= 0),
-        _has_column(rfm, "segmento_rfm existe", "fact_rfm_clientes", "segmento_rfm"),
-        _row(rfm, "RFM tiene minimo cinco segmentos", "fact_rfm_clientes",
-             F.countDistinct("segmento_cliente") >= MIN_RFM_SEGMENTS),
-        _row(conv, "conversion por canal y categoria existe", "kpi_conversion_canal_categoria",
-             _rows() > 0),
-        _row(conv, "tasa_conversion no negativa", "kpi_conversion_canal_categoria",
-             _all(F.col("tasa_conversion") >= 0)),
-        _row(conv, "tasa_conversion menor o igual a 1", "kpi_conversion_canal_categoria",
-             _all(F.col("tasa_conversion") <= 1)),
-        _row(tables["kpi_devoluciones_patrones"], "devoluciones por patron existe",
-             "kpi_devoluciones_patrones", _rows() > 0),
-        _row(tables["vista_dashboard_ejecutivo"], "dashboard ejecutivo existe",
-             "vista_dashboard_ejecutivo", _rows() > 0),
-    ]
-    return reduce(DataFrame.unionByName, rows)
+    spark = next(iter(tables.values())).sparkSession
+    known: list[tuple[str, str, str]] = []  # decided without reading rows
+    rows = []
+
+    def add(df: DataFrame, check: str, table: str, ok: Column) -> None:
+        rows.append(df.agg(ok.alias("_ok")).select(
+            F.lit(check).alias("check"), F.lit(table).alias("tabla"),
+            F.when(F.col("_ok"), F.lit(PASSED)).otherwise(F.lit(FAILED)).alias("resultado")))
+
+    for check, table, condition in CHECKS:
+        if table not in tables:
+            known.append((check, table, FAILED))
+        elif isinstance(condition, str):
+            known.append((check, table, PASSED if condition in tables[table].columns else FAILED))
+        else:
+            add(tables[table], check, table, condition())
+    if "fact_ventas" in tables:
+        # Two null ids are duplicates too; counted by grouping on the id.
+        repeated = tables["fact_ventas"].groupBy("id_trans").agg(_rows().alias("_n")).where("_n > 1")
+        add(repeated, UNIQUE_SALES, "fact_ventas", _rows() == 0)
+    else:
+        known.append((UNIQUE_SALES, "fact_ventas", FAILED))
+    return reduce(DataFrame.unionByName, rows, spark.createDataFrame(known, "check string, tabla string, resultado string"))
 
 
 def failed_checks(report: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions.codes import NOT_REPORTED, RETURN_REASONS
-from vitrina.functions.expressions import lookup, not_null, safe_ratio, sum_or_zero
+from vitrina.functions.expressions import is_true, lookup, not_null, safe_ratio, sum_or_zero
 from vitrina.plans.sales import ventas_por_segmento
 
 RETURN_COLUMNS = (
@@ -86,3 +86,47 @@ def tasa_devolucion_tienda(fact: DataFrame, returns: DataFrame) -> DataFrame:
         devueltas.alias("unidades_devueltas"),
         safe_ratio(devueltas, vendidas, None).alias("tasa"),
     )
+
+
+REJECTED = "Rechazada"
+
+
+def auditoria_devoluciones(returns: DataFrame, fact: DataFrame) -> DataFrame:
+    """Sales whose returns do not fit them, with one flag per kind of misfit.
+
+    ``returns`` are clean returns, of which rejected ones are left out; ``fact``
+    are sales fact rows, several for a sale that was sent again. Flags: no such
+    sale, more units or more money back than sold, a product that is on none of
+    the sale's rows, and a return dated before the sale. Returns and sales are
+    stacked and grouped, first by sale and product and then by sale, so a sale
+    with very many returns is reduced before the shuffle and no join is needed.
+    """
+    back = returns.where(F.col("estado_devolucion") != REJECTED).select(
+        F.col("id_trans_origen").alias("id"), "art_id", F.lit(1).alias("_back"), F.lit(0).alias("_sold"),
+        F.col("qty_devuelta").alias("_back_units"), F.col("vr_reembolso").alias("_refund"), F.col("fec_devolucion").alias("_back_day"))
+    sold = fact.select(
+        F.col("id_trans").alias("id"), "art_id", F.lit(0).alias("_back"), F.lit(1).alias("_sold"),
+        F.col("qty_vendida").alias("_sold_units"), F.col("vr_venta_neto").alias("_paid"), F.col("fec_trans").alias("_sold_day"))
+
+    def totals() -> list:
+        return [F.sum(c).alias(c) for c in ("_back", "_sold", "_back_units", "_refund")] + [
+            F.max(c).alias(c) for c in ("_sold_units", "_paid")] + [F.min(c).alias(c) for c in ("_back_day", "_sold_day")]
+
+    by_product = back.unionByName(sold, allowMissingColumns=True).groupBy("id", "art_id").agg(*totals())
+    stranger = F.max((F.col("_back") > 0) & (F.col("_sold") == 0)).alias("_stranger")
+    by_sale = by_product.groupBy("id").agg(*totals(), stranger).where("_back > 0")
+    has_sale = F.col("_sold") > 0
+    refund = F.coalesce(F.col("_refund"), F.lit(0)).cast("decimal(28,2)")
+    return by_sale.select(
+        F.col("id").alias("id_trans_origen"),
+        F.col("_back").alias("devoluciones"),
+        F.col("_back_units").alias("unidades_devueltas"),
+        F.col("_sold_units").alias("unidades_vendidas"),
+        refund.alias("reembolso"),
+        F.col("_paid").alias("valor_pagado"),
+        (~has_sale).alias("sin_venta"),
+        is_true(F.col("_back_units") > F.col("_sold_units")).alias("exceso_unidades"),
+        is_true(refund > F.col("_paid")).alias("exceso_reembolso"),
+        (has_sale & F.col("_stranger")).alias("otro_producto"),
+        is_true(F.col("_back_day") < F.col("_sold_day")).alias("antes_de_venta"),
+    ).where("sin_venta or exceso_unidades or exceso_reembolso or otro_producto or antes_de_venta")

@@ -10,9 +10,12 @@ that use it, and a lost executor only costs the step that was running.
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitrina import schemas as S
 from vitrina.operators.cleaning import clean_table, protect_columns
@@ -24,12 +27,16 @@ from vitrina.sources.landing import (
     CLEAN,
     RAW,
     Lake,
+    StoredSources,
+    exists,
     land_raw_sources,
     stored_rows,
     write_table,
 )
 from vitrina.sources.tables import DEFAULT_BROADCAST_MAX_BYTES, MEMBER_PROTECTED_COLUMNS, value_bytes
 
+LOG = logging.getLogger(__name__)
+
 QUALITY = "quality"
 # Tables stored partitioned by date, so trailing windows and the latest
 # snapshot read only the dates they need (partition pruning).
@@ -38,46 +45,92 @@ DATE_PARTITIONS = {
     (CLEAN, S.STOCK): "fec_snapshot",
     (ANALYTICS, "fact_ventas"): "fec_trans",
 }
-ANALYTICS_TABLES = (
-    "dim_productos", "dim_tiendas", "dim_clientes", "fact_ventas", "fact_inventario",
-    "referencias_riesgo_quiebre_7d", "fact_devoluciones", "kpi_devoluciones_patrones",
-    "fact_rfm_clientes", "kpi_segmentos_rfm", "kpi_conversion_canal_categoria",
-    "kpi_ventas_diarias", "vista_dashboard_ejecutivo",
-)
 
 
-class _Run:
-    def __init__(self, spark: SparkSession, lake: Lake):
+class AnalyticsLayer:
+    """Builds analytics tables of a lake from its stored clean tables.
+
+    ``table(name)`` gives an analytics table that others are derived from: as
+    stored, once :meth:`write` has written it here, else computed.
+    """
+
+    def __init__(self, spark: SparkSession, lake: Lake, as_of: dt.date | None = None,
+                 broadcast_max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES):
         self.spark = spark
         self.lake = lake
-        self.rows: list[tuple[str, str, int]] = []
-        self.schemas: dict[tuple[str, str], object] = {}
-
-    def write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        path = self.lake.path(layer, name)
-        date_col = DATE_PARTITIONS.get((layer, name))
-        if date_col:
-            (clustered(df, [date_col]).write.mode("overwrite")
-             .partitionBy(date_col).parquet(path))
-        else:
-            write_table(df, path)
-        self.schemas[(layer, name)] = df.schema
-        n = stored_rows(self.spark, path)
-        self.rows.append((layer, name, n))
-        return self.read(layer, name)
-
-    def read(self, layer: str, name: str) -> DataFrame:
-        """A stored table with its written schema and column order."""
-        schema = self.schemas[(layer, name)]
-        return (self.spark.read.schema(schema).parquet(self.lake.path(layer, name))
-                .select(*schema.fieldNames()))
-
-    def clean(self, name: str) -> DataFrame:
-        return self.read(CLEAN, name)
-
-    def dimension(self, name: str, max_bytes: int) -> DataFrame:
-        df = self.clean(name)
-        return F.broadcast(df) if value_bytes(df).first()["bytes"] <= max_bytes else df
+        self.as_of = as_of
+        self.broadcast_max_bytes = broadcast_max_bytes
+        self.clean = StoredSources(spark, lake).clean
+        self._schemas: dict[str, StructType] = {}
+        self._masters: dict[str, DataFrame] = {}
+
+    def master(self, name: str) -> DataFrame:
+        """A clean master table, hinted for broadcast when its measured size is small."""
+        if name not in self._masters:
+            df = self.clean(name)
+            small = value_bytes(df).first()["bytes"] <= self.broadcast_max_bytes
+            self._masters[name] = F.broadcast(df) if small else df
+        return self._masters[name]
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._schemas:
+            return ANALYTICS_TABLES[name](self)
+        schema = self._schemas[name]
+        return self.spark.read.schema(schema).parquet(self.lake.path(ANALYTICS, name)).select(*schema.names)
+
+    def write(self, name: str) -> int:
+        """Build and store a table, replacing the previous one; returns its rows."""
+        df = ANALYTICS_TABLES[name](self)
+        rows = write_layer_table(self.lake, ANALYTICS, name, df)
+        self._schemas[name] = df.schema
+        return rows
+
+
+# How each analytics table is built, in an order in which tables come after those they use.
+ANALYTICS_TABLES: dict[str, Callable[[AnalyticsLayer], DataFrame]] = {
+    "dim_productos": lambda t: dimensions.dim_productos(t.clean(S.PRODUCTS), t.master(S.SUPPLIERS)),
+    "dim_tiendas": lambda t: dimensions.dim_tiendas(t.clean(S.STORES)),
+    "dim_clientes": lambda t: dimensions.dim_clientes(t.clean(S.MEMBERS), t.as_of),
+    "fact_ventas": lambda t: sales.fact_ventas(t.clean(S.SALES)),
+    "fact_inventario": lambda t: inventory.fact_inventario(
+        t.clean(S.STOCK), t.table("fact_ventas"), t.master(S.PRODUCTS), t.master(S.SUPPLIERS)),
+    "referencias_riesgo_quiebre_7d": lambda t: inventory.referencias_riesgo_quiebre_7d(t.table("fact_inventario")),
+    "fact_devoluciones": lambda t: returns_plans.fact_devoluciones(
+        t.clean(S.RETURNS), t.clean(S.SALES), t.master(S.PRODUCTS), t.master(S.SUPPLIERS)),
+    "kpi_devoluciones_patrones": lambda t: returns_plans.kpi_devoluciones_patrones(
+        t.table("fact_devoluciones"), t.table("fact_ventas"), t.master(S.PRODUCTS)),
+    "fact_rfm_clientes": lambda t: customers.fact_rfm_clientes(t.table("fact_ventas")),
+    "kpi_segmentos_rfm": lambda t: customers.kpi_segmentos_rfm(t.table("fact_rfm_clientes")),
+    "kpi_conversion_canal_categoria": lambda t: conversion.kpi_conversion_canal_categoria(
+        t.clean(S.VISITS), t.table("fact_ventas"), t.master(S.PRODUCTS)),
+    "kpi_ventas_diarias": lambda t: sales.kpi_ventas_diarias(
+        t.table("fact_ventas"), t.master(S.PRODUCTS), t.master(S.STORES)),
+    "vista_dashboard_ejecutivo": lambda t: sales.vista_dashboard_ejecutivo(
+        t.table("fact_ventas"), t.master(S.PRODUCTS), t.master(S.STORES)),
+}
+
+
+def write_layer_table(lake: Lake, layer: str, name: str, df: DataFrame) -> int:
+    """Replace a table of the lake, partitioned by date where it is listed so; returns its rows."""
+    path = lake.path(layer, name)
+    date_col = DATE_PARTITIONS.get((layer, name))
+    if date_col:
+        (clustered(df, [date_col]).write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(date_col).parquet(path))
+    else:
+        write_table(df, path)
+    return stored_rows(df.sparkSession, path)
+
+
+def check_stored_tables(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Run the quality checks on the stored analytics tables and store their report and the volume alert."""
+    stored = {name: spark.read.parquet(lake.path(ANALYTICS, name)) for name in ANALYTICS_TABLES
+              if exists(spark, lake.path(ANALYTICS, name))}
+    path = lake.path(QUALITY, "quality_report")
+    write_table(quality.quality_report(stored), path)
+    if "fact_ventas" in stored:
+        write_table(quality.volume_alert(stored["fact_ventas"]), lake.path(QUALITY, "volume_alert"))
+    return spark.read.parquet(path)
 
 
 def daily_refresh(spark: SparkSession, landing: str, lake_root: str,
@@ -92,60 +145,42 @@ def daily_refresh(spark: SparkSession, landing: str, lake_root: str,
     :class:`quality.QualityCheckFailed` after everything is written.
     """
     lake = Lake(lake_root)
-    run = _Run(spark, lake)
-
     landed = land_raw_sources(spark, landing, lake, S.SOURCE_TABLES).collect()
-    run.rows.extend((RAW, r["tabla"], r["filas"]) for r in landed)
-
+    rows = [(RAW, r["tabla"], r["filas"]) for r in landed]
     for name in S.SOURCE_TABLES:
         df = clean_table(spark.read.parquet(lake.path(RAW, name)))
         if name == S.MEMBERS:
             df = protect_columns(df, MEMBER_PROTECTED_COLUMNS)
-        run.write(CLEAN, name, df)
-
-    products = run.dimension(S.PRODUCTS, broadcast_max_bytes)
-    suppliers = run.dimension(S.SUPPLIERS, broadcast_max_bytes)
-    stores = run.dimension(S.STORES, broadcast_max_bytes)
-
-    out: dict[str, DataFrame] = {}
-    out["dim_productos"] = run.write(ANALYTICS, "dim_productos",
-                                     dimensions.dim_productos(run.clean(S.PRODUCTS), suppliers))
-    out["dim_tiendas"] = run.write(ANALYTICS, "dim_tiendas", dimensions.dim_tiendas(run.clean(S.STORES)))
-    out["dim_clientes"] = run.write(ANALYTICS, "dim_clientes",
-                                    dimensions.dim_clientes(run.clean(S.MEMBERS), as_of))
-    fact = out["fact_ventas"] = run.write(ANALYTICS, "fact_ventas",
-                                          sales.fact_ventas(run.clean(S.SALES)))
-    inv = out["fact_inventario"] = run.write(
-        ANALYTICS, "fact_inventario",
-        inventory.fact_inventario(run.clean(S.STOCK), fact, products, suppliers))
-    out["referencias_riesgo_quiebre_7d"] = run.write(
-        ANALYTICS, "referencias_riesgo_quiebre_7d", inventory.referencias_riesgo_quiebre_7d(inv))
-    fd = out["fact_devoluciones"] = run.write(
-        ANALYTICS, "fact_devoluciones",
-        returns_plans.fact_devoluciones(run.clean(S.RETURNS), run.clean(S.SALES), products, suppliers))
-    out["kpi_devoluciones_patrones"] = run.write(
-        ANALYTICS, "kpi_devoluciones_patrones",
-        returns_plans.kpi_devoluciones_patrones(fd, fact, products))
-    rfm = out["fact_rfm_clientes"] = run.write(ANALYTICS, "fact_rfm_clientes",
-                                               customers.fact_rfm_clientes(fact))
-    out["kpi_segmentos_rfm"] = run.write(ANALYTICS, "kpi_segmentos_rfm",
-                                         customers.kpi_segmentos_rfm(rfm))
-    out["kpi_conversion_canal_categoria"] = run.write(
-        ANALYTICS, "kpi_conversion_canal_categoria",
-        conversion.kpi_conversion_canal_categoria(run.clean(S.VISITS), fact, products))
-    out["kpi_ventas_diarias"] = run.write(ANALYTICS, "kpi_ventas_diarias",
-                                          sales.kpi_ventas_diarias(fact, products, stores))
-    out["vista_dashboard_ejecutivo"] = run.write(
-        ANALYTICS, "vista_dashboard_ejecutivo", sales.vista_dashboard_ejecutivo(fact, products, stores))
-
-    report_path = lake.path(QUALITY, "quality_report")
-    write_table(quality.quality_report(out), report_path)
-    write_table(quality.volume_alert(fact), lake.path(QUALITY, "volume_alert"))
-    failed = quality.failed_checks(spark.read.parquet(report_path)).collect()[0]["fallidas"]
-    run.rows.append((QUALITY, "verdict", int(failed)))
+        rows.append((CLEAN, name, write_layer_table(lake, CLEAN, name, df)))
+    layer = AnalyticsLayer(spark, lake, as_of, broadcast_max_bytes)
+    rows.extend((ANALYTICS, name, layer.write(name)) for name in ANALYTICS_TABLES)
+
+    failed = quality.failed_checks(check_stored_tables(spark, lake)).first()["fallidas"]
+    rows.append((QUALITY, "verdict", failed))
     if fail_on_checks and failed:
-        raise quality.QualityCheckFailed(f"{failed} quality checks failed; see {report_path}")
-    return spark.createDataFrame(run.rows, "capa string, tabla string, filas bigint")
+        raise quality.QualityCheckFailed(f"{failed} quality checks failed; see {lake.path(QUALITY, 'quality_report')}")
+    return spark.createDataFrame(rows, "capa string, tabla string, filas bigint")
+
+
+def rebuild_analytics_layer(spark: SparkSession, lake_root: str, as_of: dt.date | None = None,
+                            tabla: str | None = None) -> DataFrame:
+    """Build the analytics tables anew from the stored clean layer, and check what is stored.
+
+    The raw layer is not read. With ``tabla`` only that table is built and the
+    others stay as they are. One row per table written: ``tabla``, its
+    ``filas`` and ``controles_fallidos``, the failed quality checks that name
+    it. The overall verdict, passed only if no check failed, is logged.
+    """
+    lake = Lake(lake_root)
+    layer = AnalyticsLayer(spark, lake, as_of)
+    written = [(name, layer.write(name)) for name in ([tabla] if tabla else ANALYTICS_TABLES)]
+    report = check_stored_tables(spark, lake)
+    failed = quality.failed_checks(report).first()["fallidas"]
+    LOG.log(logging.WARNING if failed else logging.INFO, "quality verdict: %s", f"{failed} checks failed" if failed else "passed")
+    per_table = report.where(F.col("resultado") == quality.FAILED).groupBy("tabla").agg(
+        F.count(F.lit(1)).alias("controles_fallidos"))
+    return (spark.createDataFrame(written, "tabla string, filas bigint").join(per_table, "tabla", "left")
+            .select("tabla", "filas", F.coalesce("controles_fallidos", F.lit(0)).alias("controles_fallidos")))
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -59,6 +59,12 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return bool(fs.exists(path))
 
 
+def remove(spark: SparkSession, uri: str) -> None:
+    """Delete a table that the caller wrote in this run."""
+    fs, path = _fs_and_path(spark, uri)
+    fs.delete(path, True)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the Parquet table at ``path`` with ``df``."""
     df.write.mode("overwrite").parquet(path)
