@@ -106,3 +106,13 @@ def test_licences_in_other_spelling(spark):
         mit + " And more.", "text\n  released under the mit licence\nmore text", "Released under the", "copyright", "©\n(c) 2001"]
     rows = licence_matches(table(spark, texts), known_licences(spark)).collect()
     assert {(x["doc_id"], x["line"], x["licence"]) for x in rows} == {(0, None, "MIT"), (2, 1, "MIT")}
+
+
+def test_a_passage_pasted_into_lines_is_found(spark):
+    # Made-up sentences; the passage stands in the middle of a line of each text.
+    passage = " ".join(f"{'Word' * (i + 1)} {' '.join(f'w{i}x{j}' for j in range(8))}." for i in range(6))
+    texts = [f"Start {i} of this text {passage} end {i} of it.\nLast line {i}" for i in range(3)]
+    left = {x["doc_id"]: x["text"] for x in without_repeated_runs(table(spark, texts)).collect()}
+    assert left[0] == texts[0]
+    for i in (1, 2):
+        assert left[i] == f"Start {i} of this text {passage.split('.')[0]}. end {i} of it.\nLast line {i}"

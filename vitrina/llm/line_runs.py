@@ -8,6 +8,12 @@ share the name of a run are an interval of the suffix array whose common prefix
 covers that run. Such intervals are found by grouping on the name, so the
 suffixes never have to be put in order, nor a hot interval into one task.
 
+Passages are often pasted into the middle of a long line, where no whole line
+repeats. So a line here ends at a line break or after a sentence. Only the
+first sentence of such a passage, joined to the words before it, is not a line
+of its own: the run inside the passage is that much shorter, which is why
+runs of fewer words count than the passages to be found have.
+
 A line that occurs once cannot be part of a repeated run. Only repeated lines
 enter the doubling, and lines that occur once cut the sequence into pieces.
 """
@@ -20,11 +26,14 @@ from pyspark.sql import functions as F
 from vitrina.llm.storage import stored
 
 _WORD = r"[^\x20\x09-\x0D]+"
+# Where one line ends and the next begins; nothing is lost between them.
+_LINE_END = r"(?<=[.!?])(?=[ \t])|(?<=[\u3002\uFF01\uFF1F])(?!\n)|(?<=\n)"
+_SPACE = " \t\n\x0b\x0c\r"
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Lines with a word: their document, place, id and number of words."""
-    split = F.transform(F.split(text_column, "\n"), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
+    split = F.transform(F.split(text_column, _LINE_END), lambda line, at: F.struct(at.alias("at"), F.btrim(line, F.lit(_SPACE)).alias("line")))
     return (
         docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(id_column).alias("id"),
                     F.posexplode(F.filter(split, lambda x: x["line"].rlike(_WORD))).alias("n", "x"))
@@ -70,12 +79,12 @@ def _runs(lines: DataFrame, min_words: int) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  min_words: int = 50) -> DataFrame:
+                  min_words: int = 32) -> DataFrame:
     """Maximal runs of lines, of ``min_words`` words or more, that repeat earlier ones.
 
     Earlier means in a document with a smaller id (null first), or further up
     in the same document; that first copy is not returned. Lines are equal if
-    all their characters are; lines without a word are skipped in comparisons.
+    all their characters are, but for white space around them; lines without a word are skipped in comparisons.
     Returns ``row``, a hash of id and text that names the document row, and the
     line numbers ``first_line`` and ``last_line``, counted from 0.
 
@@ -99,7 +108,7 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def without_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          min_words: int = 50) -> DataFrame:
+                          min_words: int = 32) -> DataFrame:
     """``docs`` with later copies of repeated line runs deleted from the text.
 
     Adds ``removed_lines``. All other columns and rows stay as they are; a
@@ -108,12 +117,15 @@ def without_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_colum
     runs = repeated_runs(docs, id_column, text_column, min_words)
     cuts = runs.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("runs"))
     text, cut = docs[text_column], cuts["runs"]
-    lines = F.split(text, "\n")
+    lines = F.split(text, _LINE_END)
     # What stays: the lines between one run's end and the next one's start.
     stays = F.zip_with(
         F.concat(F.array(F.lit(-1)), cut["last_line"]), F.concat(cut["first_line"], F.array(F.size(lines))),
         lambda end, start: F.slice(lines, end + 2, start - end - 1))
-    left = F.when(cut.isNull(), text).otherwise(F.array_join(F.flatten(stays), "\n"))
+    joined = F.array_join(F.flatten(stays), "")
+    # Without the last line, the line break before it separates nothing.
+    joined = F.when(text.endswith("\n"), joined).otherwise(F.regexp_replace(joined, r"\n\z", ""))
+    left = F.when(cut.isNull(), text).otherwise(joined)
     removed = F.aggregate(cut, F.lit(0), lambda n, run: n + run["last_line"] - run["first_line"] + 1)
     return docs.join(cuts, F.xxhash64(docs[id_column], text) == cuts["row"], "left").select(
         *(left.alias(c) if c == text_column else docs[c] for c in docs.columns),
