@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from vitrina.llm.storage import stored
 
 _WORD = r"[^\x20\x09-\x0D]+"
-# Where one line ends and the next begins; nothing is lost between them.
-_LINE_END = r"(?<=[.!?])(?=[ \t])|(?<=[\u3002\uFF01\uFF1F])(?!\n)|(?<=\n)"
+# Where one line ends and the next begins; nothing is lost between them. A short
+# sentence stays with the next one: alone it would repeat by chance everywhere.
+_LINE_END = r"(?<=[^.!?\n]{24}[.!?])(?=[ \t])|(?<=[\u3002\uFF01\uFF1F])(?!\n)|(?<=\n)"
 _SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -79,7 +80,7 @@ def _runs(lines: DataFrame, min_words: int) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  min_words: int = 32) -> DataFrame:
+                  min_words: int = 24) -> DataFrame:
     """Maximal runs of lines, of ``min_words`` words or more, that repeat earlier ones.
 
     Earlier means in a document with a smaller id (null first), or further up
@@ -108,7 +109,7 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def without_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          min_words: int = 32) -> DataFrame:
+                          min_words: int = 24) -> DataFrame:
     """``docs`` with later copies of repeated line runs deleted from the text.
 
     Adds ``removed_lines``. All other columns and rows stay as they are; a
