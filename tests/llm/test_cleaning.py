@@ -116,3 +116,17 @@ def test_a_passage_pasted_into_lines_is_found(spark):
     assert left[0] == texts[0]
     for i in (1, 2):
         assert left[i] == f"Start {i} of this text {passage.split('.')[0]}. end {i} of it.\nLast line {i}"
+
+
+def test_a_passage_without_whole_sentences_is_found(spark):
+    r = random.Random(7)
+    passages = [prose(r, 50, 10**6) for _ in range(40)]
+    texts = [f"{prose(r, 30, 10**6)} {p} {prose(r, 30, 10**6)}" for _ in range(2) for p in passages]
+    rows = {x["doc_id"]: x for x in without_repeated_runs(table(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        left, words = rows[i]["text"].split(), text.split()
+        if i < len(passages):
+            assert rows[i]["text"] == text and rows[i]["removed_lines"] == 0
+        else:
+            assert left[:30] == words[:30] and left[-30:] == words[-30:]
+            assert len(left) <= 110 - 24 and rows[i]["removed_lines"] == 1

@@ -16,11 +16,17 @@ runs of fewer words count than the passages to be found have.
 
 A line that occurs once cannot be part of a repeated run. Only repeated lines
 enter the doubling, and lines that occur once cut the sequence into pieces.
+
+Some passages hold too few whole lines: those with long sentences, or without
+full stops. They are looked for in what is left, by words. Of every n words in
+a row the one with the smallest hash is an anchor, and the n words from each
+anchor on are compared. A passage of 2n - 1 words has the same anchor among its
+first n words wherever it stands, so one of its stretches always meets its copy.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.llm.storage import stored
@@ -30,6 +36,7 @@ _WORD = r"[^\x20\x09-\x0D]+"
 # sentence stays with the next one: alone it would repeat by chance everywhere.
 _LINE_END = r"(?<=[^.!?\n]{24}[.!?])(?=[ \t])|(?<=[\u3002\uFF01\uFF1F])(?!\n)|(?<=\n)"
 _SPACE = " \t\n\x0b\x0c\r"
+_WORD_START = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 
 
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -79,6 +86,21 @@ def _runs(lines: DataFrame, min_words: int) -> DataFrame:
     )
 
 
+def _later_copies(runs: DataFrame) -> DataFrame:
+    """Runs whose name an earlier run has, joined where they touch."""
+    place = F.struct("id", "row", "first_n")
+    first = runs.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    later = runs.join(first, "name").where(place > F.col("first"))
+    in_doc = Window.partitionBy("row").orderBy("first_line", "last_line")
+    so_far = F.max("last_line").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
+    joined = later.withColumn("opens", F.coalesce((F.col("first_line") > so_far + 1).cast("int"), F.lit(1)))
+    return (
+        joined.withColumn("run", F.sum("opens").over(in_doc))
+        .groupBy("row", "run").agg(F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line"))
+        .drop("run")
+    )
+
+
 def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   min_words: int = 24) -> DataFrame:
     """Maximal runs of lines, of ``min_words`` words or more, that repeat earlier ones.
@@ -95,30 +117,40 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     lines = stored(_lines(docs, id_column, text_column), "lines")
     repeated = lines.groupBy("line").count().where("count > 1").select("line")
     runs = stored(_runs(lines.join(repeated, "line", "left_semi").dropDuplicates(["row", "n"]), min_words), "runs")
-    place = F.struct("id", "row", "first_n")
-    first = runs.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = runs.join(first, "name").where(place > F.col("first"))
-    in_doc = Window.partitionBy("row").orderBy("first_line", "last_line")
-    so_far = F.max("last_line").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
-    joined = later.withColumn("opens", F.coalesce((F.col("first_line") > so_far + 1).cast("int"), F.lit(1)))
+    return _later_copies(runs)
+
+
+def _stretches(docs: DataFrame, id_column: str, text_column: str, n: int) -> DataFrame:
+    """The ``n`` words from each anchor on, as runs of words."""
+    # The hash of a word above its place: the least of several is the anchor.
+    keys = F.transform(F.split(text_column, _WORD_START), lambda word, at: F.shiftleft(
+        F.hash(F.btrim(word, F.lit(_SPACE))).cast("long"), 32).bitwiseOR(at.cast("long")))
+    texts = docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(id_column).alias("id"), keys.alias("keys"))
+    starts = F.sequence(F.lit(1), F.size("keys") - n + 1)
+    anchors = F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice("keys", i, n))))
+
+    def place(key: Column) -> Column:
+        return key.bitwiseAND(F.lit(2**32 - 1)).cast("int")
+
+    named = F.transform(F.filter(anchors, lambda key: place(key) <= F.size("keys") - n), lambda key: F.struct(
+        place(key).alias("at"),
+        F.xxhash64(F.transform(F.slice("keys", place(key) + 1, n), lambda k: F.shiftright(k, 32))).alias("name")))
     return (
-        joined.withColumn("run", F.sum("opens").over(in_doc))
-        .groupBy("row", "run").agg(F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line"))
-        .drop("run")
+        texts.where(F.size("keys") >= n).select("row", "id", F.explode(named).alias("x"))
+        .select("row", "id", F.col("x.at").alias("first_n"), F.col("x.at").alias("first_line"),
+                (F.col("x.at") + n - 1).alias("last_line"), F.col("x.name").alias("name"))
+        .distinct()
     )
 
 
-def without_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          min_words: int = 24) -> DataFrame:
-    """``docs`` with later copies of repeated line runs deleted from the text.
+def _without(docs: DataFrame, runs: DataFrame, id_column: str, text_column: str, ends: str) -> tuple[DataFrame, Column, Column]:
+    """``docs`` joined with their runs, the text without them, and the runs.
 
-    Adds ``removed_lines``. All other columns and rows stay as they are; a
-    text that was repeated as a whole becomes empty.
+    ``ends`` is the pattern between the parts of a text that the runs count.
     """
-    runs = repeated_runs(docs, id_column, text_column, min_words)
     cuts = runs.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("runs"))
     text, cut = docs[text_column], cuts["runs"]
-    lines = F.split(text, _LINE_END)
+    lines = F.split(text, ends)
     # What stays: the lines between one run's end and the next one's start.
     stays = F.zip_with(
         F.concat(F.array(F.lit(-1)), cut["last_line"]), F.concat(cut["first_line"], F.array(F.size(lines))),
@@ -127,7 +159,28 @@ def without_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_colum
     # Without the last line, the line break before it separates nothing.
     joined = F.when(text.endswith("\n"), joined).otherwise(F.regexp_replace(joined, r"\n\z", ""))
     left = F.when(cut.isNull(), text).otherwise(joined)
+    return docs.join(cuts, F.xxhash64(docs[id_column], text) == cuts["row"], "left"), left, cut
+
+
+def without_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                          min_words: int = 24) -> DataFrame:
+    """``docs`` with later copies of repeated line runs and passages deleted from the text.
+
+    Every repeated passage of ``2 * min_words - 1`` words or more is found,
+    wherever its lines and sentences end. Of one with few whole lines, fewer
+    than ``min_words`` words can stay at each end.
+
+    Adds ``removed_lines``, in which a passage cut out by words counts as one.
+    All other columns and rows stay as they are; a text that was repeated as a
+    whole becomes empty.
+    """
+    runs = repeated_runs(docs, id_column, text_column, min_words)
+    joined, left, cut = _without(docs, runs, id_column, text_column, _LINE_END)
     removed = F.aggregate(cut, F.lit(0), lambda n, run: n + run["last_line"] - run["first_line"] + 1)
-    return docs.join(cuts, F.xxhash64(docs[id_column], text) == cuts["row"], "left").select(
-        *(left.alias(c) if c == text_column else docs[c] for c in docs.columns),
-        F.coalesce(removed, F.lit(0)).alias("removed_lines"))
+    docs = joined.select(*(left.alias(c) if c == text_column else docs[c] for c in docs.columns),
+                         F.coalesce(removed, F.lit(0)).alias("removed_lines"))
+
+    passages = _later_copies(stored(_stretches(docs, id_column, text_column, min_words), "passages"))
+    joined, left, cut = _without(docs, passages, id_column, text_column, _WORD_START)
+    changed = {text_column: left, "removed_lines": docs["removed_lines"] + F.coalesce(F.array_size(cut), F.lit(0))}
+    return joined.select(*(changed[c].alias(c) if c in changed else docs[c] for c in docs.columns))
