@@ -1,5 +1,6 @@
 """Quality counts, repeated line runs, licences and benchmark matches."""
 
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -7,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 from vitrina.llm import decontamination as dc
+from vitrina.llm import licences
 from vitrina.llm.licences import LICENCES, known_licences, licence_matches
 from vitrina.llm.line_runs import without_repeated_runs
 from vitrina.llm.quality_rules import quality
@@ -130,3 +132,16 @@ def test_a_passage_without_whole_sentences_is_found(spark):
         else:
             assert left[:30] == words[:30] and left[-30:] == words[-30:]
             assert len(left) <= 110 - 24 and rows[i]["removed_lines"] == 1
+
+
+def test_full_texts_of_common_licences(spark):
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    names = sorted(os.listdir(folder))
+    texts = []
+    for name in names:
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            texts.append("Copyright (c) 2020 Someone\n\n" + file.read().replace("https://", "http://").upper())
+    rows = licence_matches(table(spark, texts), known_licences(spark)).where("line is null").collect()
+    assert sorted((x["doc_id"], x["licence"]) for x in rows) == [(i, n.removesuffix(".txt")) for i, n in enumerate(names)]
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0",
+            "Unlicense"} <= {x["licence"] for x in rows}

@@ -8,6 +8,8 @@ number of documents. Whole documents are looked up, and each of their lines.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -62,8 +64,27 @@ LICENCES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License."""),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    *((licence, f"{start} the {name}.") for start in ("Licensed under", "Released under", "This project is licensed under")
+      for licence, name in (
+          ("BSD-2-Clause", "BSD 2-Clause License"), ("BSD-3-Clause", "BSD 3-Clause License"),
+          ("LGPL-2.1", "GNU Lesser General Public License, version 2.1"),
+          ("LGPL-3.0", "GNU Lesser General Public License, version 3"),
+          ("MPL-2.0", "Mozilla Public License, version 2.0"), ("Unlicense", "Unlicense"))),
+    *((licence, f"SPDX-License-Identifier: {licence}") for licence in ("BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "Unlicense", "CC0-1.0")),
+    *((licence, f"SPDX-License-Identifier: {licence}-{which}") for licence in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0")
+      for which in ("only", "or-later")),
 )
 
+# Headings that copies of a text may have or lack.
+_TITLES = {"BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}
+
 # Spellings that mean the same in a licence, by the one that digests use.
 SPELLINGS = {
     "license": "licence licenses licences licensed licenced licensing licencing",
@@ -142,9 +163,26 @@ def digests(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         f"id {kind}, line bigint, n_words bigint, digest bigint").withColumnRenamed("id", id_column)
 
 
+def _full_texts() -> list[tuple[str, str]]:
+    """The texts in ``licence_texts``, in the forms in which they are usually copied."""
+    found = set()
+    for file in files("vitrina.llm").joinpath("licence_texts").iterdir():
+        licence, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        # With and without: the advice after the terms, the numbers of clauses, a heading.
+        forms = {text, re.sub(r"(END OF TERMS AND CONDITIONS).*", r"\1", text, flags=re.DOTALL)}
+        if licence in _TITLES:
+            forms |= {re.sub(r"(?m)^\d\. ", "* ", form) for form in forms}
+            forms |= {f"{_TITLES[licence]}\n\n{form}" for form in forms}
+        found |= {(licence, form) for form in forms}
+    return sorted(found)
+
+
 def known_licences(spark: SparkSession) -> DataFrame:
-    """``LICENCES`` as a table of ``licence`` and ``text``."""
-    return spark.createDataFrame(LICENCES, "licence string, text string")
+    """``LICENCES`` and the full texts of common licences as a table of ``licence`` and ``text``."""
+    known = [*LICENCES, *_full_texts()]
+    links = [(licence, text.replace(old, new)) for licence, text in known
+             for old, new in (("http://", "https://"), ("https://", "http://")) if old in text]
+    return spark.createDataFrame(known + links, "licence string, text string")
 
 
 def licence_matches(docs: DataFrame, licences: DataFrame, id_column: str = "doc_id",
