@@ -14,7 +14,7 @@ from vitrina.llm.extraction import main_text
 from vitrina.llm.jobs import token_ranks
 from vitrina.llm.packing import pack
 from vitrina.llm.revisits import canonical_url, resolve_revisits
-from vitrina.llm.secrets import secrets, trained_filter
+from vitrina.llm.secrets import candidates, secrets, trained_filter
 
 
 def test_packing_round_trip(spark):
@@ -116,6 +116,16 @@ def test_secrets_on_held_out_findings(spark):
     assert sum((i in found) == s for i, (_, _, s) in fresh) >= 0.95 * len(fresh)
 
 
+def test_short_passwords_are_candidates(spark):
+    # Credentials made up for the test.
+    values = ["Xk29fpQw71", "hunter", "p.a$s@W0rd!", "correct horse", "äöü-Key-123"]
+    texts = [f'é password = "{v}" and more' for v in values] + ["db_pwd: s3cr!t.x, next", "no password here"]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    rows = {x["doc_id"]: x for x in candidates(docs, "doc_id", "text", "source").collect()}
+    assert {i: x["value"] for i, x in rows.items()} == dict(enumerate([*values, "s3cr!t.x"]))
+    assert all(texts[i][x["start"]:].startswith(x["value"]) for i, x in rows.items())
+
+
 CAPTURES = ("record_id bigint, url string, captured_at timestamp, status int, headers map<string,string>, "
             "payload_digest string")
 

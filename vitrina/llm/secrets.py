@@ -1,6 +1,7 @@
 """Secrets in documents, with false positives removed by a random forest.
 
-Every long run of key characters that mixes letters and digits is a candidate.
+Every long run of key characters that mixes letters and digits is a candidate,
+and so is every value assigned to a word such as password, whatever it is made of.
 Most are no secrets: checksums, identifiers, file names. A random forest
 trained on labelled findings tells them apart by the candidate's length and
 character transitions, how much of it is ordinary words, the path of the
@@ -10,6 +11,7 @@ document, and the words next to it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +41,11 @@ DICTIONARY = frozenset(
     "static status storage string style system table target template temp test text thumb time token type update "
     "upload user utils value vendor version video view web with worker your".split())
 
+# A value assigned to a credential word: in quotes, or up to the next white space.
+_ASSIGNED = re.compile(
+    rb"""(?i)(?:token|secret|passw|pwd|passphrase|api.?key|access.?key|auth|bearer|credential|private)[\w-]{0,40}["']?[ \t]*"""
+    rb"""(?::=|=>|[=:])[ \t]*(?:"([^"\r\n]{6,200})"|'([^'\r\n]{6,200})'|([^\s"'][^\s"']{4,198}[^\s"',;])(?=[\s"',;]|\Z))""")
+
 _CREDENTIAL = re.compile(r"(?i)\b\w*(?:token|secret|passw|pwd|api.?key|access.?key|auth|bearer|credential|private)\w*")
 _IDENTIFIER = re.compile(
     r"(?i)\b(?:commit|sha\d*|md5|checksum|digest|revision|rev|etag|uuid|guid|integrity|build|blob|order|invoice|serial|"
@@ -51,7 +58,7 @@ _KINDS = str.maketrans({**{c: "a" for c in "abcdefghijklmnopqrstuvwxyz"}, **{c:
 def features(found: str, before: str, after: str, path: str | None) -> list[float]:
     """Numbers that describe one candidate in its surroundings."""
     kinds = found.translate(_KINDS)
-    pairs = len(found) - 1
+    pairs = max(len(found) - 1, 1)
     change = sum(a != b for a, b in zip(kinds, kinds[1:])) / pairs
     repeated = sum(a == b for a, b in zip(found, found[1:])) / pairs
     known = sum(len(w) for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", found) if w.lower() in DICTIONARY)
@@ -63,18 +70,32 @@ def features(found: str, before: str, after: str, path: str | None) -> list[floa
         float(bool(_IDENTIFIER.search(before))), float(bool(_IDENTIFIER.search(after))), float(assigned)]
 
 
+def _spans(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
+    """Where candidates start and end. An assigned value replaces the runs inside it."""
+    starts, ends = runs_of(_KEY_CHARACTERS[data], offsets)
+    long = ends - starts >= LEAST_LENGTH
+    whole = data.tobytes()
+    spans = {}
+    for low, high in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        spans.update(m.span(m.lastindex) for m in _ASSIGNED.finditer(whole, low, high))
+    taken = sorted(spans.items())
+    firsts = [start for start, _ in taken]
+    for start, end in zip(starts[long].tolist(), ends[long].tolist()):
+        at = bisect_right(firsts, start) - 1
+        value = whole[start:end]
+        if (at < 0 or taken[at][1] < end) and re.search(rb"\d", value) and re.search(rb"[A-Za-z]", value):
+            spans[start] = end
+    return sorted(spans.items())
+
+
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch, "text"):
             data, offsets = text_buffer(piece.column("text"))
-            starts, ends = runs_of(_KEY_CHARACTERS[data], offsets)
-            long = ends - starts >= LEAST_LENGTH
             rows, found = [], []
             paths = piece.column("path")
-            for start, end in zip(starts[long].tolist(), ends[long].tolist()):
+            for start, end in _spans(data, offsets):
                 value = data[start:end].tobytes().decode()
-                if not re.search(r"\d", value) or not re.search(r"[A-Za-z]", value):
-                    continue
                 row = int(np.searchsorted(offsets, start, side="right")) - 1
                 low, high = offsets[row], offsets[row + 1]
                 before = data[max(low, start - CONTEXT_BYTES):start].tobytes().decode(errors="ignore")
