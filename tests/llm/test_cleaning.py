@@ -81,13 +81,21 @@ def test_fingerprint_index_finds_all_within_the_radius():
     bench = dc._Benchmark([{"id": i, "text": prose(r, 30)} for i in range(60)])
     marks = bench.marks.copy()
     for i in range(len(marks)):
-        for bit in r.sample(range(64), i % 20):
-            marks[i] ^= np.uint64(1) << np.uint64(bit)
+        for bit in r.sample(range(dc.BITS), i % 20 * 4):
+            marks[i, bit // 64] ^= np.uint64(1) << np.uint64(bit % 64)
     window, item = bench.near(marks, 26)
-    near = np.bitwise_count(marks[:, None] ^ bench.marks[None, :]) <= dc.RADIUS
+    near = np.bitwise_count(marks[:, None] ^ bench.marks[None, :]).sum(axis=2) <= dc.RADIUS
     assert set(zip(window.tolist(), item.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(near))))
 
 
+def test_fingerprints_of_similar_items_are_within_the_radius():
+    r = random.Random(8)
+    items = [prose(r, 50, 10**6).split() for _ in range(3000)]
+    changed = [[*x[:25], "other", *x[26:]] for x in items]  # similarity 0.80
+    one, two = (dc._Benchmark([{"id": i, "text": " ".join(x)} for i, x in enumerate(t)]).marks for t in (items, changed))
+    assert np.bitwise_count(one ^ two).reshape(len(items), -1).sum(axis=1).max() <= dc.RADIUS
+
+
 def test_benchmark_items_are_found_despite_edits(spark):
     r = random.Random(6)
     items = [prose(r, n) for n in (12, 20, 33, 50, 50)]

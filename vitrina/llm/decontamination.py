@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from vitrina.llm.words import NOT_ALPHANUMERIC, chained, pieces, words
+from vitrina.llm.words import NOT_ALPHANUMERIC, chained, mix, pieces, words
 
 SHINGLE = 5
-BITS, RADIUS = 64, 15
+# At a similarity of 0.8 about 38 bits differ, with a standard deviation under 6.
+BITS, RADIUS = 256, 63
 PART_BITS = BITS // (RADIUS + 1)
 
 # Text bytes of benchmark items that are held in every task at once; a larger
@@ -32,15 +33,18 @@ PART_BITS = BITS // (RADIUS + 1)
 BENCHMARK_BYTES = 16 * 1024 * 1024
 
 _FILTER_BITS = 22
+_WINDOWS_AT_ONCE = 1024
 
 
 def _fingerprints(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """SimHash of each span of shingles: the weighted majority of every bit."""
-    out = np.zeros(len(starts), np.uint64)
+    out = np.zeros((len(starts), BITS // 64), np.uint64)
     total = np.zeros(len(hashes) + 1)
-    for bit in range(BITS):
-        np.cumsum(np.where((hashes >> np.uint64(bit)) & np.uint64(1), weights, -weights), out=total[1:])
-        out |= (total[ends] > total[starts]).astype(np.uint64) << np.uint64(bit)
+    for k in range(BITS // 64):
+        drawn = mix(hashes + np.uint64(k))
+        for bit in range(64):
+            np.cumsum(np.where((drawn >> np.uint64(bit)) & np.uint64(1), weights, -weights), out=total[1:])
+            out[:, k] |= (total[ends] > total[starts]).astype(np.uint64) << np.uint64(bit)
     return out
 
 
@@ -80,19 +84,25 @@ class _Benchmark:
     def parts(marks: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Index keys: item length, part number and the part's bits."""
         part = np.arange(RADIUS + 1, dtype=np.uint64)
-        bits = (marks[:, None] >> (part * np.uint64(PART_BITS))) & np.uint64(2**PART_BITS - 1)
+        word, place = np.divmod(part * np.uint64(PART_BITS), np.uint64(64))
+        bits = (marks[:, word.astype(np.int64)] >> place) & np.uint64(2**PART_BITS - 1)
         return (np.asarray(lengths, np.uint64)[:, None] << np.uint64(16)) | (part << np.uint64(8)) | bits
 
     def near(self, marks: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """All (window, item) pairs of one length within the Hamming radius."""
+        blocks = [self._near(marks[i:i + _WINDOWS_AT_ONCE], length) + np.array([[i], [0]])
+                  for i in range(0, len(marks), _WINDOWS_AT_ONCE)]
+        window, item = np.concatenate(blocks, axis=1)
+        return window, item
+
+    def _near(self, marks: np.ndarray, length: int) -> np.ndarray:
         keys = self.parts(marks, np.full(len(marks), length)).ravel()
         low, high = (np.searchsorted(self.index, keys, side) for side in ("left", "right"))
         found = high - low
         window = np.repeat(np.arange(len(keys)) // (RADIUS + 1), found)
         item = self.items[np.arange(found.sum()) - np.repeat(np.cumsum(found) - found, found) + np.repeat(low, found)]
-        close = np.bitwise_count(marks[window] ^ self.marks[item]) <= RADIUS
-        pairs = np.unique(np.stack([window[close], item[close]]), axis=1)
-        return pairs[0], pairs[1]
+        close = np.bitwise_count(marks[window] ^ self.marks[item]).sum(axis=1) <= RADIUS
+        return np.unique(np.stack([window[close], item[close]]), axis=1)
 
     def similarity(self, window: np.ndarray, item: int) -> float:
         """Weight of the common shingles over the weight of all of both."""
