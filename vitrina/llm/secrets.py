@@ -42,8 +42,9 @@ DICTIONARY = frozenset(
     "upload user utils value vendor version video view web with worker your".split())
 
 # A value assigned to a credential word: in quotes, or up to the next white space.
-_ASSIGNED = re.compile(
-    rb"""(?i)(?:token|secret|passw|pwd|passphrase|api.?key|access.?key|auth|bearer|credential|private)[\w-]{0,40}["']?[ \t]*"""
+_NAMED = re.compile(
+    rb"""(?i)(?:token|secret|passw|pwd|passphrase|api.?key|access.?key|auth|bearer|credential|private)[\w-]{0,40}["']?[ \t]*\Z""")
+_VALUE = re.compile(
     rb"""(?::=|=>|[=:])[ \t]*(?:"([^"\r\n]{6,200})"|'([^'\r\n]{6,200})'|([^\s"'][^\s"']{4,198}[^\s"',;])(?=[\s"',;]|\Z))""")
 
 _CREDENTIAL = re.compile(r"(?i)\b\w*(?:token|secret|passw|pwd|api.?key|access.?key|auth|bearer|credential|private)\w*")
@@ -76,8 +77,13 @@ def _spans(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
     long = ends - starts >= LEAST_LENGTH
     whole = data.tobytes()
     spans = {}
-    for low, high in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        spans.update(m.span(m.lastindex) for m in _ASSIGNED.finditer(whole, low, high))
+    upto = 0
+    for at in np.flatnonzero((data == ord("=")) | (data == ord(":"))).tolist():
+        low, high = offsets[np.searchsorted(offsets, at, side="right") - 1:][:2].tolist()
+        value = _VALUE.match(whole, at, high) if at >= upto else None
+        if value and _NAMED.search(whole[max(low, at - CONTEXT_BYTES):at]):
+            start, upto = value.span(value.lastindex)
+            spans[start] = upto
     taken = sorted(spans.items())
     firsts = [start for start, _ in taken]
     for start, end in zip(starts[long].tolist(), ends[long].tolist()):
