@@ -15,6 +15,7 @@ from vitrina.llm.near_duplicates import near_duplicates
 from vitrina.llm.packing import pack
 from vitrina.llm.quality_rules import quality
 from vitrina.llm.resharding import ROW_BYTES, reshard
+from vitrina.llm.toxicity import learned, toxicity
 
 SHARDS = 40
 
@@ -76,3 +77,15 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     pieces = pack(table(spark, source_dir, "documents"), token_ranks())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labelled ones.
+
+    A fifth, by a checksum of the id, is held out to measure the classifier.
+    """
+    docs = table(spark, source_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    classifier = learned(docs, table(spark, source_dir, "labels").where(~held_out))
+    return toxicity(docs, classifier).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "flagged")
