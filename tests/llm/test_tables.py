@@ -6,12 +6,13 @@ import zlib
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vitrina.llm import resharding
 from vitrina.llm.extraction import main_text
-from vitrina.llm.jobs import token_ranks
+from vitrina.llm.jobs import special_tokens, token_ranks
 from vitrina.llm.packing import pack
 from vitrina.llm.revisits import canonical_url, resolve_revisits
 from vitrina.llm.secrets import candidates, secrets, trained_filter
@@ -22,7 +23,7 @@ def test_packing_round_trip(spark):
     texts = [None, "", "don't stop\n\n  now", "é漢字   x", "a" * 3000] + [
         " ".join(r.choice(["the", "Wort,", "12,5", "naïve", "\n", "<b>"]) for _ in range(r.randrange(5000))) for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
-    rows = pack(docs, token_ranks()).toPandas()
+    rows = pack(docs, token_ranks(), special_tokens=special_tokens()).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for i, text in enumerate(texts):
         own = rows[rows.doc_id == i].sort_values("start")
@@ -79,6 +80,29 @@ def test_main_text():
     assert main_text(None) == main_text("") == main_text("<!-- open") == main_text("<script>x") == ""
 
 
+def worded(n, word):
+    return " ".join(f"{word}{i}" for i in range(n))
+
+
+ARTICLE = "".join(f"<p>{worded(60, f'a{k}_')}</p>" for k in range(4))
+
+
+@pytest.mark.parametrize("tail", [
+    "<div class='comments'><div>", "<footer><p>", "<aside><p>", "<div class='cookie-notice'><p>", "<div class='ad'><p>", "<form><p>",
+    "<section id=relatedPosts><p>"])
+@pytest.mark.parametrize("page", ["{}", "<article>{}</article>", "<main>{}</main>", "<div class='content'>{}</div>"])
+def test_long_blocks_after_an_article_are_left_out(page, tail):
+    found = main_text(f"<html><body><nav><a href=x>Home</a></nav>{page.format(ARTICLE)}{tail}{worded(78, 'tail')}</body></html>")
+    assert found.split() == worded(60, "a0_").split() + worded(60, "a1_").split() + worded(60, "a2_").split() + worded(60, "a3_").split()
+
+
+@pytest.mark.parametrize("wrapper", [
+    '<div class="layout has-sidebar">', '<div class="nav-open">', '<form id="page">', '<div class="social-media">', "<div class='ads-free x'>"])
+@pytest.mark.parametrize("page", ["{}", "<article>{}</article>", "<main>{}</main>"])
+def test_wrappers_around_the_whole_page_hide_nothing(page, wrapper):
+    assert len(main_text(f"<html><body>{wrapper}{page.format(ARTICLE)}</body></html>").split()) == 240
+
+
 def test_main_text_without_telling_containers():
     r = random.Random(4)
     right = total = 0

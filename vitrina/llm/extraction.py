@@ -33,14 +33,21 @@ _INLINE = frozenset(
     "span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_AROUND = frozenset("nav footer aside header form dialog menu button fieldset head".split())
-_ROLES = re.compile(
-    r"(?:^|[\s\"'_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav\w*|"
-    r"newsletter|notice|pager|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|"
-    r"subscribe|toolbar|widget)(?:$|[\s\"'_-])", re.I)
+_AROUND = frozenset("nav footer aside header dialog menu button fieldset head".split())
+# Words of class names and ids that tell what stands around an article, and words
+# that may stand beside them. "site-footer" is a footer; "has-sidebar" and
+# "nav-open" tell something else about what may be the whole page.
+_ROLES = frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
+    "masthead menu nav navbar navigation newsletter notice pager pagination popup promo promotion related replies share sharing "
+    "sidebar social sponsor sponsored subscribe toolbar widget".split())
+_BESIDE = frozenset(
+    "a and area bar block body bottom box buttons col column container content form global group header inner item items left links "
+    "list main page panel post posts primary right secondary section signup site slot the thread top unit wrap wrapper".split())
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
+_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-ARTICLE, NONE, AROUND = 1, 0, -1
+ARTICLE, NONE, AROUND, FORM = 1, 0, -1, -2
 
 
 class Block(NamedTuple):
@@ -50,13 +57,29 @@ class Block(NamedTuple):
     container: int
 
 
+def _tells_around(name: str) -> bool:
+    parts = {part.lower() for part in _PARTS.findall(name)}
+    return not parts.isdisjoint(_ROLES) and parts <= _ROLES | _BESIDE
+
+
 def _container(name: str, attributes: str, outer: int) -> int:
+    if name == "main":
+        return ARTICLE
     if name in _AROUND and not (name == "header" and outer == ARTICLE):
         return AROUND
     if outer != AROUND and name not in ("html", "body") and attributes and any(
-            _ROLES.search(v) for v in _NAMED.findall(attributes)):
+            _tells_around(n) for v in _NAMED.findall(attributes) for n in v.strip("\"'").split()):
         return AROUND
-    return ARTICLE if outer == NONE and name in ("article", "main") else outer
+    if name == "form":
+        return FORM if outer in (NONE, FORM) else AROUND
+    return ARTICLE if outer in (NONE, FORM) and name == "article" else outer
+
+
+def _forms_told(found: list[Block]) -> list[Block]:
+    """Some pages are one large form. A form with most of the text is no form around an article."""
+    inside = sum(b.words for b in found if b.container == FORM)
+    told = NONE if 2 * inside > sum(b.words for b in found if b.container != AROUND) else AROUND
+    return [b._replace(container=told) if b.container == FORM else b for b in found]
 
 
 def blocks(page: str) -> list[Block]:
@@ -101,7 +124,7 @@ def blocks(page: str) -> list[Block]:
     if at < len(page):
         parts.append((page[at:], links > 0))
     close()
-    return found
+    return _forms_told(found)
 
 
 def described(found: list[Block]) -> np.ndarray:
@@ -136,6 +159,7 @@ LABELLED = (
     (10, 0.0, 1, 1.0, 9, 0.0, -1, False), (45, 0.0, 60, 0.0, 38, 0.0, -1, False), (120, 0.0, 40, 0.0, 80, 0.0, -1, False),
     (12, 0.0, 50, 0.0, 0, 0.0, -1, False), (3, 1.0, 2, 1.0, 3, 1.0, -1, False), (1, 1.0, 0, 0.0, 1, 1.0, -1, False),
     (20, 0.2, 9, 0.0, 15, 0.0, -1, False), (70, 0.0, 3, 1.0, 90, 0.0, -1, False), (6, 0.0, 100, 0.0, 50, 0.0, -1, False),
+    (80, 0.0, 60, 0.0, 0, 0.0, -1, False), (300, 0.0, 90, 0.0, 0, 0.0, -1, False), (75, 0.1, 3, 1.0, 0, 0.0, -1, False),
     (30, 0.1, 25, 0.0, 200, 0.0, -1, False), (8, 0.0, 12, 0.0, 7, 0.0, -1, False), (55, 0.0, 0, 0.0, 60, 0.0, -1, False),
 )
 
@@ -194,7 +218,8 @@ def main_text(page: str | None) -> str:
     found = blocks(page or "")
     if not found:
         return ""
-    return "\n".join(b.text for b, main in zip(found, decided(main_text_tree(), described(found))) if main)
+    verdicts = decided(main_text_tree(), described(found))
+    return "\n".join(b.text for b, main in zip(found, verdicts) if main and b.container != AROUND)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,12 @@ def token_ranks(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def special_tokens(folder: str | None = None) -> dict[str, int]:
+    """The strings with an id of their own in the tokenizer that the ranks belong to."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def resharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents in 40 shards of near equal bytes, with as few bytes moved as possible."""
     shards = reshard(spark, f"{source_dir}/documents.parquet", SHARDS)
@@ -74,7 +81,7 @@ def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> Da
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The tokens of all documents in sequences of 2048, one row per piece."""
-    pieces = pack(table(spark, source_dir, "documents"), token_ranks())
+    pieces = pack(table(spark, source_dir, "documents"), token_ranks(), special_tokens=special_tokens())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 

@@ -31,22 +31,28 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.storage import stored
 
-_WORD = r"[^\x20\x09-\x0D]+"
 # Where one line ends and the next begins; nothing is lost between them. A short
 # sentence stays with the next one: alone it would repeat by chance everywhere.
-_LINE_END = r"(?<=[^.!?\n]{24}[.!?])(?=[ \t])|(?<=[\u3002\uFF01\uFF1F])(?!\n)|(?<=\n)"
+# A single character is tried first, so that few places need a look further back.
+_LINE_END = (r"(?<=[.!?\n\u3002\uFF01\uFF1F])"
+             r"(?:(?<=[\n\u3002\uFF01\uFF1F])(?:(?<=\n)|(?!\n))|(?=[ \t])(?<=[^.!?\n]{24}[.!?]))")
 _SPACE = " \t\n\x0b\x0c\r"
+_SPACES = r"[\x20\x09-\x0D]+"
 _WORD_START = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
 
 
+# Arrays are exploded by the outer form: the plain one first tests whether they
+# are empty, which would compute every array twice.
+
+
 def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Lines with a word: their document, place, id and number of words."""
     split = F.transform(F.split(text_column, _LINE_END), lambda line, at: F.struct(at.alias("at"), F.btrim(line, F.lit(_SPACE)).alias("line")))
     return (
         docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(id_column).alias("id"),
-                    F.posexplode(F.filter(split, lambda x: x["line"].rlike(_WORD))).alias("n", "x"))
-        .select("row", "id", "n", F.col("x.at").alias("at"), F.xxhash64("x.line").alias("line"),
-                F.regexp_count("x.line", F.lit(_WORD)).cast("long").alias("words"))
+                    F.posexplode_outer(F.filter(split, lambda x: x["line"] != "")).alias("n", "x"))
+        .where("x is not null").select("row", "id", "n", F.col("x.at").alias("at"), F.xxhash64("x.line").alias("line"),
+                F.size(F.split("x.line", _SPACES)).cast("long").alias("words"))
     )
 
 
@@ -122,25 +128,29 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 def _stretches(docs: DataFrame, id_column: str, text_column: str, n: int) -> DataFrame:
     """The ``n`` words from each anchor on, as runs of words."""
+    words = F.split(F.rtrim(text_column, F.lit(_SPACE)), _SPACES)
+    texts = docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(id_column).alias("id"),
+                        F.transform(words, lambda word: F.hash(word)).alias("words"))
     # The hash of a word above its place: the least of several is the anchor.
-    keys = F.transform(F.split(text_column, _WORD_START), lambda word, at: F.shiftleft(
-        F.hash(F.btrim(word, F.lit(_SPACE))).cast("long"), 32).bitwiseOR(at.cast("long")))
-    texts = docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(id_column).alias("id"), keys.alias("keys"))
-    starts = F.sequence(F.lit(1), F.size("keys") - n + 1)
-    anchors = F.array_distinct(F.transform(starts, lambda i: F.array_min(F.slice("keys", i, n))))
+    texts = texts.withColumn("least", F.transform("words", lambda word, at: F.shiftleft(word.cast("long"), 32).bitwiseOR(at.cast("long"))))
+    # The least of 2, 4, 8 ... keys is that of two halves; two overlapping ones give the least of any number.
+    reach = 1
+    while reach < n:
+        step = min(reach, n - reach)
+        left = F.greatest(F.size("least") - step, F.lit(0))
+        texts = texts.withColumn("least", F.zip_with(F.slice("least", 1, left), F.slice("least", step + 1, left), lambda a, b: F.least(a, b)))
+        reach += step
 
     def place(key: Column) -> Column:
         return key.bitwiseAND(F.lit(2**32 - 1)).cast("int")
 
-    named = F.transform(F.filter(anchors, lambda key: place(key) <= F.size("keys") - n), lambda key: F.struct(
-        place(key).alias("at"),
-        F.xxhash64(F.transform(F.slice("keys", place(key) + 1, n), lambda k: F.shiftright(k, 32))).alias("name")))
-    return (
-        texts.where(F.size("keys") >= n).select("row", "id", F.explode(named).alias("x"))
-        .select("row", "id", F.col("x.at").alias("first_n"), F.col("x.at").alias("first_line"),
-                (F.col("x.at") + n - 1).alias("last_line"), F.col("x.name").alias("name"))
-        .distinct()
-    )
+    anchors = F.filter(F.array_distinct("least"), lambda key: place(key) <= F.size("words") - n)
+    # Single words are taken, since a slice would copy the whole text's words for each anchor.
+    named = F.transform(anchors, lambda key: F.struct(
+        place(key).alias("at"), F.xxhash64(*(F.get("words", place(key) + i) for i in range(n))).alias("name")))
+    return texts.select("row", "id", F.explode_outer(named).alias("x")).where("x is not null").select(
+        "row", "id", F.col("x.at").alias("first_n"), F.col("x.at").alias("first_line"),
+        (F.col("x.at") + n - 1).alias("last_line"), F.col("x.name").alias("name"))
 
 
 def _without(docs: DataFrame, runs: DataFrame, id_column: str, text_column: str, ends: str) -> tuple[DataFrame, Column, Column]:
@@ -163,24 +173,27 @@ def _without(docs: DataFrame, runs: DataFrame, id_column: str, text_column: str,
 
 
 def without_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                          min_words: int = 24) -> DataFrame:
+                          min_words: int = 24, count_column: str = "removed_lines") -> DataFrame:
     """``docs`` with later copies of repeated line runs and passages deleted from the text.
 
     Every repeated passage of ``2 * min_words - 1`` words or more is found,
     wherever its lines and sentences end. Of one with few whole lines, fewer
     than ``min_words`` words can stay at each end.
 
-    Adds ``removed_lines``, in which a passage cut out by words counts as one.
-    All other columns and rows stay as they are; a text that was repeated as a
-    whole becomes empty.
+    Adds ``count_column``, the lines removed, in which a passage cut out by words
+    counts as one; a column of that name is replaced. All other columns and rows
+    stay as they are; a text that was repeated as a whole becomes empty. Null and
+    empty texts stay, fully repeated rows are cut alike, an empty table gives an
+    empty result.
     """
+    kept = [c for c in docs.columns if c != count_column]
     runs = repeated_runs(docs, id_column, text_column, min_words)
     joined, left, cut = _without(docs, runs, id_column, text_column, _LINE_END)
     removed = F.aggregate(cut, F.lit(0), lambda n, run: n + run["last_line"] - run["first_line"] + 1)
-    docs = joined.select(*(left.alias(c) if c == text_column else docs[c] for c in docs.columns),
-                         F.coalesce(removed, F.lit(0)).alias("removed_lines"))
+    docs = joined.select(*(left.alias(c) if c == text_column else docs[c] for c in kept),
+                         F.coalesce(removed, F.lit(0)).alias(count_column))
 
     passages = _later_copies(stored(_stretches(docs, id_column, text_column, min_words), "passages"))
     joined, left, cut = _without(docs, passages, id_column, text_column, _WORD_START)
-    changed = {text_column: left, "removed_lines": docs["removed_lines"] + F.coalesce(F.array_size(cut), F.lit(0))}
-    return joined.select(*(changed[c].alias(c) if c in changed else docs[c] for c in docs.columns))
+    removed = docs[count_column] + F.coalesce(F.array_size(cut), F.lit(0))
+    return joined.select(*(left.alias(c) if c == text_column else docs[c] for c in kept), removed.alias(count_column))

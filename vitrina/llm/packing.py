@@ -32,13 +32,13 @@ BATCH_BYTES = 8 * 1024 * 1024
 
 
 @cache
-def encoding(ranks_path: str):
+def encoding(ranks_path: str, special_tokens: tuple[tuple[str, int], ...] = ()):
     """The byte-level tokenizer of a rank file (``base64-token rank`` lines)."""
     import tiktoken
 
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=dict(special_tokens))
 
 
 @cache
@@ -79,15 +79,18 @@ class _Sequences:
             ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
 
-def _pack(batches: Iterator[pa.RecordBatch], ranks_path: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    encode = encoding(ranks_path).encode_ordinary
+def _pack(batches: Iterator[pa.RecordBatch], ranks_path: str, end_id: int, capacity: int,
+          special_tokens: tuple[tuple[str, int], ...]) -> Iterator[pa.RecordBatch]:
+    tokenizer = encoding(ranks_path, special_tokens)
     out = _Sequences(TaskContext.get().partitionId())
     waiting: dict[int, list[tuple]] = defaultdict(list)
     id_type = pa.int64()
     for batch in batches:
         id_type = batch.column("id").type
         for name, text in zip(batch.column("id").to_pylist(), batch.column("text")):
-            tokens = array("I", encode(text.as_py() or ""))
+            content = text.as_py() or ""
+            special = any(token in content for token, _ in special_tokens)
+            tokens = array("I", tokenizer.encode(content, allowed_special="all") if special else tokenizer.encode_ordinary(content))
             tokens.append(end_id)
             ids, total, start = tokens.tobytes(), len(tokens), 0
             while total - start >= capacity:
@@ -117,7 +120,7 @@ def _pack(batches: Iterator[pa.RecordBatch], ranks_path: str, end_id: int, capac
 
 
 def pack(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_column: str = "text",
-         end_id: int = 1, capacity: int = 2048) -> DataFrame:
+         end_id: int = 1, capacity: int = 2048, special_tokens: dict[str, int] | None = None) -> DataFrame:
     """Pack the tokens of every document, ``end_id`` appended, into sequences.
 
     ``ranks_path`` is a file of byte-pair ranks that every executor can open.
@@ -129,12 +132,13 @@ def pack(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_colum
 
     A null or empty text is a document of ``end_id`` alone. Rows with null or
     repeated ids are packed one by one. An empty table gives an empty result.
-    Strings that name special tokens are ordinary text. Other columns are
-    ignored.
+    Each string in ``special_tokens`` becomes its id; without them such strings
+    are ordinary text. Other columns are ignored.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
+    known = tuple((special_tokens or {}).items())
     return source.mapInArrow(
-        lambda it: _pack(it, ranks_path, end_id, capacity),
+        lambda it: _pack(it, ranks_path, end_id, capacity, known),
         f"id {id_type}, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary",
     ).withColumnRenamed("id", id_column)
