@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm.decontamination import without_benchmark
-from vitrina.llm.jobs import table, token_ranks
+from vitrina.llm.jobs import special_tokens, table, token_ranks
 from vitrina.llm.line_runs import without_repeated_runs
 from vitrina.llm.near_duplicates import distinct_documents
 from vitrina.llm.packing import pack
@@ -24,9 +24,14 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of repeated line runs, and documents of which nothing is left."""
-    left = without_repeated_runs(docs).where("removed_lines = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
-    n_chars = F.when(F.col("removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    """Delete later copies of repeated line runs, and documents of which nothing is left.
+
+    Documents that were empty before stay, and repeated rows are treated alike.
+    """
+    count = "removed" + "_" * max(map(len, docs.columns))  # no column has this name
+    left = without_repeated_runs(docs, count_column=count).where(
+        (F.col(count) == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    n_chars = F.when(F.col(count) > 0, F.length("text")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -42,7 +47,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the tokens of all documents into sequences."""
-    return pack(docs, token_ranks())
+    return pack(docs, token_ranks(), special_tokens=special_tokens())
 
 
 STAGES = [
