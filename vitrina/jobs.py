@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina import schemas as S
-from vitrina.plans import conversion, customers, dimensions, inventory, profiling, quality, quarantine, replenishment
+from vitrina.plans import attribution, conversion, customers, daily_sketches, dimensions, inventory, moments, profiling, quality
+from vitrina.plans import quarantine, replenishment
 from vitrina.plans import returns as returns_plans
-from vitrina.plans import sales, trends
+from vitrina.plans import sales, similar_names, trends
 from vitrina.plans.incremental import replace_partitions
 from vitrina.session import is_local, scratch_path
 from vitrina.sources.landing import ANALYTICS, CLEAN, Lake, StoredSources, open_sources, stored_rows, write_table
@@ -669,3 +670,47 @@ def rotacion_inventario(spark: SparkSession, source_dir: str) -> DataFrame:
     """Inventory turnover per product and store over the last 30 days."""
     src = open_sources(spark, source_dir)
     return inventory.rotacion_inventario(src.clean(S.STOCK), _fact(src), sale_anchor=_sale_day(src))
+
+
+def stock_al_vender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sale with the last stock count before it, to find sales that the count could not cover."""
+    src = open_sources(spark, source_dir)
+    return moments.stock_al_vender(_fact(src), src.clean(S.STOCK))
+
+
+def alarmas_ventas_tienda(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a store recorded far fewer sales than usual for that weekday."""
+    return moments.alarmas_ventas_tienda(_fact(open_sources(spark, source_dir)))
+
+
+def atribucion_canales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conversions credited to visit channels by what would be lost without each."""
+    src = open_sources(spark, source_dir)
+    return attribution.atribucion_canales(
+        src.clean(S.VISITS, ["id_visita", "id_miembro", "fec_visita", "canal_visita"]), _fact(src))
+
+
+def conversion_rango_fechas(spark: SparkSession, source_dir: str, desde: dt.date | None = None,
+                            hasta: dt.date | None = None, summaries: str | None = None) -> DataFrame:
+    """Conversion per channel and category from ``desde`` to ``hasta``, by default the last 30 days with visits.
+
+    ``summaries`` is a stored table of daily summaries; without it, it is first
+    made from the visits and sales, below the shared checkpoint folder.
+    """
+    if summaries is None:
+        src = open_sources(spark, source_dir)
+        summaries = scratch_path(spark, "daily-summaries")
+        visits = src.clean(S.VISITS, ["art_id", "fec_visita", "canal_visita", "id_miembro"])
+        daily_sketches.daily_summaries(visits, _fact(src), src.dimension(S.PRODUCTS)).repartition("fecha").sortWithinPartitions(
+            "fecha").write.parquet(summaries)
+    stored = spark.read.parquet(summaries)
+    last = hasta or stored.where("visitas > 0").agg(F.max("fecha")).first()[0] or dt.date.min
+    return daily_sketches.conversion_between(stored, desde or last - dt.timedelta(days=29 if last > dt.date.min else 0), last)
+
+
+def nombres_similares(spark: SparkSession, source_dir: str, umbral: float = 0.8) -> DataFrame:
+    """Suppliers and products that were probably entered twice under slightly different names."""
+    src = open_sources(spark, source_dir)
+    suppliers = src.raw(S.SUPPLIERS).select(F.lit(S.SUPPLIERS).alias("tabla"), F.col("id_proveedor").alias("id"), F.col("razon_social").alias("nombre"))
+    products = src.raw(S.PRODUCTS).select(F.lit(S.PRODUCTS).alias("tabla"), F.col("art_id").alias("id"), F.col("desc_art").alias("nombre"))
+    return similar_names.similar_names(suppliers.union(products), umbral)
