@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrina import jobs
 from vitrina import schemas as S
-from vitrina.erasure import TABLES, erase_members
+from vitrina.erasure import erase_members, member_tables
 from vitrina.plans.models import evaluacion_pronostico
 from vitrina.plans.replenishment import plan_abastecimiento
 from vitrina.refresh import ANALYTICS_TABLES, daily_refresh, rebuild_analytics_layer
@@ -46,8 +46,16 @@ def test_rebuild_reads_the_clean_layer_only(spark, lake, tmp_path):
 
 def test_erased_members_are_in_no_table(spark, lake, tmp_path):
     copy = Lake(str(tmp_path))
-    for layer, name in TABLES:
+    tables = member_tables(spark, lake)
+    assert len(tables) == 9 and tables[-2:] == [(CLEAN, S.MEMBERS), (RAW, S.MEMBERS)]
+    for layer, name in tables:
         write_table(spark.read.parquet(lake.path(layer, name)), copy.path(layer, name))
+    # Tables that other jobs keep in the same lake, one of them in partitions.
+    scores = spark.read.parquet(copy.path(ANALYTICS, "fact_rfm_clientes"))
+    scores.withColumn("fecha_corte", F.lit(AS_OF)).write.partitionBy("fecha_corte").parquet(copy.path(ANALYTICS, "history"))
+    write_table(spark.read.parquet(copy.path(CLEAN, S.VISITS)), copy.path("checked", S.VISITS))
+    tables = member_tables(spark, copy)
+    assert len(tables) == 11
     inactive = spark.read.parquet(copy.path(RAW, S.MEMBERS)).where("not activo").select("id_miembro")
     ids = {r[0] for r in inactive.collect()}
     net = spark.read.parquet(copy.path(ANALYTICS, "fact_ventas")).agg(F.sum("vr_venta_neto")).first()
@@ -57,16 +65,20 @@ def test_erased_members_are_in_no_table(spark, lake, tmp_path):
     n_sales = sales.count()
     write_table(sales, copy.path("erasure/raw", S.SALES))
     (tmp_path / RAW / f"{S.SALES}.parquet" / "_SUCCESS").unlink()
+    # A run that stopped before it removed the copy of a complete table.
+    write_table(spark.read.parquet(copy.path(CLEAN, S.SALES)), copy.path("erasure/clean", S.SALES))
 
     first = erase_members(spark, copy.root, inactive).collect()
-    assert len(first) == 9 and sum(r.filas_borradas for r in first) > 0 and sum(r.filas_anonimizadas for r in first) > 0
-    for layer, name in TABLES:
+    assert len(first) == 11 and sum(r.filas_borradas for r in first) > 0 and sum(r.filas_anonimizadas for r in first) > 0
+    for layer, name in tables:
         left = spark.read.parquet(copy.path(layer, name)).select("id_miembro").distinct().collect()
         assert not ids & {r[0] for r in left}
+    assert not list(tmp_path.glob("erasure/*/*.parquet"))
+    assert [p.name for p in (tmp_path / ANALYTICS / "history.parquet").glob("fecha*")] == [f"fecha_corte={AS_OF}"]
     assert spark.read.parquet(copy.path(RAW, S.SALES)).count() == n_sales
     assert spark.read.parquet(copy.path(ANALYTICS, "fact_ventas")).agg(F.sum("vr_venta_neto")).first() == net
     again = erase_members(spark, copy.root, spark.createDataFrame([(i,) for i in ids], "id_miembro long")).collect()
-    assert [(r.filas_borradas, r.filas_anonimizadas) for r in again] == [(0, 0)] * 9
+    assert [(r.filas_borradas, r.filas_anonimizadas) for r in again] == [(0, 0)] * 11
     assert [r.filas_restantes for r in again] == [r.filas_restantes for r in first]
 
 

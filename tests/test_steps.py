@@ -37,6 +37,16 @@ def test_landing_takes_every_table_and_refuses_changed_sources(spark, landing, t
         land_raw_sources(spark, landing, lake)
 
 
+def test_one_changed_file_stops_landing(spark, landing, tmp_path):
+    stores = spark.read.parquet(f"{landing}/mstr_tiendas.parquet")
+    stores.drop("id_pais").limit(6).coalesce(1).write.mode("append").parquet(f"{landing}/mstr_tiendas.parquet")
+    with pytest.raises(SchemaMismatchError):
+        land_raw_sources(spark, landing, Lake(f"{tmp_path}/lake"))
+    with pytest.raises(SchemaMismatchError):
+        jobs.daily_refresh(spark, landing, f"{tmp_path}/lake")
+    assert not (tmp_path / "lake").exists()
+
+
 def test_refresh_refuses_a_missing_source(spark, data_dir, tmp_path):
     for name in schemas.SOURCE_TABLES[:-1]:
         spark.read.parquet(f"{data_dir}/odd/{name}.parquet").limit(5).write.parquet(f"{tmp_path}/in/{name}.parquet")

@@ -54,6 +54,13 @@ def list_parquet_tables(spark: SparkSession, folder: str) -> list[str]:
     return sorted(names)
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly below ``folder`` that are no tables."""
+    fs, path = _fs_and_path(spark, folder)
+    names = (status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory())
+    return sorted(name for name in names if not name.endswith(".parquet"))
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     fs, path = _fs_and_path(spark, uri)
     return bool(fs.exists(path))

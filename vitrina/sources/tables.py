@@ -9,11 +9,13 @@ hint only when their measured size proves them small.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from vitrina import schemas
 from vitrina.operators.cleaning import clean_table, protect_columns
@@ -25,6 +27,8 @@ DEFAULT_BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 # Columns hashed in the clean layer of the member table.
 MEMBER_PROTECTED_COLUMNS = ("genero", "rango_edad")
 
+FOOTERS_AT_ONCE = 16  # files of a table whose schemas are read together
+
 FILE_ORDER_COLUMNS = ("_file_path", "_row_index")
 
 
@@ -59,18 +63,32 @@ def check_schema(name: str, stored, declared) -> None:
             f"source {name!r} has columns {got}, expected {want}")
 
 
+def _file_schemas(spark: SparkSession, path: str) -> Iterator[StructType]:
+    """The schema of every file of a table. Only footers are read, several at once."""
+    table = spark.read.parquet(path)
+    files = table.inputFiles()
+    if len(files) < 2:
+        yield table.schema
+        return
+    reader = spark.read.option("basePath", path)
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        yield from pool.map(lambda file: reader.parquet(file).schema, files)
+
+
 def read_declared(spark: SparkSession, path: str, name: str,
                   validate: bool = True) -> DataFrame:
     """Read one source table with its declared schema.
 
-    With ``validate`` the stored schema (Parquet footer) must equal the
-    declared one; otherwise :class:`SchemaMismatchError` is raised.
+    With ``validate`` the schema of every stored file (Parquet footer) must equal
+    the declared one; otherwise :class:`SchemaMismatchError` is raised. Spark itself
+    looks at one file only, and fills a column that another one lacks with nulls.
     """
     declared = schemas.SOURCE_SCHEMAS[name]
     if validate:
         version = _fingerprint(spark, path)
         if version not in _VALIDATED:
-            check_schema(name, spark.read.parquet(path).schema, declared)
+            for stored in _file_schemas(spark, path):
+                check_schema(name, stored, declared)
             _VALIDATED.add(version)
     return spark.read.schema(declared).parquet(path)
 
