@@ -11,7 +11,7 @@ from vitrina.llm import decontamination as dc
 from vitrina.llm import licences
 from vitrina.llm.licences import LICENCES, known_licences, licence_matches
 from vitrina.llm.line_runs import without_repeated_runs
-from vitrina.llm.quality_rules import quality
+from vitrina.llm.quality_rules import quality, thresholds
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -50,6 +50,30 @@ def test_quality_thresholds_follow_the_group(spark):
     assert [kept[i] for i in range(320)] == [True] * 300 + [False] * 20
 
 
+def test_quality_limits_follow_sources_of_any_size(spark):
+    # A source of code has symbols in every word; in a source of prose that is junk.
+    r = random.Random(9)
+    code = [" ".join(w + "%%" for w in prose(r, 100).split()) for _ in range(703)]
+    sources = [("large", c) for c in code[:700]] + [("prose", prose(r, 100)) for _ in range(900)] + [("prose", c) for c in code[700:]]
+    rows = [(i, text, "en", source) for i, (source, text) in enumerate(sources)]
+    kept = {x["doc_id"]: x["kept"] for x in quality(spark.createDataFrame(
+        rows, "doc_id bigint, text string, lang string, source string")).collect()}
+    assert all(kept[i] for i in range(1600)) and not any(kept[i] for i in range(1600, 1603))
+
+
+def test_quality_limits_change_little_with_one_document(spark):
+    def limits(n):
+        r = random.Random(10)
+        rows = [(i, prose(r, 100), "en", "small") for i in range(n)]
+        rows += [(1000 + i, " ".join(w + "%" * (i % 3) for w in prose(r, 100).split()), "en", "other") for i in range(600)]
+        kinds = "doc_id bigint, text string, lang string, source string"
+        measured = quality(spark.createDataFrame(rows, kinds)).join(spark.createDataFrame(rows, kinds).drop("text"), "doc_id")
+        return {x["for_source"]: x["most_symbols_per_word"] for x in thresholds(measured).collect()}["small"]
+
+    sizes = [limits(n) for n in (99, 100, 499, 500, 501)]
+    assert abs(sizes[0] - sizes[1]) < 0.05 and max(sizes[2:]) - min(sizes[2:]) < 0.02 and sizes[0] > sizes[2]
+
+
 def without_later_runs(texts, min_words):
     """Every run of lines with enough words that occurred before, found by trying all runs."""
     places = defaultdict(list)
@@ -109,6 +133,17 @@ def test_benchmark_items_are_found_despite_edits(spark):
     assert {x["first_word"] for x in rows if x["doc_id"] == 1} == {40}
 
 
+def test_short_items_and_items_without_spaces(spark):
+    r = random.Random(11)
+    items = ["Zyxwvut", "one rare quartet here", "今日は天気がいいので散歩に行きましょう", "วันนี้อากาศดีมาก", "漢字", None, "...", ""]
+    texts = [prose(r, 40) + " (zyxwvut!) " + prose(r, 9), "one rare\nquartet, here", "前の文。今日は天気がいいので散歩に行きましょう。次の文", "ก่อน วันนี้อากาศดีมาก",
+             "漢 字 and 漢字", "one rare quartet there", "今日は", prose(r, 60), "Zyxwvuts", ""]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    rows = dc.benchmark_matches(table(spark, texts), bench).collect()
+    assert {(x["doc_id"], x["item_id"]) for x in rows} == {(0, 0), (1, 1), (2, 2), (3, 3), (4, 4)}
+    assert next(x["first_word"] for x in rows if not x["doc_id"]) == 40
+
+
 def test_licences_in_other_spelling(spark):
     mit = LICENCES[0][1]
     texts = [

@@ -42,7 +42,7 @@ def test_repeated_and_unnamed_rows_share_a_group(spark):
 
 def test_benchmark_rows_without_use(spark):
     docs = odd_documents(spark)
-    items = spark.createDataFrame([(1, None), (2, ""), (3, "too short"), (None, docs.first()["text"])], ITEMS)
+    items = spark.createDataFrame([(1, None), (2, ""), (3, "words in none"), (None, docs.first()["text"])], ITEMS)
     assert benchmark_matches(docs, items).count() == 0
     assert benchmark_matches(docs, items.limit(0)).count() == 0
     assert without_benchmark(docs, items).count() == docs.count()
@@ -58,6 +58,14 @@ def test_stages_keep_the_columns(spark, stage, tmp_path):
         assert stage is corpus_pipeline.packing or result.columns == docs.columns
 
 
+def test_resharding_carries_odd_and_repeated_rows(spark, tmp_path):
+    docs = odd_documents(spark)
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    found = reshard(spark, f"{tmp_path}/documents.parquet", 4)
+    assert found.columns == [*docs.columns, "_shard", "_slot"]
+    assert found.drop("_shard", "_slot").exceptAll(docs).isEmpty() and found.count() == docs.count()
+
+
 def test_empty_tables(spark, tmp_path):
     empty = spark.createDataFrame([], SCHEMA)
     empty.write.parquet(f"{tmp_path}/documents.parquet")

@@ -154,6 +154,13 @@ CAPTURES = ("record_id bigint, url string, captured_at timestamp, status int, he
             "payload_digest string")
 
 
+def test_long_values_are_candidates_as_a_whole(spark):
+    r = random.Random(12)
+    long = "".join(r.choices("abcXYZ019!%", k=260))  # made up for the test
+    docs = spark.createDataFrame([(1, f'password = "{long}"', "a"), (2, f"secret: {long} next", "a")], "doc_id bigint, text string, source string")
+    assert [x["value"] for x in candidates(docs, "doc_id", "text", "source").collect()] == [long, long]
+
+
 def test_revisits_match_a_search_through_all_captures(spark):
     r = random.Random(6)
     start = datetime(2024, 1, 1)

@@ -52,10 +52,16 @@ class _Benchmark:
     """Items of one pass, with their shingle weights and the fingerprint index."""
 
     def __init__(self, items: list[Row]) -> None:
-        w = words(pa.array([i["text"] for i in items], pa.string()), NOT_ALPHANUMERIC, fold_case=True)
+        w = words(pa.array([i["text"] for i in items], pa.string()), NOT_ALPHANUMERIC, fold_case=True, single_letters=True)
         usable = np.flatnonzero(w.counts >= SHINGLE)
+        # A shorter item is one shingle, and found where exactly that stands.
+        self.short = {n: {} for n in range(1, SHINGLE)}
+        for i in np.flatnonzero((w.counts > 0) & (w.counts < SHINGLE)).tolist():
+            n = int(w.counts[i])
+            own = chained(w.hashes[w.first[i]:w.first[i + 1]], n)[0]
+            self.short[n].setdefault(int(own), []).append(len(usable) + i)
         runs = chained(w.hashes, SHINGLE)
-        self.names = [items[i]["id"] for i in usable]
+        self.names = [items[i]["id"] for i in usable] + [i["id"] for i in items]
         self.lengths = w.counts[usable] - SHINGLE + 1  # in shingles
         self.sets = [np.unique(runs[a:a + n]) for a, n in zip(w.first[usable], self.lengths)]
         self.known, used = (np.unique(np.concatenate(self.sets), return_counts=True) if len(usable)
@@ -127,11 +133,19 @@ def _search(batches: Iterator[pa.RecordBatch], benchmark: _Benchmark, least: flo
 
 def _found(piece: pa.RecordBatch, benchmark: _Benchmark, least: float) -> dict[tuple[int, int], tuple]:
     """The best window for each text and item that reach the threshold."""
-    w = words(piece.column("text"), NOT_ALPHANUMERIC, fold_case=True)
+    w = words(piece.column("text"), NOT_ALPHANUMERIC, fold_case=True, single_letters=True)
     runs = chained(w.hashes, SHINGLE)
     weights, known = benchmark.weigh(runs)
     hits = np.flatnonzero(known)
     best: dict[tuple[int, int], tuple] = {}
+    for n, short in benchmark.short.items():
+        if short:
+            own = chained(w.hashes, n)
+            for at in np.flatnonzero(np.isin(own, np.array(list(short), np.uint64))).tolist():
+                row = int(np.searchsorted(w.first, at, side="right")) - 1
+                if at + n <= w.first[row + 1]:
+                    for item in short[int(own[at])]:
+                        best.setdefault((row, item), (row, benchmark.names[item], at - int(w.first[row]), n, 1.0))
     if not len(hits):
         return best
     # Positions that a window with a hit can cover.
@@ -172,7 +186,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
     that window, ``similarity``, and ``row``, a hash of id and text that names
     the row.
 
-    Items with a null text or under five words match nothing; items with equal
+    Each letter of Chinese, Japanese and Thai is a word, since they have no spaces.
+    Items of fewer than five words match where exactly their words stand in a row,
+    items with a null text or without words match nothing, and items with equal
     texts each match. Documents with a null or empty text match nothing, and
     repeated rows each give their own matches. An empty table on either side
     gives an empty result. Other columns are ignored.
@@ -199,6 +215,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in which no benchmark item occurs."""
+    """The rows of ``docs`` in which no benchmark item occurs.
+
+    Null and empty texts stay, repeated rows stay or go together, an empty table on
+    either side leaves ``docs`` as it is.
+    """
     leaked = benchmark_matches(docs, benchmark).select("row").distinct()
     return docs.join(leaked, F.xxhash64(docs["doc_id"], docs["text"]) == leaked["row"], "left_anti")

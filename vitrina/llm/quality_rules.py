@@ -2,8 +2,10 @@
 
 Fixed cutoffs suit no corpus that mixes languages and sources. Here every
 (language, source) keeps a quantile sketch of each text measure. Sketches merge,
-so a source too small for thresholds of its own uses the merged sketch of its
-language, or of the whole corpus. A document is rejected if a measure lies far
+so the limits of a language and of the whole corpus come from the same ones. The
+limits of a source are mixed with those of its language, and these with those of
+the corpus, by numbers of documents: the more documents a group has, the more its
+own limits count, and no single document changes them much. A document is rejected if a measure lies far
 above the upper quartile of its group, counted in quartile distances.
 """
 
@@ -31,7 +33,7 @@ MEASURES = {
     "repeated_words": 0.09,
 }
 QUARTILE_DISTANCES = 5.0
-LEAST_DOCUMENTS = 500  # a smaller group uses its language's thresholds
+PRIOR_DOCUMENTS = 100  # documents that the limits of the wider group count for
 
 
 def _within(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -113,8 +115,8 @@ def _limits(sketches: DataFrame, suffix: str) -> list[Column]:
 def thresholds(measured: DataFrame) -> DataFrame:
     """One row per language and source with the limit of every measure.
 
-    Groups under ``LEAST_DOCUMENTS`` take the limits of their language, and
-    languages under it those of the corpus, from merged sketches.
+    A group's own limits weigh as much as it has documents, those of its language
+    as much as ``PRIOR_DOCUMENTS``; a language's are mixed with the corpus's alike.
     """
     merged = [F.kll_merge_agg_double(name).alias(name) for name in MEASURES]
     total = F.sum("documents").alias("documents")
@@ -126,11 +128,14 @@ def thresholds(measured: DataFrame) -> DataFrame:
     overall = overall.select(*_limits(overall, "")).first() or dict.fromkeys(MEASURES)
     by_lang = by_lang.withColumnsRenamed({"lang": "of", "documents": "in_lang"})
     by_source, by_lang = by_source.select(*_limits(by_source, "")), by_lang.select(*_limits(by_lang, "_lang"))
-    enough, enough_in_lang = F.col("documents") >= LEAST_DOCUMENTS, F.col("in_lang") >= LEAST_DOCUMENTS
+
+    def mixed(own: str, documents: str, wider: Column) -> Column:
+        share = F.col(documents) / (F.col(documents) + PRIOR_DOCUMENTS)
+        return share * F.col(own) + (1 - share) * wider
+
     return by_source.join(by_lang, F.col("lang").eqNullSafe(F.col("of"))).select(
         F.col("lang").alias("for_lang"), F.col("source").alias("for_source"),
-        *(F.when(enough, F.col(m)).when(enough_in_lang, F.col(m + "_lang")).otherwise(F.lit(overall[m])).alias("most_" + m)
-          for m in MEASURES))
+        *(mixed(m, "documents", mixed(m + "_lang", "in_lang", F.lit(overall[m]))).alias("most_" + m) for m in MEASURES))
 
 
 def quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -166,6 +171,10 @@ def quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`quality` keeps, with all their columns."""
+    """The rows of ``docs`` that :func:`quality` keeps, with all their columns.
+
+    Null and empty texts go, repeated rows stay or go together, an empty table
+    gives an empty result.
+    """
     good = quality(docs).where("kept").select("row")
     return docs.join(good, F.xxhash64(docs["doc_id"], docs["text"]) == good["row"], "left_semi")

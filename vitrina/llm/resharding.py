@@ -28,6 +28,7 @@ from vitrina.session import scratch_path
 
 ROW_BYTES = 16  # what a row takes besides its text
 BLOCK_BYTES = 16 * 1024 * 1024
+BROADCAST_BLOCKS = 250_000  # about 30 MB of file names and numbers
 
 
 class Transfer(NamedTuple):
@@ -77,15 +78,15 @@ def divided(sizes: np.ndarray, shards: Sequence[int], wanted: Sequence[int]) ->
     return out
 
 
-def _dealt(rows: pa.Table, shares: pa.Table) -> pa.Table:
-    """The rows of one block with the shard and the place in the block's share of it."""
-    rows = rows.sort_by("_at")
-    shard = divided(rows["_size"].to_numpy(), shares["shard"].to_pylist(), shares["wanted"].to_pylist())
+def _dealt(rows: pa.Table, shares: pa.Table, at: str, size: str) -> pa.Table:
+    """The rows of one block with the place in the block's share of a shard, and the shard."""
+    rows = rows.sort_by(at)
+    shard = divided(rows[size].to_numpy(), shares["shard"].to_pylist(), shares["wanted"].to_pylist())
     order = np.argsort(shard, kind="stable")
     _, first, counts = np.unique(shard[order], return_index=True, return_counts=True)
     place = np.arange(len(order)) - np.repeat(first, counts)
-    rows = rows.take(pa.array(order)).drop_columns(["_at", "_size"])
-    return rows.append_column("_place", pa.array(place)).append_column("_shard", pa.array(shard[order]))
+    rows = rows.take(pa.array(order)).drop_columns([at, size])
+    return rows.append_column("place", pa.array(place)).append_column("shard", pa.array(shard[order]))
 
 
 def reshard(spark: SparkSession, source: str, shards: int, text_column: str = "text",
@@ -98,41 +99,56 @@ def reshard(spark: SparkSession, source: str, shards: int, text_column: str = "t
     all columns, ``_shard``, and ``_slot``, the row's number in its shard
     from 0 without gaps.
 
+    Blocks that go to one shard as a whole are written where they are read. Only
+    the rows of divided blocks, at most one for each transfer, are brought together.
+
     Null columns and repeated rows are carried along. An empty table gives an
-    empty result. Columns of ``source`` may not be called ``_shard``, ``_slot``,
-    ``_place``, ``_size``, ``_at``, ``_old`` or ``_block``.
+    empty result. Columns of ``source`` called ``_shard`` or ``_slot`` are left out.
     """
-    table = spark.read.parquet(source)
-    size = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long") + ROW_BYTES
-    placed = table.select("*", F.col("_metadata.file_path").alias("_old"),
-                          F.col("_metadata.row_index").alias("_at"), size.alias("_size"))
-    files = [tuple(r) for r in placed.groupBy("_old").agg(F.sum("_size"), F.count("*")).orderBy("_old").collect()]
+    table = spark.read.parquet(source).drop("_shard", "_slot")
+    longest = "_" * max(map(len, table.columns))
+    old, at, size, block, place = (longest + name for name in ("old", "at", "size", "block", "place"))  # no column is called so
+    row_size = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long") + ROW_BYTES
+    placed = table.select("*", F.col("_metadata.file_path").alias(old), F.col("_metadata.row_index").alias(at), row_size.alias(size))
+    files = [tuple(r) for r in placed.groupBy(old).agg(F.sum(size), F.count("*")).orderBy(old).collect()]
     total, rows = sum(f[1] for f in files), sum(f[2] for f in files)
     capacities = [total // shards + (i < total % shards) for i in range(shards)]
     plan = spark.createDataFrame(
         [(files[t.old][0], *t[1:]) for t in transfers([f[1] for f in files], capacities)],
-        "_old string, low bigint, high bigint, shard bigint")
+        f"{old} string, low bigint, high bigint, shard bigint")
 
     block_rows = max(1, BLOCK_BYTES * rows // max(total, 1))
-    placed = placed.withColumn("_block", F.floor(F.col("_at") / block_rows))
-    blocks = placed.groupBy("_old", "_block").agg(F.sum("_size").alias("bytes"))
-    start = F.coalesce(F.sum("bytes").over(Window.partitionBy("_old").orderBy("_block").rowsBetween(
+    placed = placed.withColumn(block, F.floor(F.col(at) / block_rows))
+    blocks = placed.groupBy(old, block).agg(F.sum(size).alias("bytes"))
+    start = F.coalesce(F.sum("bytes").over(Window.partitionBy(old).orderBy(block).rowsBetween(
         Window.unboundedPreceding, -1)), F.lit(0))
     wanted = F.least("high", F.col("start") + F.col("bytes")) - F.greatest("low", "start")
     shares = stored(
-        blocks.withColumn("start", start).join(plan, "_old").withColumn("wanted", wanted)
-        .where("wanted > 0").groupBy("_old", "_block", "shard").agg(F.sum("wanted").alias("wanted")),
+        blocks.withColumn("start", start).join(plan, old).withColumn("wanted", wanted)
+        .where("wanted > 0").groupBy(old, block, "shard").agg(F.sum("wanted").alias("wanted"))
+        .withColumn("shares", F.count("*").over(Window.partitionBy(old, block))),
         "shares")
+
+    # One row for each block: small beside the rows, and broadcast up to a known number.
+    alone = shares.where("shares = 1").select(old, block, "shard")
+    alone = F.broadcast(alone) if alone.count() <= BROADCAST_BLOCKS else alone
+    whole = placed.join(alone, [old, block]).select(
+        *(placed[c] for c in table.columns), old, block, (F.col(at) - F.col(block) * block_rows).alias(place), F.col("shard").alias("_shard"))
+    several = shares.where("shares > 1")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema)
-    dealt = placed.groupBy("_old", "_block").cogroup(shares.groupBy("_old", "_block")).applyInArrow(
-        _dealt, f"{fields}, _old string, _block bigint, _place bigint, _shard bigint")
+    parts = placed.join(F.broadcast(several.select(old, block).distinct()), [old, block], "left_semi").select(placed.columns)
+    names = [*table.columns, old, block, place, "_shard"]
+    dealt = parts.groupBy(old, block).cogroup(several.groupBy(old, block)).applyInArrow(
+        lambda rows, own: _dealt(rows, own, at, size).rename_columns(names),
+        f"{fields}, {old} string, {block} bigint, {place} bigint, _shard bigint")
     path = target or scratch_path(spark, "shards")
-    dealt.write.partitionBy("_shard").parquet(path)
+    every = whole.union(dealt)
+    every.write.partitionBy("_shard").parquet(path)
 
-    written = spark.read.schema(dealt.schema).parquet(path)
-    group = ["_shard", "_old", "_block"]
-    before = Window.partitionBy("_shard").orderBy("_old", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    written = spark.read.schema(every.schema).parquet(path)
+    group = ["_shard", old, block]
+    before = Window.partitionBy("_shard").orderBy(old, block).rowsBetween(Window.unboundedPreceding, -1)
     offsets = stored(written.groupBy(*group).count().select(
-        *group, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset")), "offsets")
-    return written.join(offsets, group).select(
-        *table.columns, "_shard", (F.col("_offset") + F.col("_place")).alias("_slot"))
+        *group, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset_")), "offsets")
+    return written.join(offsets.withColumnRenamed("offset_", longest + "offset"), group).select(
+        *table.columns, "_shard", (F.col(longest + "offset") + F.col(place)).alias("_slot"))

@@ -44,8 +44,9 @@ DICTIONARY = frozenset(
 # A value assigned to a credential word: in quotes, or up to the next white space.
 _NAMED = re.compile(
     rb"""(?i)(?:token|secret|passw|pwd|passphrase|api.?key|access.?key|auth|bearer|credential|private)[\w-]{0,40}["']?[ \t]*\Z""")
+_BEGINS = re.compile(rb"""(?::=|=>|[=:])[ \t]*["']?[^\s"'][^\r\n"']{4}""")
 _VALUE = re.compile(
-    rb"""(?::=|=>|[=:])[ \t]*(?:"([^"\r\n]{6,200})"|'([^'\r\n]{6,200})'|([^\s"'][^\s"']{4,198}[^\s"',;])(?=[\s"',;]|\Z))""")
+    rb"""(?::=|=>|[=:])[ \t]*(?:"([^"\r\n]{6,})"|'([^'\r\n]{6,})'|([^\s"'][^\s"']{4,}[^\s"',;])(?=[\s"',;]|\Z))""")
 
 _CREDENTIAL = re.compile(r"(?i)\b\w*(?:token|secret|passw|pwd|api.?key|access.?key|auth|bearer|credential|private)\w*")
 _IDENTIFIER = re.compile(
@@ -80,8 +81,11 @@ def _spans(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
     upto = 0
     for at in np.flatnonzero((data == ord("=")) | (data == ord(":"))).tolist():
         low, high = offsets[np.searchsorted(offsets, at, side="right") - 1:][:2].tolist()
-        value = _VALUE.match(whole, at, high) if at >= upto else None
-        if value and _NAMED.search(whole[max(low, at - CONTEXT_BYTES):at]):
+        # Only a named value is read to its end, which may be far.
+        if at < upto or not _BEGINS.match(whole, at, high) or not _NAMED.search(whole[max(low, at - CONTEXT_BYTES):at]):
+            continue
+        value = _VALUE.match(whole, at, high)
+        if value:
             start, upto = value.span(value.lastindex)
             spans[start] = upto
     taken = sorted(spans.items())

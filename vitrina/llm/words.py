@@ -119,9 +119,32 @@ def sequence_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return mix((total[ends] - total[starts]) * _powers_of(_INVERSE, len(codes) + 1)[starts])
 
 
-def words(column: pa.Array, separators: np.ndarray = WHITE_SPACE, fold_case: bool = False) -> Words:
-    """The words of every text; ``fold_case`` treats A-Z as a-z."""
+def _single_letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last bytes of letters in scripts without spaces: Chinese, Japanese and Thai."""
+    first = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    thai = np.flatnonzero(data == 0xE0)
+    thai = thai[np.isin(data[thai + 1], (0xB8, 0xB9))]
+    first = np.concatenate([first, thai])
+    return first, first + 2
+
+
+def words(column: pa.Array, separators: np.ndarray = WHITE_SPACE, fold_case: bool = False,
+          single_letters: bool = False) -> Words:
+    """The words of every text; ``fold_case`` treats A-Z as a-z.
+
+    With ``single_letters`` each letter of a script without spaces is a word.
+    """
     data, offsets = text_buffer(column)
+    if single_letters and len(data):
+        first, last = _single_letters(data)
+        if len(first):
+            inside = ~separators[data]
+            starts, ends = runs_of(inside, offsets)
+            starts = np.union1d(starts, np.concatenate([first, (last + 1)[np.append(inside, False)[last + 1]]]))
+            # A word ends where the next one begins, or where the run does.
+            run_end = ends[np.searchsorted(ends, starts, side="right")]
+            ends = np.minimum(run_end, np.append(starts[1:], len(data)))
+            return Words(data, offsets, starts, ends, span_hashes(data, starts, ends, fold_case), np.searchsorted(starts, offsets))
     starts, ends = runs_of(~separators[data], offsets) if len(data) else (np.empty(0, np.int64),) * 2
     return Words(data, offsets, starts, ends, span_hashes(data, starts, ends, fold_case),
                  np.searchsorted(starts, offsets))
