@@ -36,6 +36,7 @@ from vitrina.llm.storage import stored
 # A single character is tried first, so that few places need a look further back.
 _LINE_END = (r"(?<=[.!?\n\u3002\uFF01\uFF1F])"
              r"(?:(?<=[\n\u3002\uFF01\uFF1F])(?:(?<=\n)|(?!\n))|(?=[ \t])(?<=[^.!?\n]{24}[.!?]))")
+BROADCAST_BYTES = 64 * 1024 * 1024
 _SPACE = " \t\n\x0b\x0c\r"
 _SPACES = r"[\x20\x09-\x0D]+"
 _WORD_START = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
@@ -158,7 +159,10 @@ def _without(docs: DataFrame, runs: DataFrame, id_column: str, text_column: str,
 
     ``ends`` is the pattern between the parts of a text that the runs count.
     """
-    cuts = runs.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("runs"))
+    cuts = stored(runs.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("runs")), "cuts")
+    # A small table of cuts goes to the texts; with a larger one the texts are shuffled.
+    size = cuts.agg(F.sum(48 + 32 * F.size("runs"))).first()[0] or 0
+    cuts = F.broadcast(cuts) if size <= BROADCAST_BYTES else cuts
     text, cut = docs[text_column], cuts["runs"]
     lines = F.split(text, ends)
     # What stays: the lines between one run's end and the next one's start.
