@@ -28,6 +28,7 @@ from vitrina.session import scratch_path
 
 ROW_BYTES = 16  # what a row takes besides its text
 BLOCK_BYTES = 16 * 1024 * 1024
+SHARD_BLOCKS = 16  # blocks in a shard at least
 BROADCAST_BLOCKS = 250_000  # about 30 MB of file names and numbers
 
 
@@ -117,7 +118,9 @@ def reshard(spark: SparkSession, source: str, shards: int, text_column: str = "t
         [(files[t.old][0], *t[1:]) for t in transfers([f[1] for f in files], capacities)],
         f"{old} string, low bigint, high bigint, shard bigint")
 
-    block_rows = max(1, BLOCK_BYTES * rows // max(total, 1))
+    # Small beside a shard, so that few blocks are divided.
+    block_bytes = min(BLOCK_BYTES, total // shards // SHARD_BLOCKS)
+    block_rows = max(1, block_bytes * rows // max(total, 1))
     placed = placed.withColumn(block, F.floor(F.col(at) / block_rows))
     blocks = placed.groupBy(old, block).agg(F.sum(size).alias("bytes"))
     start = F.coalesce(F.sum("bytes").over(Window.partitionBy(old).orderBy(block).rowsBetween(
