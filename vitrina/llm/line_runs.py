@@ -18,43 +18,105 @@ A line that occurs once cannot be part of a repeated run. Only repeated lines
 enter the doubling, and lines that occur once cut the sequence into pieces.
 
 Some passages hold too few whole lines: those with long sentences, or without
-full stops. They are looked for in what is left, by words. Of every n words in
-a row the one with the smallest hash is an anchor, and the n words from each
-anchor on are compared. A passage of 2n - 1 words has the same anchor among its
-first n words wherever it stands, so one of its stretches always meets its copy.
+full stops. They are looked for by words. Of every n words in a row the one with
+the smallest hash is an anchor, and the n words from each anchor on are compared.
+A passage of 2n - 1 words has the same anchor among its first n words wherever it
+stands, so one of its stretches always meets its copy.
+
+Lines and anchors are found in one pass over the texts in Arrow tasks, which
+takes a fraction of the time that array functions need for every word. All
+that follows are joins and groupings of hashes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.llm.storage import stored
+from vitrina.llm.words import WHITE_SPACE, pieces, runs_of, sequence_hashes, span_hashes, text_buffer
 
-# Where one line ends and the next begins; nothing is lost between them. A short
-# sentence stays with the next one: alone it would repeat by chance everywhere.
-# A single character is tried first, so that few places need a look further back.
-_LINE_END = (r"(?<=[.!?\n\u3002\uFF01\uFF1F])"
-             r"(?:(?<=[\n\u3002\uFF01\uFF1F])(?:(?<=\n)|(?!\n))|(?=[ \t])(?<=[^.!?\n]{24}[.!?]))")
 BROADCAST_BYTES = 64 * 1024 * 1024
-_SPACE = " \t\n\x0b\x0c\r"
-_SPACES = r"[\x20\x09-\x0D]+"
-_WORD_START = r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])"
+# A shorter sentence stays with the next one: alone it would repeat by chance everywhere.
+SENTENCE_BYTES = 24
 
+_STOPS = np.isin(np.arange(256), list(b".!?\n"))
+# The full stop, exclamation and question mark of Chinese and Japanese, in UTF-8.
+_WIDE_STOPS = [0xE38082, 0xEFBC81, 0xEFBC9F]
 
-# Arrays are exploded by the outer form: the plain one first tests whether they
-# are empty, which would compute every array twice.
 
+def _line_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where lines begin and end; every text begins a line, and nothing is lost between them."""
+    stop = np.flatnonzero(_STOPS[data])
+    begin = np.maximum(np.append(0, stop[:-1] + 1)[:len(stop)], offsets[np.searchsorted(offsets, stop, side="right") - 1])
+    after = data[np.minimum(stop + 1, len(data) - 1)]
+    ends = (data[stop] == ord("\n")) | ((stop - begin >= SENTENCE_BYTES) & ((after == ord(" ")) | (after == ord("\t"))))
+    wide = np.flatnonzero((data == 0x81) | (data == 0x82) | (data == 0x9F))
+    wide = wide[wide >= 2]
+    code = (data[wide - 2].astype(np.int64) << 16) | (data[wide - 1].astype(np.int64) << 8) | data[wide]
+    return np.unique(np.concatenate([offsets, stop[ends] + 1, wide[np.isin(code, _WIDE_STOPS)] + 1]))
 
-def _lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Lines with a word: their document, place, id and number of words."""
-    split = F.transform(F.split(text_column, _LINE_END), lambda line, at: F.struct(at.alias("at"), F.btrim(line, F.lit(_SPACE)).alias("line")))
-    return (
-        docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(id_column).alias("id"),
-                    F.posexplode_outer(F.filter(split, lambda x: x["line"] != "")).alias("n", "x"))
-        .where("x is not null").select("row", "id", "n", F.col("x.at").alias("at"), F.xxhash64("x.line").alias("line"),
-                F.size(F.split("x.line", _SPACES)).cast("long").alias("words"))
-    )
+
+def _anchors(hashes: np.ndarray, left: np.ndarray, n: int) -> np.ndarray:
+    """Words with the smallest hash of ``n`` in a row, if ``n`` words follow from there.
+
+    ``left`` counts the words from each one to the end of its text.
+    """
+    if len(hashes) < n:
+        return np.empty(0, np.int64)
+    place = np.uint64(2**32 - 1)
+    least = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64)
+    # The least of 2, 4, 8 ... keys is that of two halves; two overlapping ones give the least of any number.
+    reach = 1
+    while reach < n:
+        step = min(reach, n - reach)
+        least = np.minimum(least[:-step], least[step:])
+        reach += step
+    found = (least[left[:len(least)] >= n] & place).astype(np.int64)
+    found = found[np.diff(found, prepend=-1) != 0]
+    return found[left[found] >= n]
+
+
+def _marks(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """Lines with a word, and the ``n`` words from each anchor on (``words`` is null for these)."""
+    for batch in batches:
+        for piece in pieces(batch, "text"):
+            data, offsets = text_buffer(piece.column("text"))
+            if not len(data):
+                continue
+            bounds = _line_bounds(data, offsets)
+            starts, ends = runs_of(~WHITE_SPACE[data], bounds)
+            first = np.searchsorted(starts, bounds)
+            line = np.flatnonzero(np.diff(first))
+            if not len(line):
+                continue
+            hashes = span_hashes(data, np.append(starts, starts[first[line]]), np.append(ends, ends[first[line + 1] - 1]))
+            hashes, names = hashes[:len(starts)], hashes[len(starts):]
+
+            text = np.searchsorted(offsets, bounds[line], side="right") - 1
+            number = np.arange(len(line)) - np.searchsorted(text, text)
+
+            upto = np.searchsorted(starts, offsets)
+            left = np.repeat(upto[1:], np.diff(upto)) - np.arange(len(starts))
+            anchor = _anchors(hashes, left, n)
+            anchor_text = np.searchsorted(offsets, starts[anchor], side="right") - 1
+            # A stretch ends where the next word begins, or with the text.
+            follows = np.where(left[anchor] > n, np.append(starts, 0)[anchor + n], offsets[anchor_text + 1])
+
+            owner = np.append(text, anchor_text)
+            begin = np.append(bounds[line], starts[anchor]) - offsets[owner]
+            end = np.append(bounds[line + 1], follows) - offsets[owner]
+            name = np.append(names, sequence_hashes(hashes, anchor, anchor + n))
+            is_line = np.arange(len(owner)) < len(line)
+            count = np.append(np.diff(first)[line], np.zeros(len(anchor), np.int64))
+            yield pa.RecordBatch.from_arrays([
+                piece.column("row").take(pa.array(owner)), piece.column("id").take(pa.array(owner)),
+                pa.array(np.append(number, anchor)), pa.array(begin), pa.array(end), pa.array(name.view(np.int64)),
+                pa.array(count, mask=~is_line)], ["row", "id", "n", "first", "last", "name", "words"])
 
 
 def _runs(lines: DataFrame, min_words: int) -> DataFrame:
@@ -68,15 +130,15 @@ def _runs(lines: DataFrame, min_words: int) -> DataFrame:
     seq = seq.withColumn("before", F.col("upto") - F.col("words"))
     forward = Window.partitionBy("row", "piece").orderBy("before")
     levels = range(min_words.bit_length())
-    seq = seq.withColumn("name0", F.col("line"))
+    seq = seq.withColumn("name0", F.col("name"))
     for k in levels[1:]:
         half = F.lead(f"name{k - 1}", 2 ** (k - 1)).over(forward)
         seq = seq.withColumn(f"name{k}", F.when(half.isNotNull(), F.xxhash64(f"name{k - 1}", half)))
     seq = seq.withColumns({f"back{k}": F.lag(f"name{k}", 2**k - 1).over(forward) for k in levels})
 
     backward = Window.partitionBy("row", "piece").orderBy("upto")
-    ends = F.struct("n", "at", "upto", *(f"back{k}" for k in levels))
-    starts = F.struct("n", "at", "before", *(f"name{k}" for k in levels))
+    ends = F.struct("n", "last", "upto", *(f"back{k}" for k in levels))
+    starts = F.struct("n", "first", "before", *(f"name{k}" for k in levels))
     seq = seq.withColumns({"start": starts, "end": ends})
     seq = seq.withColumn("reach", F.last("end").over(forward.rangeBetween(0, min_words - 1)))
     seq = seq.withColumn("origin", F.first("start").over(backward.rangeBetween(1 - min_words, 0)))
@@ -87,93 +149,56 @@ def _runs(lines: DataFrame, min_words: int) -> DataFrame:
                         for k in reversed(levels)))
     return (
         both.where(F.col("run.end.upto") - F.col("run.start.before") >= min_words)
-        .select("row", "id", F.col("run.start.n").alias("first_n"), F.col("run.start.at").alias("first_line"),
-                F.col("run.end.at").alias("last_line"), name.alias("name"))
+        .select("row", "id", F.col("run.start.first").alias("first"), F.col("run.end.last").alias("last"), name.alias("name"))
         .distinct()
     )
 
 
+def _small(table: DataFrame, row_bytes: int) -> DataFrame:
+    """A stored table, sent to all executors if its rows are few enough for that."""
+    return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
+
+
 def _later_copies(runs: DataFrame) -> DataFrame:
     """Runs whose name an earlier run has, joined where they touch."""
-    place = F.struct("id", "row", "first_n")
-    first = runs.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = runs.join(first, "name").where(place > F.col("first"))
-    in_doc = Window.partitionBy("row").orderBy("first_line", "last_line")
-    so_far = F.max("last_line").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
-    joined = later.withColumn("opens", F.coalesce((F.col("first_line") > so_far + 1).cast("int"), F.lit(1)))
+    place = F.struct("id", "row", "first")
+    original = stored(runs.groupBy("name").agg(F.min(place).alias("original"), F.count("*").alias("copies"))
+                      .where("copies > 1").drop("copies"), "originals")
+    later = runs.join(_small(original, 128), "name").where(place > F.col("original"))
+    in_doc = Window.partitionBy("row").orderBy("first", "last")
+    so_far = F.max("last").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
+    joined = later.withColumn("opens", F.coalesce((F.col("first") > so_far).cast("int"), F.lit(1)))
     return (
         joined.withColumn("run", F.sum("opens").over(in_doc))
-        .groupBy("row", "run").agg(F.min("first_line").alias("first_line"), F.max("last_line").alias("last_line"))
+        .groupBy("row", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
         .drop("run")
     )
 
 
 def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   min_words: int = 24) -> DataFrame:
-    """Maximal runs of lines, of ``min_words`` words or more, that repeat earlier ones.
+    """Maximal runs of lines, of ``min_words`` words or more, and passages that repeat earlier ones.
 
     Earlier means in a document with a smaller id (null first), or further up
     in the same document; that first copy is not returned. Lines are equal if
-    all their characters are, but for white space around them; lines without a word are skipped in comparisons.
-    Returns ``row``, a hash of id and text that names the document row, and the
-    line numbers ``first_line`` and ``last_line``, counted from 0.
+    all their characters are, but for white space around them; lines without a
+    word are skipped in comparisons. Returns ``row``, a hash of id and text that
+    names the document row, and where the run stands in the text's UTF-8 bytes,
+    from ``first`` up to but not including ``last``.
 
     A null or empty text has no runs. Fully repeated rows count as one row and
     share its runs. Other columns are ignored.
     """
-    lines = stored(_lines(docs, id_column, text_column), "lines")
-    repeated = lines.groupBy("line").count().where("count > 1").select("line")
-    runs = stored(_runs(lines.join(repeated, "line", "left_semi").dropDuplicates(["row", "n"]), min_words), "runs")
-    return _later_copies(runs)
-
-
-def _stretches(docs: DataFrame, id_column: str, text_column: str, n: int) -> DataFrame:
-    """The ``n`` words from each anchor on, as runs of words."""
-    words = F.split(F.rtrim(text_column, F.lit(_SPACE)), _SPACES)
-    texts = docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(id_column).alias("id"),
-                        F.transform(words, lambda word: F.hash(word)).alias("words"))
-    # The hash of a word above its place: the least of several is the anchor.
-    texts = texts.withColumn("least", F.transform("words", lambda word, at: F.shiftleft(word.cast("long"), 32).bitwiseOR(at.cast("long"))))
-    # The least of 2, 4, 8 ... keys is that of two halves; two overlapping ones give the least of any number.
-    reach = 1
-    while reach < n:
-        step = min(reach, n - reach)
-        left = F.greatest(F.size("least") - step, F.lit(0))
-        texts = texts.withColumn("least", F.zip_with(F.slice("least", 1, left), F.slice("least", step + 1, left), lambda a, b: F.least(a, b)))
-        reach += step
-
-    def place(key: Column) -> Column:
-        return key.bitwiseAND(F.lit(2**32 - 1)).cast("int")
-
-    anchors = F.filter(F.array_distinct("least"), lambda key: place(key) <= F.size("words") - n)
-    # Single words are taken, since a slice would copy the whole text's words for each anchor.
-    named = F.transform(anchors, lambda key: F.struct(
-        place(key).alias("at"), F.xxhash64(*(F.get("words", place(key) + i) for i in range(n))).alias("name")))
-    return texts.select("row", "id", F.explode_outer(named).alias("x")).where("x is not null").select(
-        "row", "id", F.col("x.at").alias("first_n"), F.col("x.at").alias("first_line"),
-        (F.col("x.at") + n - 1).alias("last_line"), F.col("x.name").alias("name"))
-
-
-def _without(docs: DataFrame, runs: DataFrame, id_column: str, text_column: str, ends: str) -> tuple[DataFrame, Column, Column]:
-    """``docs`` joined with their runs, the text without them, and the runs.
-
-    ``ends`` is the pattern between the parts of a text that the runs count.
-    """
-    cuts = stored(runs.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("runs")), "cuts")
-    # A small table of cuts goes to the texts; with a larger one the texts are shuffled.
-    size = cuts.agg(F.sum(48 + 32 * F.size("runs"))).first()[0] or 0
-    cuts = F.broadcast(cuts) if size <= BROADCAST_BYTES else cuts
-    text, cut = docs[text_column], cuts["runs"]
-    lines = F.split(text, ends)
-    # What stays: the lines between one run's end and the next one's start.
-    stays = F.zip_with(
-        F.concat(F.array(F.lit(-1)), cut["last_line"]), F.concat(cut["first_line"], F.array(F.size(lines))),
-        lambda end, start: F.slice(lines, end + 2, start - end - 1))
-    joined = F.array_join(F.flatten(stays), "")
-    # Without the last line, the line break before it separates nothing.
-    joined = F.when(text.endswith("\n"), joined).otherwise(F.regexp_replace(joined, r"\n\z", ""))
-    left = F.when(cut.isNull(), text).otherwise(joined)
-    return docs.join(cuts, F.xxhash64(docs[id_column], text) == cuts["row"], "left"), left, cut
+    source = docs.select(F.xxhash64(id_column, text_column).alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    id_type = source.schema["id"].dataType.simpleString()
+    marks = stored(source.mapInArrow(
+        lambda batches: _marks(batches, min_words),
+        f"row bigint, id {id_type}, n bigint, first bigint, last bigint, name bigint, words bigint"), "marks")
+    lines = marks.where("words is not null")
+    repeated = stored(lines.groupBy("name").count().where("count > 1").select("name"), "repeated")
+    runs = _runs(lines.join(_small(repeated, 32), "name", "left_semi").dropDuplicates(["row", "n"]), min_words)
+    stretches = marks.where("words is null").select(runs.columns)
+    return _later_copies(stored(runs, "runs").unionByName(stretches))
 
 
 def without_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -184,20 +209,29 @@ def without_repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_colum
     wherever its lines and sentences end. Of one with few whole lines, fewer
     than ``min_words`` words can stay at each end.
 
-    Adds ``count_column``, the lines removed, in which a passage cut out by words
-    counts as one; a column of that name is replaced. All other columns and rows
-    stay as they are; a text that was repeated as a whole becomes empty. Null and
-    empty texts stay, fully repeated rows are cut alike, an empty table gives an
-    empty result.
+    Adds ``count_column``, the number of lines removed, whole or in part; a column
+    of that name is replaced. All other columns and rows stay as they are; a text
+    that was repeated as a whole becomes empty. Null and empty texts stay, fully
+    repeated rows are cut alike, an empty table gives an empty result.
     """
-    kept = [c for c in docs.columns if c != count_column]
     runs = repeated_runs(docs, id_column, text_column, min_words)
-    joined, left, cut = _without(docs, runs, id_column, text_column, _LINE_END)
-    removed = F.aggregate(cut, F.lit(0), lambda n, run: n + run["last_line"] - run["first_line"] + 1)
-    docs = joined.select(*(left.alias(c) if c == text_column else docs[c] for c in kept),
-                         F.coalesce(removed, F.lit(0)).alias(count_column))
-
-    passages = _later_copies(stored(_stretches(docs, id_column, text_column, min_words), "passages"))
-    joined, left, cut = _without(docs, passages, id_column, text_column, _WORD_START)
-    removed = docs[count_column] + F.coalesce(F.array_size(cut), F.lit(0))
-    return joined.select(*(left.alias(c) if c == text_column else docs[c] for c in kept), removed.alias(count_column))
+    cuts = stored(runs.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs")), "cuts")
+    # A small table of cuts goes to the texts; with a larger one the texts are shuffled.
+    size = cuts.agg(F.sum(48 + 32 * F.size("runs"))).first()[0] or 0
+    cuts = F.broadcast(cuts) if size <= BROADCAST_BYTES else cuts
+    text, cut = docs[text_column], cuts["runs"]
+
+    def parts(begin, end):
+        # The text is passed in as an array's only element, so that its bytes are copied once, not for each part.
+        return F.flatten(F.transform(F.array(text.cast("binary")), lambda whole: F.zip_with(
+            begin, end, lambda a, b: F.substring(whole, (a + 1).cast("int"), (b - a).cast("int")).cast("string"))))
+
+    zero, length = F.array(F.lit(0).cast("long")), F.array(F.octet_length(text).cast("long"))
+    joined = F.array_join(parts(F.concat(zero, cut["last"]), F.concat(cut["first"], length)), "")
+    # Without the last line, the line break before it separates nothing.
+    joined = F.when(text.endswith("\n"), joined).otherwise(F.regexp_replace(joined, r"\n\z", ""))
+    removed = F.aggregate(parts(cut["first"], cut["last"]), F.lit(0), lambda n, part: n + F.regexp_count(part, F.lit(r"[^\n]+")))
+    both = docs.join(cuts, F.xxhash64(docs[id_column], text) == cuts["row"], "left")
+    return both.select(
+        *(F.when(cut.isNull(), text).otherwise(joined).alias(c) if c == text_column else docs[c] for c in docs.columns if c != count_column),
+        F.when(cut.isNull(), 0).otherwise(removed).alias(count_column))
