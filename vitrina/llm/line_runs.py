@@ -154,17 +154,13 @@ def _runs(lines: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def _small(table: DataFrame, row_bytes: int) -> DataFrame:
-    """A stored table, sent to all executors if its rows are few enough for that."""
-    return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
-
-
 def _later_copies(runs: DataFrame) -> DataFrame:
     """Runs whose name an earlier run has, joined where they touch."""
-    place = F.struct("id", "row", "first")
-    original = stored(runs.groupBy("name").agg(F.min(place).alias("original"), F.count("*").alias("copies"))
-                      .where("copies > 1").drop("copies"), "originals")
-    later = runs.join(_small(original, 128), "name").where(place > F.col("original"))
+    original = (
+        runs.groupBy("name").agg(F.min(F.struct("id", "row", "first")).alias("place"), F.count("*").alias("copies"))
+        .where("copies > 1").select("name", F.col("place.row").alias("original_row"), F.col("place.first").alias("original_first"))
+    )
+    later = runs.drop("id").join(original, "name").where("row != original_row or first != original_first")
     in_doc = Window.partitionBy("row").orderBy("first", "last")
     so_far = F.max("last").over(in_doc.rowsBetween(Window.unboundedPreceding, -1))
     joined = later.withColumn("opens", F.coalesce((F.col("first") > so_far).cast("int"), F.lit(1)))
@@ -195,8 +191,8 @@ def repeated_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         lambda batches: _marks(batches, min_words),
         f"row bigint, id {id_type}, n bigint, first bigint, last bigint, name bigint, words bigint"), "marks")
     lines = marks.where("words is not null")
-    repeated = stored(lines.groupBy("name").count().where("count > 1").select("name"), "repeated")
-    runs = _runs(lines.join(_small(repeated, 32), "name", "left_semi").dropDuplicates(["row", "n"]), min_words)
+    repeated = lines.groupBy("name").count().where("count > 1").select("name")
+    runs = _runs(lines.join(repeated, "name", "left_semi").dropDuplicates(["row", "n"]), min_words)
     stretches = marks.where("words is null").select(runs.columns)
     return _later_copies(stored(runs, "runs").unionByName(stretches))
 
