@@ -15,6 +15,7 @@ MAIN_TABLES = [
     "fact_ventas", "kpi_ventas_diarias", "vista_dashboard_ejecutivo", "fact_inventario",
     "referencias_riesgo_quiebre_7d", "fact_devoluciones", "kpi_devoluciones_patrones",
     "fact_rfm_clientes", "kpi_segmentos_rfm", "kpi_conversion_canal_categoria", "quality_report",
+    "conciliacion_inventario", "ventas_perdidas_quiebre",
 ]
 
 

@@ -22,7 +22,7 @@ from vitrina import schemas as S
 from vitrina.plans import attribution, conversion, customers, daily_sketches, dimensions, inventory, moments, profiling, quality
 from vitrina.plans import quarantine, replenishment
 from vitrina.plans import returns as returns_plans
-from vitrina.plans import sales, similar_names, trends
+from vitrina.plans import sales, similar_names, stock_flows, trends
 from vitrina.plans.incremental import replace_partitions
 from vitrina.session import is_local, scratch_path
 from vitrina.sources.landing import ANALYTICS, CLEAN, Lake, StoredSources, open_sources, stored_rows, write_table
@@ -678,6 +678,18 @@ def stock_al_vender(spark: SparkSession, source_dir: str) -> DataFrame:
     return moments.stock_al_vender(_fact(src), src.clean(S.STOCK))
 
 
+def conciliacion_inventario(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each stock count against the one before it, to find units that vanished or arrived unrecorded."""
+    src = open_sources(spark, source_dir)
+    return stock_flows.conciliacion_inventario(src.clean(S.STOCK), _fact(src), src.clean(S.RETURNS))
+
+
+def ventas_perdidas_quiebre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units that each stock-out probably cost, to see where more stock pays."""
+    src = open_sources(spark, source_dir)
+    return stock_flows.ventas_perdidas_quiebre(src.clean(S.STOCK), _fact(src))
+
+
 def alarmas_ventas_tienda(spark: SparkSession, source_dir: str) -> DataFrame:
     """Days on which a store recorded far fewer sales than usual for that weekday."""
     return moments.alarmas_ventas_tienda(_fact(open_sources(spark, source_dir)))
