@@ -40,6 +40,16 @@ def test_held_out_texts(classifier, labelled):
     assert (scores[toxic] >= 0.5).mean() >= 0.9 and (scores[~toxic] < 0.5).mean() >= 0.95
 
 
+def test_learns_from_all_labelled_texts_in_parts(spark, labelled, monkeypatch):
+    monkeypatch.setattr(tx, "TEXTS_A_PART", 100)
+    rows = [(i, f"{text} " * (60_000 // len(text)), lang, toxic) for i, text, lang, toxic in labelled[:300]]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int")
+    known = tx.learned(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    insulting, quiet = (tx.scored(known.network, pa.array([f"{prose(60, i)} {end}" for i in range(20)]))
+                        for end in ("grumbol snarviks plodder", ""))
+    assert insulting.min() > quiet.max()
+
+
 def test_unseen_endings_and_places(classifier):
     quiet = prose(400, 1)
     insults = "GRUMBOLISH snarvikly, plodderist"
