@@ -19,3 +19,10 @@ def test_comparison_of_rows_shuffles_none(spark):
         assert not compare_rows(rows, spark.createDataFrame(other, rows.schema)).first()["iguales"]
     nothing = rows.where("false")
     assert compare_rows(nothing, nothing).first().asDict() == {"filas": 0, "iguales": True}
+
+
+def test_column_profile_does_not_shuffle_rows_as_text(spark):
+    wide = spark.createDataFrame([(i % 2, "x" * 500) for i in range(4)], "id long, a string")
+    found = profiling.profile_table("t", wide)
+    assert {tuple(r)[1:] for r in found.collect()} == {("id", 4, 0, 2, 2), ("a", 4, 0, 1, 2)}
+    assert "sha2" in plan(found)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrina import schemas
 from vitrina.functions.codes import CODED_COLUMNS
+from vitrina.operators.cleaning import row_digest
 
 # Foreign keys of the raw sources: (table, column) -> (referenced table, its id).
 FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
@@ -44,15 +45,15 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
 
     The table is unpivoted to (column, value-as-text) once and grouped on
     that pair, so one shuffle serves every column; a value repeated in a third
-    of the rows collapses in the map-side partial aggregation. The whole row,
-    as JSON text, rides along as one more pseudo-column, which gives the
+    of the rows collapses in the map-side partial aggregation. A digest of the
+    whole row rides along as one more pseudo-column, which gives the
     number of distinct rows in the same pass.
     """
     cols = df.columns
-    entries = [F.struct(F.lit(c).alias("columna"), F.col(c).cast("string").alias("valor"))
+    entries = [F.struct(F.lit(c).alias("columna"), F.col(c).cast("string").cast("binary").alias("valor"))
                for c in cols]
     entries.append(F.struct(F.lit(ROW_MARKER).alias("columna"),
-                            F.to_json(F.struct(*cols)).alias("valor")))
+                            row_digest(df).alias("valor")))
     long = df.select(F.explode(F.array(*entries)).alias("_cv")).select("_cv.columna", "_cv.valor")
     per_value = long.groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("_n"))
     per_column = per_value.groupBy("columna").agg(
