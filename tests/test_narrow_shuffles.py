@@ -1,5 +1,6 @@
 """Reports that compare whole rows or many dates, without sending these between tasks."""
 
+import re
 
 from vitrina.plans import profiling
 from vitrina.sources.exports import compare_rows
@@ -21,6 +22,12 @@ def test_comparison_of_rows_shuffles_none(spark):
     assert compare_rows(nothing, nothing).first().asDict() == {"filas": 0, "iguales": True}
 
 
+def test_repeated_keys_group_digests_of_rows(spark):
+    found = profiling.reporte_claves_repetidas({"t": spark.createDataFrame(ROWS, "id long, a string, b string")})
+    assert {tuple(r)[1:] for r in found.collect()} == {(1, 3, 2), (None, 2, 1)}
+    assert all("a#" not in keys for keys in re.findall(r"hashpartitioning\((.*)\)", plan(found)))
+
+
 def test_column_profile_does_not_shuffle_rows_as_text(spark):
     wide = spark.createDataFrame([(i % 2, "x" * 500) for i in range(4)], "id long, a string")
     found = profiling.profile_table("t", wide)

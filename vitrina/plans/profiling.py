@@ -80,11 +80,14 @@ def perfil_columnas(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def reporte_claves_repetidas(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Ids (first column) found in more than one row, with rows and distinct versions."""
+    """Ids (first column) found in more than one row, with rows and distinct versions.
+
+    Versions are told apart by a digest of the row, so tasks hold no whole rows.
+    """
     frames = []
     for name, df in raw.items():
         key = schemas.id_column(name) if name in schemas.SOURCE_SCHEMAS else df.columns[0]
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        versions = df.groupBy(key, row_digest(df).alias("_row")).agg(F.count(F.lit(1)).alias("_n"))
         frames.append(
             versions.groupBy(key)
             .agg(F.sum("_n").cast("bigint").alias("filas"),
