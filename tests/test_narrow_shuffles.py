@@ -1,8 +1,10 @@
 """Reports that compare whole rows or many dates, without sending these between tasks."""
 
+import datetime as dt
 import re
+from decimal import Decimal
 
-from vitrina.plans import profiling
+from vitrina.plans import conversion, profiling
 from vitrina.sources.exports import compare_rows
 
 ROWS = [(1, "a", None), (1, None, "a"), (1, "a", None), (2, "", "b"), (None, "x", "y"), (None, "x", "y")]
@@ -33,3 +35,22 @@ def test_column_profile_does_not_shuffle_rows_as_text(spark):
     found = profiling.profile_table("t", wide)
     assert {tuple(r)[1:] for r in found.collect()} == {("id", 4, 0, 2, 2), ("a", 4, 0, 1, 2)}
     assert "sha2" in plan(found)
+
+
+def test_visits_are_not_copied_for_every_date_they_explain(spark):
+    day = dt.date(2024, 5, 10)
+
+    def before(days):
+        return day - dt.timedelta(days=days)
+
+    net = Decimal("2.00")
+    fact = spark.createDataFrame(
+        [(1, 7, 1, "web", day, net), (2, 7, 1, "web", before(9), net), (3, None, 1, "web", day, net), (4, 7, None, "web", day, net),
+         (5, 7, 1, "web", None, net), (6, 7, 2, "web", day, net), (6, 7, 2, "web", day, net), (7, 7, 1, "app", day, net)],
+        "id_trans long, id_miembro long, art_id long, canal_venta string, fec_trans date, vr_venta_neto decimal(18,2)")
+    visits = spark.createDataFrame(
+        [(7, 1, "web", before(7)), (7, 1, "web", before(8)), (7, 2, "web", day), (None, 1, "web", day), (7, None, "web", day),
+         (7, 1, "app", before(8)), (7, 1, "app", None)], "id_miembro long, art_id long, canal_visita string, fec_visita date")
+    found = conversion.atribucion_visita_compra(fact, visits)
+    assert "Generate" not in plan(found)
+    assert {r["canal_venta"]: (r["ventas"], r["atribuidas"]) for r in found.collect()} == {"web": (7, 3), "app": (1, 0)}

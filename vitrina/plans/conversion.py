@@ -8,7 +8,7 @@ concentrate the work in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.codes import INTERACTIONS
@@ -110,22 +110,23 @@ def embudo_canal(visits: DataFrame, fact: DataFrame) -> DataFrame:
 def atribucion_visita_compra(fact: DataFrame, visits: DataFrame, days: int = 7) -> DataFrame:
     """Share of sales preceded by a visit of the same member, product and channel.
 
-    Instead of pairing every sale with every visit of the same member and
-    product, each visit is spread over the ``days + 1`` sale dates it can
-    explain; the distinct (member, product, channel, date) keys are then
-    matched to sales by an equi-join, so a sale is counted once however many
-    visits explain it.
+    Instead of pairing sales with visits, both are put in order of date for each
+    member, product and channel, and a sale looks at the last visit before it.
+    So a sale is counted once however many visits explain it. Sales without a
+    member or product have no visit, and are spread by their id.
     """
-    covered = (
-        visits.where(F.col("id_miembro").isNotNull())
-        .select("id_miembro", "art_id", F.col("canal_visita").alias("canal_venta"),
-                F.explode(F.sequence(F.col("fec_visita"),
-                                     F.date_add(F.col("fec_visita"), days))).alias("fec_trans"))
-        .distinct()
-        .withColumn("_hit", F.lit(True))
-    )
-    hits = fact.join(covered, ["id_miembro", "art_id", "canal_venta", "fec_trans"], "left")
-    hit = F.coalesce(F.col("_hit"), F.lit(False))
+    nobody = F.when(F.col("id_miembro").isNull() | F.col("art_id").isNull(), F.col("id_trans"))
+    sold = fact.select("id_miembro", "art_id", "canal_venta", F.col("fec_trans").alias("_day"), nobody.alias("_spread"),
+                       F.lit(None).cast("date").alias("_visit"), "vr_venta_neto", F.lit(True).alias("_sale"))
+    seen = visits.where("id_miembro is not null and art_id is not null and fec_visita is not null").select(
+        "id_miembro", "art_id", F.col("canal_visita").alias("canal_venta"), F.col("fec_visita").alias("_day"),
+        F.lit(None).cast("bigint").alias("_spread"), F.col("fec_visita").alias("_visit"),
+        F.lit(None).cast(fact.schema["vr_venta_neto"].dataType).alias("vr_venta_neto"), F.lit(False).alias("_sale"))
+    # Visits of the same day count, whatever their order.
+    upto = Window.partitionBy("id_miembro", "art_id", "canal_venta", "_spread").orderBy("_day").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    hits = sold.unionByName(seen).withColumn("_last", F.max("_visit").over(upto)).where("_sale")
+    hit = F.coalesce(F.datediff("_day", "_last") <= days, F.lit(False)) & F.col("canal_venta").isNotNull()
     return (
         hits.groupBy("canal_venta")
         .agg(
