@@ -3,12 +3,13 @@ computed by brute force on the small odd-rows tables."""
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from compare import duck_connection
 from vitrina import jobs
-from vitrina.plans import approximate
+from vitrina.plans import approximate, models
 
 
 @pytest.fixture(scope="module")
@@ -180,3 +181,11 @@ def test_recommendations_follow_the_tastes_of_similar_members(spark):
     found = recomendaciones_productos(bought, bought.limit(0), products, k=10, rank=4)
     own = found.agg(F.avg((F.floor(F.col("art_id") / 10) == F.col("id_miembro") % 2).cast("double")), F.count("*")).first()
     assert own[0] > 0.95 and own[1] == 2000
+
+
+def test_best_columns_equal_a_full_sort():
+    scores = np.random.default_rng(1).integers(0, 30, (50, 400)).astype(float)  # with many ties
+    for k in (1, 10, 400, 500):
+        row, column = models.best_columns(scores, k)
+        expected = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        assert (column.reshape(expected.shape) == expected).all() and (row.reshape(expected.shape) == np.arange(50)[:, None]).all()
