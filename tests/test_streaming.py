@@ -6,6 +6,7 @@ The sales rows below are made up for the tests.
 import datetime as dt
 import time
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -61,6 +62,17 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     assert rows_of(streams.read_clean_sales(spark, table)) == first
 
 
+def test_new_rows_are_stored_without_other_copies_of_the_batch(spark, tmp_path):
+    copies = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(copies.glob("rdd-*"))
+    table, day = str(tmp_path / "table"), dt.date(2024, 5, 5)
+    for batch_id, new in enumerate((6, 2)):  # the second batch sends four of the first one's rows again, and one row twice
+        batch = made_up_sales(spark, [*range(4 * batch_id // 2, 6 + 2 * batch_id), 5], day)
+        assert append_new_rows(spark, batch, table, "fec_trans", batch_id).count() == new
+    assert len(rows_of(streams.read_clean_sales(spark, table))) == 8
+    assert set(copies.glob("rdd-*")) == before
+
+
 def test_keyed_merge_is_idempotent_and_newest_wins(spark, tmp_path):
     path = str(tmp_path / "keyed")
     schema = "k long, fec date, v long"

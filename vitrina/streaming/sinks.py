@@ -15,11 +15,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from vitrina.operators.cleaning import dedupe, fill_missing_text
+from vitrina.operators.cleaning import fill_missing_text, row_digest
 from vitrina.plans.incremental import among, touched
-from vitrina.session import checkpoint_root
 from vitrina.sources.landing import exists
 
 # Bit i is set when the i-th text column was null before filling, so that a
@@ -37,18 +36,9 @@ def text_null_mask(df: DataFrame) -> Column:
     return mask.cast("int")
 
 
-def clean_with_mask(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows, text filled, plus the null mask of the raw text."""
-    distinct = dedupe(raw)
-    return fill_missing_text(distinct.withColumn(TEXT_NULLS, text_null_mask(distinct)))
-
-
-def _null_safe_match(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
+def fill_with_mask(raw: DataFrame) -> DataFrame:
+    """Raw rows, text filled, plus the null mask of the raw text; only equal raw rows give equal ones."""
+    return fill_missing_text(raw.withColumn(TEXT_NULLS, text_null_mask(raw)))
 
 
 def append_new_rows(spark: SparkSession, batch: DataFrame, path: str,
@@ -60,33 +50,35 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str,
     recognised exactly. The returned rows are those no earlier batch stored;
     on a replay of ``batch_id`` they include rows the interrupted attempt
     already stored, which are not written again.
+
+    Rows are moved once, to the task that compares and writes them; of stored
+    rows only digests are moved.
     """
-    checkpoint_root(spark)
-    incoming = clean_with_mask(batch).checkpoint(eager=True)
+    incoming = fill_with_mask(batch)
     cols = incoming.columns
-    values = touched(incoming, partition_col) if partition_col else []
+    schema = StructType([*incoming.schema.fields, StructField(BATCH_ID, LongType())])
+    dates = [partition_col] if partition_col else []
+    values = touched(batch, partition_col) if partition_col else []
+    # A live batch is mostly one date: few dates are spread over all tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spread = F.pmod(F.xxhash64(*cols), F.lit(max(1, tasks // max(1, len(values))))).alias("_spread")
+
+    def stored() -> DataFrame:
+        rows = spark.read.schema(schema).parquet(path)
+        # A copy has the same date, so other dates are not read.
+        return rows.where(among(partition_col, values)) if partition_col else rows
+
+    digest = row_digest(incoming).alias("_digest")
+    compared = incoming.select(*dates, spread, digest, F.struct(*cols).alias("_row"))
     if exists(spark, path):
-        stored = spark.read.parquet(path).select(*cols, BATCH_ID)
-        if partition_col:  # a copy has the same date, so other dates are not read
-            stored = stored.where(among(partition_col, values))
-        earlier = stored.where(F.col(BATCH_ID) != batch_id)
-        this = stored.where(F.col(BATCH_ID) == batch_id)
-        fresh = incoming.join(earlier, _null_safe_match(incoming, earlier, cols), "left_anti")
-        fresh = fresh.checkpoint(eager=True)
-        missing = fresh.join(this, _null_safe_match(fresh, this, cols), "left_anti")
-    else:
-        fresh = incoming.checkpoint(eager=True)
-        missing = fresh
-    missing = missing.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).checkpoint(eager=True)
-    if partition_col:
-        # A live batch is mostly one date: few dates are spread over all tasks.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spread = F.pmod(F.xxhash64(*cols), F.lit(max(1, tasks // max(1, len(values)))))
-        (missing.repartition(tasks, F.col(partition_col), spread)
-         .write.mode("append").partitionBy(partition_col).parquet(path))
-    else:
-        missing.write.mode("append").parquet(path)
-    return fresh
+        known = stored().select(*cols).select(*dates, spread, digest)
+        compared = compared.unionByName(known.withColumn("_row", F.lit(None)))
+    place = [*dates, "_spread"]
+    new = (compared.repartition(tasks, *place).groupBy(*place, "_digest")
+           .agg(F.first("_row").alias("_row"), F.count_if(F.col("_row").isNull()).alias("_known"))
+           .where("_known = 0").select("_row.*", F.lit(batch_id).cast("long").alias(BATCH_ID)))
+    new.write.mode("append").partitionBy(*dates).parquet(path)
+    return stored().where(F.col(BATCH_ID) == batch_id).select(*cols)
 
 
 def write_batch_output(df: DataFrame, path: str, batch_id: int) -> None:
