@@ -4,7 +4,9 @@ import datetime as dt
 import re
 from decimal import Decimal
 
-from vitrina.plans import conversion, profiling
+from vitrina import schemas as S
+from vitrina.operators.cleaning import clean_table
+from vitrina.plans import conversion, profiling, quarantine
 from vitrina.sources.exports import compare_rows
 
 ROWS = [(1, "a", None), (1, None, "a"), (1, "a", None), (2, "", "b"), (None, "x", "y"), (None, "x", "y")]
@@ -54,3 +56,23 @@ def test_visits_are_not_copied_for_every_date_they_explain(spark):
     found = conversion.atribucion_visita_compra(fact, visits)
     assert "Generate" not in plan(found)
     assert {r["canal_venta"]: (r["ventas"], r["atribuidas"]) for r in found.collect()} == {"web": (7, 3), "app": (1, 0)}
+
+
+def made_up_returns(spark):
+    day = dt.date(2024, 5, 10)
+    rows = [(1, 10, 7, 1, day, 1, None, "Web", "Abierta"), (1, 10, 7, 1, day, 1, None, "Web", "Abierta"),
+            (2, 10, 7, 1, day, 1, None, "Web", "Abierta"), (2, 10, 7, 1, day, 2, None, "Web", "Abierta"), (3, 11, 8, 1, None, 1, "a", "Web", "Abierta")]
+    names = ["id_devolucion", "id_trans_origen", "art_id", "id_tienda", "fec_devolucion", "qty_devuelta", "motivo", "canal", "estado"]
+    types = ["long", "long", "long", "long", "date", "long", "string", "string", "string"]
+    return spark.createDataFrame(rows, ", ".join(map(" ".join, zip(names, types))))
+
+
+def test_quarantine_moves_rows_once(spark):
+    def ids(name, *known):
+        return spark.createDataFrame([(i,) for i in known], f"{name} long").hint("broadcast")
+
+    rows = clean_table(made_up_returns(spark).repartition("id_devolucion"))
+    judged = quarantine.judged_rows(rows, S.RETURNS, ids("m"), ids("p", 7), ids("t", 1), ids("v", 10))
+    assert plan(judged).count("hashpartitioning(id_devolucion") == 1
+    found = sorted((r["id_devolucion"], r["motivos"]) for r in judged.collect())
+    assert found == [(1, []), (2, ["VERSION"]), (2, ["VERSION"]), (3, ["FECHA", "PRODUCTO", "VENTA"])]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina import schemas as S
@@ -25,11 +25,11 @@ def judged_rows(df: DataFrame, name: str, members: DataFrame, products: DataFram
     customer, and fine); ``PRODUCTO``, ``TIENDA``: unknown product or store;
     ``VENTA``: a return of an unknown sale; ``VERSION``: its id is on several
     clean rows. Usable rows have no reason. The four last arguments hold known
-    ids in their first columns.
+    ids in their first columns. Rows that come grouped by their id are not moved again.
     """
     key = S.SOURCE_SCHEMAS[name].names[0]
-    versions = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    out = _known(_known(_known(df, products, "art_id", "_product"), stores, "id_tienda", "_store"), versions, key, "_versions")
+    out = df.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    out = _known(_known(out, products, "art_id", "_product"), stores, "id_tienda", "_store")
     reasons = {"FECHA": F.col(DATE_COLUMNS[name]).isNull()}
     if "id_miembro" in df.columns:
         out = _known(out, members, "id_miembro", "_member")
@@ -39,6 +39,6 @@ def judged_rows(df: DataFrame, name: str, members: DataFrame, products: DataFram
     if name == S.RETURNS:
         out = _known(out, sales, "id_trans_origen", "_sale")
         reasons["VENTA"] = F.col("_sale").isNull()
-    reasons["VERSION"] = F.col("_versions").isNotNull()
+    reasons["VERSION"] = F.col("_versions") > 1
     found = F.array_compact(F.array(*[F.when(broken, F.lit(reason)) for reason, broken in reasons.items()]))
     return out.select(*df.columns, found.alias(REASONS))
