@@ -7,6 +7,7 @@ from decimal import Decimal
 from vitrina import schemas as S
 from vitrina.operators.cleaning import clean_table
 from vitrina.plans import conversion, profiling, quarantine
+from vitrina.refresh import clean_by_date
 from vitrina.sources.exports import compare_rows
 
 ROWS = [(1, "a", None), (1, None, "a"), (1, "a", None), (2, "", "b"), (None, "x", "y"), (None, "x", "y")]
@@ -76,3 +77,11 @@ def test_quarantine_moves_rows_once(spark):
     assert plan(judged).count("hashpartitioning(id_devolucion") == 1
     found = sorted((r["id_devolucion"], r["motivos"]) for r in judged.collect())
     assert found == [(1, []), (2, ["VERSION"]), (2, ["VERSION"]), (3, ["FECHA", "PRODUCTO", "VENTA"])]
+
+
+def test_clean_rows_are_moved_once_to_be_written_by_date(spark):
+    raw = made_up_returns(spark)
+    for rows in (5, 100_000_000):
+        clean = clean_by_date(raw, "fec_devolucion", rows)
+        assert plan(clean).count("hashpartitioning") == 1
+        assert sorted(map(str, clean.collect())) == sorted(map(str, clean_table(raw).collect()))

@@ -30,6 +30,7 @@ from vitrina.sources.landing import (
     StoredSources,
     exists,
     land_raw_sources,
+    partition_columns,
     stored_rows,
     write_table,
 )
@@ -47,6 +48,10 @@ DATE_PARTITIONS = {
 }
 
 
+# Rows of a table for which one more task may share the rows of each date.
+ROWS_PER_SHARE = 20_000_000
+
+
 class AnalyticsLayer:
     """Builds analytics tables of a lake from its stored clean tables.
 
@@ -72,6 +77,10 @@ class AnalyticsLayer:
             self._masters[name] = F.broadcast(df) if small else df
         return self._masters[name]
 
+    def _sales_by_date(self) -> bool:
+        """Whether the clean sales are stored by date, so that the fact's rows are read in that order."""
+        return partition_columns(self.clean(S.SALES), self.lake.path(CLEAN, S.SALES)) == [DATE_PARTITIONS[CLEAN, S.SALES]]
+
     def table(self, name: str) -> DataFrame:
         if name not in self._schemas:
             return ANALYTICS_TABLES[name](self)
@@ -81,7 +90,7 @@ class AnalyticsLayer:
     def write(self, name: str) -> int:
         """Build and store a table, replacing the previous one; returns its rows."""
         df = ANALYTICS_TABLES[name](self)
-        rows = write_layer_table(self.lake, ANALYTICS, name, df)
+        rows = write_layer_table(self.lake, ANALYTICS, name, df, grouped=name == "fact_ventas" and self._sales_by_date())
         self._schemas[name] = df.schema
         return rows
 
@@ -110,12 +119,24 @@ ANALYTICS_TABLES: dict[str, Callable[[AnalyticsLayer], DataFrame]] = {
 }
 
 
-def write_layer_table(lake: Lake, layer: str, name: str, df: DataFrame) -> int:
-    """Replace a table of the lake, partitioned by date where it is listed so; returns its rows."""
+def clean_by_date(raw: DataFrame, date_col: str, rows: int) -> DataFrame:
+    """Clean form of a raw table of ``rows`` rows, moved once to remove copies and to be written by date.
+
+    In a large table the rows of a date are shared between several tasks.
+    """
+    share = F.pmod(F.xxhash64(*raw.columns), F.lit(1 + rows // ROWS_PER_SHARE))
+    return clean_table(raw.withColumn("_share", share).repartition(date_col, "_share")).drop("_share")
+
+
+def write_layer_table(lake: Lake, layer: str, name: str, df: DataFrame, grouped: bool = False) -> int:
+    """Replace a table of the lake, partitioned by date where it is listed so; returns its rows.
+
+    With ``grouped`` the rows of a date are in few tasks already and stay there.
+    """
     path = lake.path(layer, name)
     date_col = DATE_PARTITIONS.get((layer, name))
     if date_col:
-        (clustered(df, [date_col]).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        ((df if grouped else clustered(df, [date_col])).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(date_col).parquet(path))
     else:
         write_table(df, path)
@@ -146,12 +167,14 @@ def daily_refresh(spark: SparkSession, landing: str, lake_root: str,
     """
     lake = Lake(lake_root)
     landed = land_raw_sources(spark, landing, lake, S.SOURCE_TABLES).collect()
-    rows = [(RAW, r["tabla"], r["filas"]) for r in landed]
+    held = {r["tabla"]: r["filas"] for r in landed}
+    rows = [(RAW, name, n) for name, n in held.items()]
     for name in S.SOURCE_TABLES:
-        df = clean_table(spark.read.parquet(lake.path(RAW, name)))
+        raw, date_col = spark.read.parquet(lake.path(RAW, name)), DATE_PARTITIONS.get((CLEAN, name))
+        df = clean_by_date(raw, date_col, held[name]) if date_col else clean_table(raw)
         if name == S.MEMBERS:
             df = protect_columns(df, MEMBER_PROTECTED_COLUMNS)
-        rows.append((CLEAN, name, write_layer_table(lake, CLEAN, name, df)))
+        rows.append((CLEAN, name, write_layer_table(lake, CLEAN, name, df, grouped=True)))
     layer = AnalyticsLayer(spark, lake, as_of, broadcast_max_bytes)
     rows.extend((ANALYTICS, name, layer.write(name)) for name in ANALYTICS_TABLES)
 
