@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from vitrina import schemas as S
 from vitrina.plans.incremental import clustered
-from vitrina.sources.landing import CLEAN, RAW, Lake, exists, list_folders, list_parquet_tables, remove, stored_rows, write_table
+from vitrina.sources.landing import CLEAN, RAW, Lake, exists, list_folders, list_parquet_tables, partition_columns, remove, stored_rows, write_table
+from vitrina.sources.tables import broadcast_ids
 
 ERASURE = "erasure"
 MEMBER = "id_miembro"
@@ -46,15 +47,10 @@ def member_tables(spark: SparkSession, lake: Lake) -> list[tuple[str, str]]:
     return sorted(found, key=lambda t: (t[1] == S.MEMBERS, [CLEAN, RAW].index(t[0]) + 1 if t[0] in (CLEAN, RAW) else 0, t))
 
 
-def _partitions(stored: DataFrame, path: str) -> list[str]:
-    """The columns that a stored table is partitioned by, as its folders name them."""
-    inside = next(iter(stored.inputFiles()), "").rsplit(path.rstrip("/").rsplit("/", 1)[-1], 1)[-1]
-    return [part.split("=")[0] for part in inside.split("/") if "=" in part]
-
-
-def _replace(df: DataFrame, path: str, partitions: list[str]) -> int:
+def _replace(df: DataFrame, path: str, partitions: list[str], grouped: bool = True) -> int:
+    """Write ``df`` to ``path``. Rows read from a partitioned table are ``grouped`` and stay in their tasks."""
     if partitions:
-        (clustered(df, partitions).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        ((df if grouped else clustered(df, partitions)).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(*partitions).parquet(path))
     else:
         write_table(df, path)
@@ -83,19 +79,19 @@ def erase_members(spark: SparkSession, lake_root: str, requested: DataFrame) ->
     lake = Lake(lake_root)
     listed = lake.path(ERASURE, "requested")
     write_table(requested.select(MEMBER).where(F.col(MEMBER).isNotNull()).distinct(), listed)
-    ids = spark.read.parquet(listed)
+    ids, few = broadcast_ids(spark.read.parquet(listed))
     report = []
     for layer, name in member_tables(spark, lake):
         path, copy = lake.path(layer, name), lake.path(f"{ERASURE}/{layer}", name)
         left_over = _complete(spark, copy)
         if not _complete(spark, path) and left_over:
-            _replace(spark.read.parquet(copy), path, _partitions(spark.read.parquet(copy), copy))
+            _replace(spark.read.parquet(copy), path, partition_columns(spark.read.parquet(copy), copy))
         stored = spark.read.parquet(path)
         held, affected = stored.count(), stored.select(MEMBER).join(ids, MEMBER, "left_semi").count()
         anonymise = name in ANONYMISED
         if affected or left_over:
-            partitions = _partitions(stored, path)
-            _replace(_without(stored, ids, anonymise), copy, partitions)
+            partitions = partition_columns(stored, path)
+            _replace(_without(stored, ids, anonymise), copy, partitions, grouped=few)
             held = _replace(spark.read.schema(stored.schema).parquet(copy), path, partitions)
             remove(spark, copy)
         report.append((layer, name, 0 if anonymise else affected, affected if anonymise else 0, held))
