@@ -5,7 +5,9 @@ import re
 from decimal import Decimal
 
 from vitrina import schemas as S
+from vitrina.operators import ranking
 from vitrina.operators.cleaning import clean_table
+from vitrina.operators.ranking import global_rank
 from vitrina.plans import conversion, profiling, quarantine
 from vitrina.refresh import clean_by_date
 from vitrina.sources.exports import compare_rows
@@ -85,3 +87,17 @@ def test_clean_rows_are_moved_once_to_be_written_by_date(spark):
         clean = clean_by_date(raw, "fec_devolucion", rows)
         assert plan(clean).count("hashpartitioning") == 1
         assert sorted(map(str, clean.collect())) == sorted(map(str, clean_table(raw).collect()))
+
+
+def test_quantile_edges_sort_only_rows_near_them(spark, monkeypatch):
+    sorted_rows = []
+
+    def counting(df, *args, **options):
+        sorted_rows.append(df.count())
+        return global_rank(df, *args, **options)
+
+    monkeypatch.setattr(ranking, "global_rank", counting)
+    rows = spark.range(20_000).selectExpr("1 AS g", "id", "id % 3 AS few", "cast(id * 7919 % 20011 AS decimal(28,2)) AS many")
+    found = ranking.quantile_buckets(rows, {"few": "b_few", "many": "b_many"}, "id", ["g"])
+    assert {(r["b_few"], r["count"]) for r in found.groupBy("b_few").count().collect()} == {(1, 4000), (2, 4000), (3, 4000), (4, 4000), (5, 4000)}
+    assert 0 < sum(sorted_rows) < 2_000  # of 40,000 pairs
