@@ -14,7 +14,7 @@ from vitrina import schemas as S
 from vitrina.operators.cleaning import clean_table
 from vitrina.plans import incremental
 from vitrina.streaming import jobs as streams
-from vitrina.streaming.sinks import append_new_rows
+from vitrina.streaming.sinks import append_new_rows, unknown_rows
 
 SALES_COLUMNS = [f.name for f in S.SOURCE_SCHEMAS[S.SALES].fields]
 
@@ -73,6 +73,14 @@ def test_new_rows_are_stored_without_other_copies_of_the_batch(spark, tmp_path):
     assert set(copies.glob("rdd-*")) == before
 
 
+def test_arriving_rows_are_moved_without_digests(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (2, "b")], "day long, t string")
+    found = unknown_rows(rows.selectExpr("day", "struct(day, t) AS _row"), None, ["day"], 2)
+    above, below = found._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(day")
+    assert "sha2" in above and "sha2" not in below
+    assert sorted(map(str, found.collect())) == sorted(map(str, rows.distinct().collect()))
+
+
 def test_keyed_merge_is_idempotent_and_newest_wins(spark, tmp_path):
     path = str(tmp_path / "keyed")
     schema = "k long, fec date, v long"

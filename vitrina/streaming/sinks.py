@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from vitrina.operators.cleaning import fill_missing_text, row_digest
+from vitrina.operators.cleaning import fill_missing_text, row_digest, struct_digest
 from vitrina.plans.incremental import among, touched
 from vitrina.sources.landing import exists
 
@@ -41,6 +41,20 @@ def fill_with_mask(raw: DataFrame) -> DataFrame:
     return fill_missing_text(raw.withColumn(TEXT_NULLS, text_null_mask(raw)))
 
 
+def unknown_rows(arrived: DataFrame, known: DataFrame | None, place: Sequence[str], tasks: int) -> DataFrame:
+    """The distinct rows in the struct ``_row`` of ``arrived`` whose digest is not in ``_digest`` of ``known``.
+
+    Equal rows have the same values in the columns ``place``, by which ``tasks`` tasks share them.
+    """
+    compared = arrived.withColumn("_digest", F.lit(None).cast("binary"))
+    if known is not None:
+        compared = compared.unionByName(known.withColumn("_row", F.lit(None)))
+    return (compared.repartition(tasks, *place)
+            .withColumn("_digest", F.coalesce("_digest", struct_digest(F.col("_row")))).groupBy(*place, "_digest")
+            .agg(F.first("_row").alias("_row"), F.count_if(F.col("_row").isNull()).alias("_known"))
+            .where("_known = 0").select("_row.*"))
+
+
 def append_new_rows(spark: SparkSession, batch: DataFrame, path: str,
                     partition_col: str | None, batch_id: int) -> DataFrame:
     """Store the clean rows of ``batch`` first seen in batch ``batch_id``; return them.
@@ -52,7 +66,7 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str,
     already stored, which are not written again.
 
     Rows are moved once, to the task that compares and writes them; of stored
-    rows only digests are moved.
+    rows only digests are moved, and those of new rows are made where they arrive.
     """
     incoming = fill_with_mask(batch)
     cols = incoming.columns
@@ -68,15 +82,9 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str,
         # A copy has the same date, so other dates are not read.
         return rows.where(among(partition_col, values)) if partition_col else rows
 
-    digest = row_digest(incoming).alias("_digest")
-    compared = incoming.select(*dates, spread, digest, F.struct(*cols).alias("_row"))
-    if exists(spark, path):
-        known = stored().select(*cols).select(*dates, spread, digest)
-        compared = compared.unionByName(known.withColumn("_row", F.lit(None)))
-    place = [*dates, "_spread"]
-    new = (compared.repartition(tasks, *place).groupBy(*place, "_digest")
-           .agg(F.first("_row").alias("_row"), F.count_if(F.col("_row").isNull()).alias("_known"))
-           .where("_known = 0").select("_row.*", F.lit(batch_id).cast("long").alias(BATCH_ID)))
+    known = stored().select(*cols).select(*dates, spread, row_digest(incoming).alias("_digest")) if exists(spark, path) else None
+    arrived = incoming.select(*dates, spread, F.struct(*cols).alias("_row"))
+    new = unknown_rows(arrived, known, [*dates, "_spread"], tasks).withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
     new.write.mode("append").partitionBy(*dates).parquet(path)
     return stored().where(F.col(BATCH_ID) == batch_id).select(*cols)
 
