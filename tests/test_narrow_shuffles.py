@@ -11,6 +11,7 @@ from vitrina.operators.ranking import global_rank
 from vitrina.plans import conversion, profiling, quarantine
 from vitrina.refresh import clean_by_date
 from vitrina.sources.exports import compare_rows
+from vitrina.sources.tables import Sources
 
 ROWS = [(1, "a", None), (1, None, "a"), (1, "a", None), (2, "", "b"), (None, "x", "y"), (None, "x", "y")]
 
@@ -89,6 +90,13 @@ def test_clean_rows_are_moved_once_to_be_written_by_date(spark):
         assert sorted(map(str, clean.collect())) == sorted(map(str, clean_table(raw).collect()))
 
 
+def test_copies_are_not_looked_for_among_all_rows_of_a_file(spark, data_dir):
+    src = Sources(spark, f"{data_dir}/sf0.001")
+    for found in (src.clean(S.SALES), src.clean(S.VISITS, ["art_id", "id_miembro"])):
+        after, before = plan(found).split("Exchange hashpartitioning")
+        assert "HashAggregate" in after and "HashAggregate" not in before
+
+
 def test_quantile_edges_sort_only_rows_near_them(spark, monkeypatch):
     sorted_rows = []
 
