@@ -10,8 +10,8 @@ from vitrina import schemas as S
 from vitrina.erasure import erase_members, member_tables
 from vitrina.plans.models import evaluacion_pronostico
 from vitrina.plans.replenishment import plan_abastecimiento
-from vitrina.refresh import ANALYTICS_TABLES, daily_refresh, rebuild_analytics_layer
-from vitrina.sources.landing import ANALYTICS, CLEAN, RAW, Lake, write_table
+from vitrina.refresh import ANALYTICS_TABLES, AnalyticsLayer, daily_refresh, rebuild_analytics_layer
+from vitrina.sources.landing import ANALYTICS, CLEAN, RAW, Lake, partition_columns, write_table
 
 AS_OF = dt.date(2025, 1, 1)
 
@@ -44,6 +44,15 @@ def test_rebuild_reads_the_clean_layer_only(spark, lake, tmp_path):
     assert rows(spark, clean_only, ANALYTICS, "vista_dashboard_ejecutivo") == refreshed["vista_dashboard_ejecutivo"]
 
 
+def test_sales_fact_is_stored_as_the_clean_sales_are(spark, lake, tmp_path):
+    sales, copy = spark.read.parquet(lake.path(CLEAN, S.SALES)), Lake(str(tmp_path))
+    write_table(sales, copy.path(CLEAN, S.SALES))
+    for target, dates in ((lake, ["fec_trans"]), (copy, [])):
+        assert AnalyticsLayer(spark, target).write("fact_ventas") == sales.count()
+        path = target.path(ANALYTICS, "fact_ventas")
+        assert partition_columns(spark.read.parquet(path), path) == dates
+
+
 def test_erased_members_are_in_no_table(spark, lake, tmp_path):
     copy = Lake(str(tmp_path))
     tables = member_tables(spark, lake)

@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 from vitrina import schemas as S
 from vitrina.operators.cleaning import clean_table, protect_columns
 from vitrina.plans import conversion, customers, dimensions, inventory, quality, sales
-from vitrina.plans.incremental import clustered
 from vitrina.plans import returns as returns_plans
 from vitrina.sources.landing import (
     ANALYTICS,
@@ -40,7 +39,8 @@ LOG = logging.getLogger(__name__)
 
 QUALITY = "quality"
 # Tables stored partitioned by date, so trailing windows and the latest
-# snapshot read only the dates they need (partition pruning).
+# snapshot read only the dates they need (partition pruning). The sales fact is
+# so only if the clean sales are.
 DATE_PARTITIONS = {
     (CLEAN, S.SALES): "fec_trans",
     (CLEAN, S.STOCK): "fec_snapshot",
@@ -90,7 +90,8 @@ class AnalyticsLayer:
     def write(self, name: str) -> int:
         """Build and store a table, replacing the previous one; returns its rows."""
         df = ANALYTICS_TABLES[name](self)
-        rows = write_layer_table(self.lake, ANALYTICS, name, df, grouped=name == "fact_ventas" and self._sales_by_date())
+        # Moving all sales to store them by date takes longer than it saves the tables built on them.
+        rows = write_layer_table(self.lake, ANALYTICS, name, df, by_date=self._sales_by_date())
         self._schemas[name] = df.schema
         return rows
 
@@ -128,16 +129,16 @@ def clean_by_date(raw: DataFrame, date_col: str, rows: int) -> DataFrame:
     return clean_table(raw.withColumn("_share", share).repartition(date_col, "_share")).drop("_share")
 
 
-def write_layer_table(lake: Lake, layer: str, name: str, df: DataFrame, grouped: bool = False) -> int:
-    """Replace a table of the lake, partitioned by date where it is listed so; returns its rows.
+def write_layer_table(lake: Lake, layer: str, name: str, df: DataFrame, by_date: bool = True) -> int:
+    """Replace a table of the lake; returns its rows.
 
-    With ``grouped`` the rows of a date are in few tasks already and stay there.
+    With ``by_date`` a table listed so is partitioned by date. The rows of a date
+    must be in few tasks then, as they stay there.
     """
     path = lake.path(layer, name)
     date_col = DATE_PARTITIONS.get((layer, name))
-    if date_col:
-        ((df if grouped else clustered(df, [date_col])).write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(date_col).parquet(path))
+    if date_col and by_date:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(date_col).parquet(path)
     else:
         write_table(df, path)
     return stored_rows(df.sparkSession, path)
@@ -174,7 +175,7 @@ def daily_refresh(spark: SparkSession, landing: str, lake_root: str,
         df = clean_by_date(raw, date_col, held[name]) if date_col else clean_table(raw)
         if name == S.MEMBERS:
             df = protect_columns(df, MEMBER_PROTECTED_COLUMNS)
-        rows.append((CLEAN, name, write_layer_table(lake, CLEAN, name, df, grouped=True)))
+        rows.append((CLEAN, name, write_layer_table(lake, CLEAN, name, df)))
     layer = AnalyticsLayer(spark, lake, as_of, broadcast_max_bytes)
     rows.extend((ANALYTICS, name, layer.write(name)) for name in ANALYTICS_TABLES)
 
