@@ -92,6 +92,17 @@ def test_keyed_merge_is_idempotent_and_newest_wins(spark, tmp_path):
     assert got == [(1, dt.date(2024, 1, 2), 10), (2, dt.date(2024, 1, 1), 5)]
 
 
+def test_merged_counts_are_written_where_they_were_compared(spark, tmp_path, monkeypatch):
+    path, columns = str(tmp_path / "latest"), "k long, fec long, v string"
+    incremental.create_keyed_table(spark.createDataFrame([(1, 5, "a"), (2, 5, "b"), (3, 5, "c")], columns), path, ["k"])
+    monkeypatch.setattr(incremental, "clustered", None)  # would move all rows of the touched buckets again
+    arrived = spark.createDataFrame([(1, 4, "old"), (2, 6, "new"), (2, 7, "newest"), (4, 1, "first")], columns)
+    for _ in range(2):
+        incremental.merge_latest_into_keyed_table(spark, path, arrived, ["k"], ["fec"])
+        found = incremental.read_keyed_table(spark, path, ["k", "v"]).collect()
+        assert sorted(map(tuple, found)) == [(1, "a"), (2, "newest"), (3, "c"), (4, "first")]
+
+
 def test_rerunning_a_cut_replaces_only_its_partition(spark, tmp_path):
     path = str(tmp_path / "history")
     schema = "fecha_corte date, id_miembro long, score int"

@@ -138,16 +138,18 @@ def merge_latest_into_keyed_table(spark: SparkSession, path: str, batch: DataFra
                                   keys: Sequence[str], order: Sequence[str]) -> None:
     """Keep, per key, whichever of the stored and the incoming rows is last in ``order``.
 
-    An older row arriving late never replaces a newer stored one. Only the
-    buckets holding the batch's keys are read and rewritten.
+    An older row arriving late never replaces a newer stored one. ``batch`` may have
+    several rows per key. Only the buckets holding the batch's keys are read and
+    rewritten. Rows are moved once, by bucket, to be compared and written there.
     """
     checkpoint_root(spark)
     keys = list(keys)
     stored = spark.read.parquet(path)
-    incoming = batch.withColumn(BUCKET, hash_bucket(keys)).checkpoint(eager=True)
+    incoming = batch.withColumn(BUCKET, hash_bucket(keys))
     affected = stored.where(among(BUCKET, touched(incoming, BUCKET))).unionByName(incoming.select(*stored.columns))
-    out = latest_per_key(affected, keys, list(order), keep_order=True).select(*stored.columns)
-    _overwrite_partitions(out.checkpoint(eager=True), path, [BUCKET])
+    out = latest_per_key(affected.repartition(BUCKET), [BUCKET, *keys], list(order), keep_order=True).select(*stored.columns)
+    (out.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
 
 
 def latest_sales(rows: DataFrame, order: Sequence[str]) -> DataFrame:

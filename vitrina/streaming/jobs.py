@@ -331,12 +331,11 @@ def keep_stock_alerts(spark: SparkSession, stock_stream: DataFrame, sales_stream
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         counts = batch.where(F.col("_kind") == "stock").select(*stock_cols)
         if not counts.isEmpty():
-            latest = incremental.latest_per_key(counts, STOCK_KEYS, ["fec_snapshot", "id_snapshot"],
-                                                keep_order=True).select(*stock_cols)
+            order = ["fec_snapshot", "id_snapshot"]
             if exists(spark, latest_stock):
-                incremental.merge_latest_into_keyed_table(spark, latest_stock, latest, STOCK_KEYS,
-                                                          ["fec_snapshot", "id_snapshot"])
+                incremental.merge_latest_into_keyed_table(spark, latest_stock, counts, STOCK_KEYS, order)
             else:
+                latest = incremental.latest_per_key(counts, STOCK_KEYS, order, keep_order=True).select(*stock_cols)
                 incremental.create_keyed_table(latest, latest_stock, STOCK_KEYS)
         sold = batch.where(F.col("_kind") == "sale").select(*sale_cols)
         if not sold.isEmpty():
